@@ -46,23 +46,28 @@ def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.na.drop(how="any", subset=keys)
 
 
-def latest_versions(df: DataFrame, key: str = "id", order: list[str] = VERSION_ORDER) -> DataFrame:
-    """One row per ``key``: the greatest under ``order``, compared column by column.
+def latest_versions(df: DataFrame, key: str | list[str] = "id", order: list[str] = VERSION_ORDER) -> DataFrame:
+    """One row per ``key`` (a column or several): the greatest under ``order``.
 
     A single ``max(struct(...))`` aggregate: Spark combines each key's rows inside every map
     task before the shuffle, so a customer with millions of versions sends one row per task,
     never its whole history to one place.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest]).alias("_v")
-    return df.groupBy(key).agg(F.max(packed).alias("_v")).select(
-        key, *[F.col(f"_v.{c}").alias(c) for c in df.columns if c != key]
+    return df.groupBy(*keys).agg(F.max(packed).alias("_v")).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in df.columns if c not in keys]
     ).select(*df.columns)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Drop NULL ids, keep each id's winning version, then clean email, phone and status."""
-    winners = latest_versions(drop_null_keys(raw.select(*RAW_COLUMNS), ["id"]))
+def clean_customers(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Drop NULL ids, keep each id's winning version, then clean email, phone and status.
+
+    With ``per`` columns, one winner is kept per id and value of those columns, which are
+    carried to the output.
+    """
+    winners = latest_versions(drop_null_keys(raw.select(*RAW_COLUMNS, *per), ["id"]), ["id", *per])
     return winners.select(
         "id",
         "name",
@@ -72,6 +77,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         "updated_at",
         normalize_status(F.col("status")).alias("status"),
         "value",
+        *per,
     )
 
 
@@ -92,6 +98,7 @@ def join_tiers(df: DataFrame, tiers: DataFrame) -> DataFrame:
 def enrich_customers(clean: DataFrame, tiers: DataFrame) -> DataFrame:
     """Tier, discounted value, value segment and display name for each cleaned customer."""
     joined = join_tiers(clean, tiers)
+    carried = [clean[c] for c in clean.columns if c not in RAW_COLUMNS]
     return joined.select(
         *[clean[c] for c in RAW_COLUMNS],
         tiers["tier_id"],
@@ -100,6 +107,7 @@ def enrich_customers(clean: DataFrame, tiers: DataFrame) -> DataFrame:
         apply_discount(clean["value"], tiers["discount"]).alias("discounted_value"),
         segment_value(clean["value"]).alias("customer_segment"),
         display_name(clean["name"], clean["id"]).alias("full_name"),
+        *carried,
     )
 
 

@@ -108,7 +108,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return stats.select(F.inline(F.array(*entries)))
 
 
-def _check_rows(check_date: Column, loaded: Column, null_emails: Column) -> Column:
+def check_rows(check_date: Column, loaded: Column, null_emails: Column) -> Column:
     return F.inline(
         F.array(
             F.struct(
@@ -138,7 +138,7 @@ def run_checks(customers: DataFrame, d, load_col: str = "load_date", email_col:
         F.count(F.lit(1)).alias("loaded"),
         F.count_if(F.col(email_col).isNull()).alias("null_emails"),
     )
-    return stats.select(_check_rows(F.lit(day), F.col("loaded"), F.col("null_emails")))
+    return stats.select(check_rows(F.lit(day), F.col("loaded"), F.col("null_emails")))
 
 
 def check_history(customers: DataFrame, load_col: str = "load_date", email_col: str = "email") -> DataFrame:
@@ -151,4 +151,4 @@ def check_history(customers: DataFrame, load_col: str = "load_date", email_col:
             F.count_if(F.col(email_col).isNull()).alias("null_emails"),
         )
     )
-    return stats.select(_check_rows(F.col("day"), F.col("loaded"), F.col("null_emails")))
+    return stats.select(check_rows(F.col("day"), F.col("loaded"), F.col("null_emails")))

@@ -27,7 +27,7 @@ UPSERT_COLUMNS = [
 COMPARED_COLUMNS = UPSERT_COLUMNS
 
 
-def to_warehouse_schema(enriched: DataFrame) -> DataFrame:
+def to_warehouse_schema(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched customers as warehouse rows, without ``load_date``; money to DECIMAL(10,2)."""
     return enriched.select(
         F.col("id").alias("customer_id"),
@@ -41,6 +41,7 @@ def to_warehouse_schema(enriched: DataFrame) -> DataFrame:
         to_money(F.col("discounted_value")).alias("discounted_value"),
         "created_at",
         "updated_at",
+        *keep,
     )
 
 
@@ -121,20 +122,26 @@ def metrics_snapshot(customers: DataFrame, d) -> DataFrame:
     mean discount in percent over rows with both values and a non-zero original value,
     computed in decimal arithmetic and rounded half up to 2 places.
     """
+    day = as_date(d)
+    return summarize_metrics(recently_updated(customers, day).withColumn("metric_date", F.lit(day)))
+
+
+def summarize_metrics(rows: DataFrame) -> DataFrame:
+    """Metric rows per ``metric_date``, segment and tier of warehouse-shaped customers."""
     ov, dv = F.col("original_value"), F.col("discounted_value")
     percent = F.when(
         ov.isNotNull() & dv.isNotNull() & (ov != 0), (ov - dv) * F.lit(100) / ov
     )
-    day = as_date(d)
     return (
-        recently_updated(customers, day)
-        .groupBy(F.col("customer_segment").alias("segment"), F.col("tier_name").alias("tier"))
+        rows.groupBy(
+            "metric_date", F.col("customer_segment").alias("segment"), F.col("tier_name").alias("tier")
+        )
         .agg(
             F.count(F.lit(1)).cast("int").alias("customer_count"),
             F.sum(dv).cast(METRIC_TOTAL).alias("total_value"),
             F.round(F.avg(percent), 2).cast(PERCENT).alias("avg_discount"),
         )
-        .select(F.lit(day).alias("metric_date"), "segment", "tier", "customer_count", "total_value", "avg_discount")
+        .select(*METRIC_COLUMNS)
     )
 
 

@@ -72,6 +72,7 @@ class SnapshotTable:
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
+        self._latest: str | None = None
 
     def versions(self) -> list[str]:
         """Complete versions, oldest first."""
@@ -82,6 +83,8 @@ class SnapshotTable:
         ]
 
     def latest_path(self) -> str | None:
+        if self._latest is not None:
+            return self._latest
         versions = self.versions()
         return f"{self.path}/{versions[-1]}" if versions else None
 
@@ -105,6 +108,7 @@ class SnapshotTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._latest = path
         return self.spark.read.parquet(path)
 
 
@@ -121,6 +125,7 @@ class PartitionedZone:
         self.spark = spark
         self.column = column
         self.path = f"{root.rstrip('/')}/{name}"
+        self._current: dict[str, str] | None = None
 
     def _manifest_names(self) -> list[str]:
         hpath, fs = _jvm_fs(self.spark, f"{self.path}/manifests")
@@ -130,6 +135,8 @@ class PartitionedZone:
 
     def manifest(self) -> dict[str, str]:
         """The live partitions: value -> folder of the write holding it."""
+        if self._current is not None:
+            return dict(self._current)
         names = self._manifest_names()
         if not names:
             return {}
@@ -141,6 +148,7 @@ class PartitionedZone:
             f"{self.path}/manifests/{new_run_id('m')}.json",
             json.dumps(manifest, sort_keys=True),
         )
+        self._current = dict(manifest)
 
     def read(self, values: list[str] | None = None) -> DataFrame:
         """The zone, or only the given partition values (pruned through the manifest)."""
