@@ -96,6 +96,12 @@ def scan_csv(spark: SparkSession, files: DataFrame, folder: str) -> tuple[DataFr
     A data line with exactly eight fields is a record; any other line is rejected with
     its path and text. An empty unquoted field is NULL, a quoted one is ''.
     """
+    spark_schema = "path string, modified_at timestamp"
+    if files.isEmpty():
+        empty = spark.createDataFrame([], spark_schema)
+        records = empty.select("path", "modified_at", *typed_record(
+            {c: F.lit(None).cast("string") for c in RAW_COLUMNS}, id_is_text=True))
+        return records, empty.withColumn("line", F.lit(None).cast("string"))
     land_text(files, f"{folder}/text")
     # The parsed lines are stored before they are split: Spark does not let a query of a
     # raw CSV scan read the corrupt-record column alone.
