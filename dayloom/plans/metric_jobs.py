@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.labels import label
-from dayloom.operators import metrics
+from dayloom.operators import alert_rules, metrics
 from dayloom.schemas import METRIC_SAMPLES
 from dayloom.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def target_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_resets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.counter_resets(samples(spark, data_dir))
+
+
+def alert_rule_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firing and resolved alerts of the platform's rules over the dashboard range."""
+    return alert_rules.evaluate_rules(samples(spark, data_dir), RANGE_START, EVALUATION_TIME)

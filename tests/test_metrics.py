@@ -100,3 +100,22 @@ def test_duration_percentiles_rank_error(spark, sf001):
         for q, v in zip((0.5, 0.95), got[task]):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_rule_episodes_fire_after_for_and_resolve(spark):
+    from dayloom.operators.alert_rules import Rule, evaluate_rules
+    lab = '{instance="a:1",job="j"}'
+    rows = [("up", lab, T0 + dt.timedelta(seconds=15 * i), 0.0 if 2 <= i <= 8 else 1.0) for i in range(13)]
+    rule = Rule("TargetDown", "critical", "up", lambda v: v == 0, 60)
+    out = evaluate_rules(frame(spark, rows), T0, T0 + dt.timedelta(seconds=180), rules=(rule,)).collect()
+    naive = lambda s: (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
+    assert [(r.status, r.active_at, r.starts_at, r.ends_at) for r in out] == [
+        ("resolved", naive(30), naive(90), naive(135))]
+    short = Rule("TargetDown", "critical", "up", lambda v: v == 0, 120)
+    assert evaluate_rules(frame(spark, rows), T0, T0 + dt.timedelta(seconds=180), rules=(short,)).count() == 0
+
+
+def test_rules_over_table_run(spark, sf001):
+    out = jobs.alert_rule_evaluation_job(spark, sf001)
+    assert out.columns == ["alertname", "severity", "labels", "status", "active_at", "starts_at", "ends_at"]
+    assert out.filter("status = 'firing' AND ends_at IS NOT NULL").count() == 0
