@@ -49,17 +49,58 @@ def restore_rows(live: DataFrame, backup: DataFrame, d, lookback_days: int = 1)
     return live.select(*WAREHOUSE_COLUMNS).unionByName(restore_candidates(live, backup, d, lookback_days))
 
 
+def restore_over_dates(live: DataFrame, backup: DataFrame, dates, lookback_days: int = 1) -> DataFrame:
+    """The customers after rolling back each of ``dates`` in ascending order."""
+    kept, restored = split_over_dates(live, backup, dates, lookback_days)
+    return kept.unionByName(restored)
+
+
+def split_over_dates(live: DataFrame, backup: DataFrame, dates, lookback_days: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(rows of ``live`` that survive, restored backup rows) after rolling back ``dates``.
+
+    Rolling back ``d`` deletes the rows loaded on ``d`` and gives each customer then
+    missing its latest backup row of the ``lookback_days`` before ``d``. Per customer this
+    is exact without replaying the dates: a row is deleted only on the date equal to its
+    load day, and a restored row's load day lies before every later date, so it stays.
+    A customer therefore keeps its row if its load day is not rolled back; otherwise (or
+    if it was never in ``live``) it takes the best backup row of the first date, at or
+    after its deletion, whose window holds one. Dates and window days are small tables
+    (one row per calendar day), joined by broadcast.
+    """
+    spark = live.sparkSession
+    days = sorted({as_date(d) for d in dates})
+    order = ["load_date", "updated_at"] + [c for c in WAREHOUSE_COLUMNS if c not in ("customer_id", "load_date", "updated_at")]
+    if not days:
+        return live.select(*WAREHOUSE_COLUMNS), live.select(*WAREHOUSE_COLUMNS).limit(0)
+    steps = spark.createDataFrame([(i + 1, d) for i, d in enumerate(days)], "step int, rollback_date date")
+    windows = spark.createDataFrame(
+        [(i + 1, d - dt.timedelta(days=k)) for i, d in enumerate(days) for k in range(1, lookback_days + 1)],
+        "step int, backup_day date",
+    )
+    live_day = live.select(*WAREHOUSE_COLUMNS).withColumn("_day", F.to_date("load_date"))
+    deleted_at = live_day.join(F.broadcast(steps), live_day["_day"] == steps["rollback_date"], "left")
+    kept = deleted_at.filter(F.col("step").isNull()).select(*WAREHOUSE_COLUMNS)
+    starts = deleted_at.filter(F.col("step").isNotNull()).select("customer_id", F.col("step").alias("_from"))
+    tagged = backup.select(*WAREHOUSE_COLUMNS).withColumn("backup_day", F.to_date("load_date")).join(
+        F.broadcast(windows), "backup_day"
+    )
+    eligible = tagged.join(kept.select("customer_id"), "customer_id", "left_anti").join(
+        starts, "customer_id", "left"
+    ).filter(F.col("_from").isNull() | (F.col("step") >= F.col("_from")))
+    best = eligible.groupBy("customer_id").agg(
+        F.max(F.struct((-F.col("step")).alias("_first"), *[F.col(c) for c in order])).alias("_b")
+    )
+    restored = best.select("customer_id", *[F.col(f"_b.{c}").alias(c) for c in order]).select(*WAREHOUSE_COLUMNS)
+    return kept, restored
+
+
 def rollback_zone(live: PartitionedZone, backup: PartitionedZone, d) -> list[str]:
     """Drop partition ``d`` of ``live`` and put the backup's ``d - 1`` partition back.
 
-    Only those two partitions change; every other partition keeps its files. When the
-    backup has no ``d - 1`` partition, the live one is left as it is. Returns the live
-    partition values after the rollback.
+    Only those two partitions change, and the backup's files are taken over as they are:
+    no data is copied or rewritten. When the backup has no ``d - 1`` partition, the live
+    one is left as it is. Returns the live partition values after the rollback.
     """
     day = as_date(d)
     previous = (day - dt.timedelta(days=1)).isoformat()
-    restored = backup.read([previous])
-    if restored is not None:
-        restored = restored.select(*[c for c in restored.columns])
-    live.replace(drop=[day.isoformat()], df=restored)
-    return sorted(live.manifest())
+    return live.change(drop=[day.isoformat()], take=(backup, [previous]))

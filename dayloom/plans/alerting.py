@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.operators import alerts
-from dayloom.plans.rollback import rollback_day, seeded_store
+from dayloom.plans.rollback import rollback_days, seeded_store
 from dayloom.schemas import ALERT_PAYLOADS
 from dayloom.sources.tables import read_table
 
@@ -38,7 +38,4 @@ def alert_rollback_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = seeded_store(spark, data_dir, "alert-rollback")
     dates = sorted(r.rollback_date for r in rollback_requests_job(spark, data_dir).collect())
-    result = store.current_customers()
-    for d in dates:
-        result = rollback_day(store, d, 1)
-    return result
+    return rollback_days(store, dates, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,37 +11,74 @@ from pyspark.sql import functions as F
 from dayloom.functions.dates import as_date, utc_day
 from dayloom.operators import rollback
 from dayloom.plans.warehouse import Warehouse, customer_metrics, warehouse_customers
-from dayloom.schemas import WAREHOUSE_COLUMNS
+from dayloom.schemas import CUSTOMER_METRICS, METRIC_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_CUSTOMERS
 from dayloom.session import run_root
-from dayloom.sources.store import PartitionedZone, SnapshotTable
+from dayloom.sources.store import PartitionedZone, SnapshotTable, write_text
 from dayloom.sources.tables import read_table
 
 BACKUP_DAY = dt.date(2026, 2, 15)
 ROLLBACK_DAY = dt.date(2026, 3, 10)
 ZONE_COLUMN = "run_date"
-ROLLBACK_LOG_SCHEMA = "rollback_date date, state string, zone_partitions int"
 
 
 class RollbackStore(Warehouse):
-    """A warehouse with a backup and a stored customers zone, both partitioned by run date."""
+    """A warehouse whose tables can be rolled back by day.
+
+    Besides the snapshot tables, it keeps the customers table partitioned by load day and
+    the metrics partitioned by metric date, plus the backup and the stored customers zone,
+    both partitioned by run date. Rolling a day back then drops partitions and rewrites at
+    most the previous day's, instead of rewriting whole tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.backup_zone = PartitionedZone(spark, root, "customers_backup_zone", ZONE_COLUMN)
         self.live_zone = PartitionedZone(spark, root, "customers_zone", ZONE_COLUMN)
-        self.log = SnapshotTable(spark, root, "rollback_log")
+        self.customers_by_day = PartitionedZone(spark, root, "customers_by_load_day", ZONE_COLUMN)
+        self.metrics_by_day = PartitionedZone(spark, root, "metrics_by_date", "metric_date")
+        self.log = f"{root}/rollback_log"
+        self._zone_matches_customers = False
 
     def seed_zones(self, customers: DataFrame | None = None, backup: DataFrame | None = None) -> None:
         """Store tables as zones partitioned by the UTC day of ``load_date``, if absent."""
         if customers is not None and not self.live_zone.manifest():
             self.live_zone.write_partitions(by_run_date(customers))
+            self._zone_matches_customers = not self.customers_by_day.manifest()
         if backup is not None and not self.backup_zone.manifest():
             self.backup_zone.write_partitions(by_run_date(backup))
 
-    def backup_rows(self) -> DataFrame:
-        rows = self.backup_zone.read()
+    def _partitioned_tables(self) -> None:
+        """Hold customers by load day and metrics by date, ready for day-wise rollback.
+
+        When the stored zone was made from the same customers table, its files are taken
+        over as they are instead of being written again.
+        """
+        if not self.customers_by_day.manifest():
+            if self._zone_matches_customers:
+                self.customers_by_day.change(take=(self.live_zone, list(self.live_zone.manifest())))
+            else:
+                self.customers_by_day.write_partitions(by_run_date(self.current_customers()))
+        if not self.metrics_by_day.manifest():
+            metrics = self.current_metrics()
+            self.metrics_by_day.write_partitions(metrics.repartition("metric_date"))
+
+    def current_customers(self) -> DataFrame:
+        if self.customers_by_day.manifest():
+            return self.customers_by_day.read().select(*WAREHOUSE_COLUMNS)
+        return super().current_customers()
+
+    def current_metrics(self) -> DataFrame:
+        if self.metrics_by_day.manifest():
+            rows = self.metrics_by_day.read()
+            if rows is None:
+                return self.spark.createDataFrame([], CUSTOMER_METRICS)
+            return rows.select(*[F.col(c).cast(f.dataType).alias(c) for c, f in zip(METRIC_COLUMNS, CUSTOMER_METRICS.fields)])
+        return super().current_metrics()
+
+    def backup_rows(self, days: list[str] | None = None) -> DataFrame:
+        rows = self.backup_zone.read(days)
         if rows is None:
-            return self.spark.createDataFrame([], self.current_customers().schema)
+            return self.spark.createDataFrame([], WAREHOUSE_CUSTOMERS)
         return rows.select(*WAREHOUSE_COLUMNS)
 
 
@@ -55,23 +93,39 @@ def backup_day(store: RollbackStore, customers: DataFrame, d) -> DataFrame:
     return store.backup_zone.read([as_date(d).isoformat()])
 
 
-def rollback_day(store: RollbackStore, d, lookback_days: int = 1) -> DataFrame:
-    """Delete ``d`` from customers and metrics, restore from backup, roll back the zone.
+def rollback_days(store: RollbackStore, dates, lookback_days: int = 1) -> DataFrame:
+    """Roll back each of ``dates`` in ascending order: one rollback run per date.
 
-    Both tables are written as new snapshots before either is used again; rerunning the
-    rollback for ``d`` changes nothing further.
+    Each run deletes its day from customer_metrics, rolls the stored zone back (drop the
+    day, take the backup's previous day) and is recorded as done, in date order. The
+    customers table after all runs is computed in one pass by ``split_over_dates``,
+    which gives exactly the state the runs one after another would leave, and is written
+    before anything reads it: the rolled-back days' partitions (the deleted rows) are
+    dropped and the restored rows appended. Rerunning the same dates changes nothing further.
     """
-    day = as_date(d)
-    live = store.customers.write(rollback.delete_load(store.current_customers(), day))
-    store.metrics.write(rollback.delete_metrics(store.current_metrics(), day))
-    restored = store.customers.write(
-        rollback.restore_rows(live, store.backup_rows(), day, lookback_days)
-    )
-    partitions = rollback.rollback_zone(store.live_zone, store.backup_zone, day)
-    entry = store.spark.createDataFrame([(day, "done", len(partitions))], ROLLBACK_LOG_SCHEMA)
-    earlier = store.log.read() if store.log.exists() else store.spark.createDataFrame([], ROLLBACK_LOG_SCHEMA)
-    store.log.write(earlier.unionByName(entry))
-    return restored
+    days = sorted({as_date(d) for d in dates})
+    if not days:
+        return store.current_customers()
+    store._partitioned_tables()
+    current = store.customers_by_day.read()
+    live = current.select(*WAREHOUSE_COLUMNS) if current is not None else store.spark.createDataFrame([], WAREHOUSE_CUSTOMERS)
+    window = sorted({(d - dt.timedelta(days=i)).isoformat() for d in days for i in range(1, lookback_days + 1)})
+    backup = store.backup_rows([v for v in window if v in store.backup_zone.manifest()])
+    _, restored = rollback.split_over_dates(live, backup, days, lookback_days)
+    restored = by_run_date(restored)
+    for day in days:
+        store.metrics_by_day.drop_partitions([day.isoformat()])
+    store.customers_by_day.change(drop=[d.isoformat() for d in days], append=restored)
+    for day in days:
+        partitions = rollback.rollback_zone(store.live_zone, store.backup_zone, day)
+        write_text(store.spark, f"{store.log}/{day.isoformat()}.json",
+                   json.dumps({"rollback_date": day.isoformat(), "state": "done", "zone_partitions": len(partitions)}))
+    return store.current_customers()
+
+
+def rollback_day(store: RollbackStore, d, lookback_days: int = 1) -> DataFrame:
+    """Delete ``d`` from customers and metrics, restore from backup, roll back the zone."""
+    return rollback_days(store, [d], lookback_days)
 
 
 # Jobs over a data folder -------------------------------------------------------------

@@ -55,10 +55,11 @@ def land_text(files: DataFrame, folder: str) -> str:
     """
     (
         files.select(
-            F.decode("content", "UTF-8").alias("value"),
+            F.col("content").cast("string").alias("value"),
             "path",
             F.unix_micros("modified_at").alias("modified_us"),
         )
+        .hint("rebalance", "path", "modified_us")
         .write.mode("errorifexists")
         .partitionBy("path", "modified_us")
         .text(folder)
@@ -123,7 +124,7 @@ def json_lines(files: DataFrame) -> DataFrame:
     lines = files.select(
         "path",
         "modified_at",
-        F.explode(F.split(F.decode("content", "UTF-8"), r"\r?\n")).alias("line"),
+        F.explode(F.split(F.col("content").cast("string"), r"\r?\n")).alias("line"),
     )
     return lines.filter(F.trim(F.col("line")) != "")
 

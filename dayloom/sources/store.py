@@ -13,11 +13,16 @@ rollback can drop or replace one day without rewriting the others.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayloom.session import new_run_id
 
+# Spark's folder name for a NULL partition value.
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -65,6 +70,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+# Write folders never change once written, so the DataFrame over one (and the file listing
+# it holds) is reused for every later read in the same session.
+_FOLDER_FRAMES: dict[tuple[int, str], DataFrame] = {}
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    key = (id(spark), folder)
+    if key not in _FOLDER_FRAMES:
+        _FOLDER_FRAMES[key] = spark.read.parquet(folder)
+    return _FOLDER_FRAMES[key]
+
+
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` arranged for a write partitioned by ``columns``.
+
+    The rebalance hint groups each partition value's rows into few tasks, and adaptive
+    execution merges small outputs and splits a skewed value over several tasks: a
+    partition gets a few well-sized files instead of one small file per task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 class SnapshotTable:
     """A table whose every state is a complete, immutable Parquet version."""
 
@@ -95,7 +122,7 @@ class SnapshotTable:
         path = self.latest_path()
         if path is None:
             raise FileNotFoundError(f"table {self.name} has no complete version under {self.path}")
-        return self.spark.read.parquet(path)
+        return read_folder(self.spark, path)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current version and return it read back from storage.
@@ -104,28 +131,32 @@ class SnapshotTable:
         recomputation of everything that produced them.
         """
         path = f"{self.path}/{new_run_id('v')}"
+        if partition_by:
+            df = rebalanced(df, partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._latest = path
-        return self.spark.read.parquet(path)
+        return read_folder(self.spark, path)
 
 
 class PartitionedZone:
     """A zone partitioned by one column, where each partition is versioned on its own.
 
-    Data lives in ``<root>/<zone>/data/w=<write id>/<column>=<value>/``; a manifest in
-    ``<root>/<zone>/manifests/<id>.json`` maps each live partition value to the write that
-    holds it. Writing a partition adds files and a new manifest; dropping a partition
-    writes a manifest without it. Partitions a change does not touch are never rewritten.
+    Data lives in write folders ``<root>/<zone>/data/w=<write id>/<column>=<value>/``; a
+    manifest in ``<root>/<zone>/manifests/<id>.json`` maps each live partition value to the
+    write folders that hold its rows. Writing adds a folder and a new manifest; a partition
+    can be replaced, appended to, dropped, or taken over from another zone with the same
+    column without copying data. Partitions a change does not touch are never rewritten,
+    and no file is ever changed or removed, so older manifests stay readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, column: str):
         self.spark = spark
         self.column = column
         self.path = f"{root.rstrip('/')}/{name}"
-        self._current: dict[str, str] | None = None
+        self._current: dict[str, list[str]] | None = None
 
     def _manifest_names(self) -> list[str]:
         hpath, fs = _jvm_fs(self.spark, f"{self.path}/manifests")
@@ -133,65 +164,95 @@ class PartitionedZone:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
 
-    def manifest(self) -> dict[str, str]:
-        """The live partitions: value -> folder of the write holding it."""
-        if self._current is not None:
-            return dict(self._current)
-        names = self._manifest_names()
-        if not names:
-            return {}
-        return json.loads(read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
+    def manifest(self) -> dict[str, list[str]]:
+        """The live partitions: value -> write folders holding its rows."""
+        if self._current is None:
+            names = self._manifest_names()
+            self._current = (
+                json.loads(read_text(self.spark, f"{self.path}/manifests/{names[-1]}")) if names else {}
+            )
+        return {k: list(v) for k, v in self._current.items()}
 
-    def _commit(self, manifest: dict[str, str]) -> None:
+    def _commit(self, manifest: dict[str, list[str]]) -> None:
         write_text(
             self.spark,
             f"{self.path}/manifests/{new_run_id('m')}.json",
             json.dumps(manifest, sort_keys=True),
         )
-        self._current = dict(manifest)
+        self._current = {k: list(v) for k, v in manifest.items()}
+
+    def read(self, values: list[str] | None = None) -> DataFrame | None:
+        """The zone, or only the given partition values; ``None`` when nothing is live.
 
-    def read(self, values: list[str] | None = None) -> DataFrame:
-        """The zone, or only the given partition values (pruned through the manifest)."""
+        Each write folder is read once with a partition filter, so the files of pruned
+        partitions are never listed or opened.
+        """
         manifest = self.manifest()
         keep = sorted(manifest) if values is None else [v for v in values if v in manifest]
-        paths = [f"{manifest[v]}/{self.column}={v}" for v in keep]
-        if not paths:
+        by_folder: dict[str, list[str]] = {}
+        for v in keep:
+            for folder in manifest[v]:
+                by_folder.setdefault(folder, []).append(v)
+        parts = []
+        for folder in sorted(by_folder):
+            wanted = [unquote(v) for v in by_folder[folder]]
+            named = [v for v in wanted if v != HIVE_NULL]
+            cond = F.col(self.column).cast("string").isin(*named)
+            if HIVE_NULL in wanted:
+                cond = cond | F.col(self.column).isNull()
+            parts.append(read_folder(self.spark, folder).filter(cond))
+        if not parts:
             return None
-        return (
-            self.spark.read.option("basePath", f"{self.path}/data")
-            .parquet(*paths)
-            .drop("w")
-        )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _write(self, df: DataFrame) -> tuple[str, list[str]]:
+        folder = f"{self.path}/data/w={new_run_id('w').replace('-', '')}"
+        rebalanced(df, [self.column]).write.mode("errorifexists").partitionBy(self.column).parquet(folder)
+        written = [d.split("=", 1)[1] for d in list_dirs(self.spark, folder) if d.startswith(f"{self.column}=")]
+        return folder, written
+
+    def change(self, drop: list[str] = (), replace: DataFrame | None = None, append: DataFrame | None = None,
+               take: tuple["PartitionedZone", list[str]] | None = None) -> list[str]:
+        """Apply one change as a single new manifest and return the live values.
+
+        ``drop`` removes partitions; ``replace`` writes rows that replace their partitions;
+        ``append`` writes rows added to their partitions; ``take`` makes the listed
+        partitions of another zone (same column) the partitions of this one.
+        """
+        manifest = {k: v for k, v in self.manifest().items() if k not in set(drop)}
+        if take is not None:
+            other, values = take
+            theirs = other.manifest()
+            for v in values:
+                if v in theirs:
+                    manifest[v] = list(theirs[v])
+        if replace is not None:
+            folder, written = self._write(replace)
+            for v in written:
+                manifest[v] = [folder]
+        if append is not None:
+            folder, written = self._write(append)
+            for v in written:
+                manifest[v] = manifest.get(v, []) + [folder]
+        self._commit(manifest)
+        return sorted(manifest)
 
     def write_partitions(self, df: DataFrame) -> list[str]:
         """Replace the partitions present in ``df`` with its rows; other partitions stay."""
-        write_id = new_run_id("w").replace("-", "")
-        folder = f"{self.path}/data/w={write_id}"
-        df.write.mode("errorifexists").partitionBy(self.column).parquet(folder)
-        written = [
-            d.split("=", 1)[1]
-            for d in list_dirs(self.spark, folder)
-            if d.startswith(f"{self.column}=")
-        ]
-        manifest = self.manifest()
-        for value in written:
-            manifest[value] = folder
-        self._commit(manifest)
-        return sorted(written)
+        self.change(replace=df)
+        return sorted(self.manifest())
+
+    def append_partitions(self, df: DataFrame) -> None:
+        """Add ``df``'s rows to their partitions without rewriting what is there."""
+        self.change(append=df)
 
     def drop_partitions(self, values: list[str]) -> None:
         """Remove partitions from the live zone (their files stay for older manifests)."""
-        manifest = self.manifest()
-        self._commit({k: v for k, v in manifest.items() if k not in set(values)})
+        self.change(drop=values)
 
     def replace(self, drop: list[str], df: DataFrame | None) -> None:
         """Drop ``drop`` and write ``df``'s partitions as one new manifest."""
-        manifest = {k: v for k, v in self.manifest().items() if k not in set(drop)}
-        if df is not None:
-            write_id = new_run_id("w").replace("-", "")
-            folder = f"{self.path}/data/w={write_id}"
-            df.write.mode("errorifexists").partitionBy(self.column).parquet(folder)
-            for d in list_dirs(self.spark, folder):
-                if d.startswith(f"{self.column}="):
-                    manifest[d.split("=", 1)[1]] = folder
-        self._commit(manifest)
+        self.change(drop=drop, replace=df)
