@@ -249,9 +249,11 @@ def relabel(df: DataFrame) -> DataFrame:
         F.when(job == "etl-nodes", set_label(m, "instance", without_port))
         .when(job == "etl-services", set_label(m, "service", service))
         .when(job == "etl-processes", set_label(m, "job", without_port))
-        .otherwise(m)
     )
-    return df.select("name", format_labels(relabeled).alias("labels"), "ts", "value")
+    # Only samples of the three jobs are parsed and rewritten; others keep their string.
+    touched = label(F.col("labels"), "job").isin("etl-nodes", "etl-services", "etl-processes")
+    out = F.when(touched, format_labels(relabeled)).otherwise(F.col("labels"))
+    return df.select("name", out.alias("labels"), "ts", "value")
 
 
 def add_external_labels(df: DataFrame, labels: dict[str, str] = EXTERNAL_LABELS) -> DataFrame:
