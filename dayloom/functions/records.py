@@ -50,3 +50,15 @@ def typed_record(fields: dict[str, Column], id_is_text: bool) -> list[Column]:
 
 def parse_json_record(text: Column) -> Column:
     return F.from_json(text, JSON_RECORD_SCHEMA)
+
+
+def route_content(rules: list[tuple[str, Column]], default: str = "unmatched") -> Column:
+    """The label of the first rule whose condition holds, else ``default``.
+
+    ``rules`` are ``(label, condition)`` pairs, e.g.
+    ``[("customer", F.get_json_object("line", "$.data_type") == "customer")]``.
+    """
+    expr = None
+    for name, condition in rules:
+        expr = (F.when if expr is None else expr.when)(condition, F.lit(name))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

@@ -81,3 +81,25 @@ def test_top_messages_are_exact_top_20(spark, sf001):
     for m, c in truth:
         if c > 0.05 * n:
             assert m in {r.message for r in got}
+
+
+def test_scan_log_files_reads_whole_files_with_their_path(spark, scratch_dir):
+    from dayloom.sources.logs import scan_log_files
+    import os
+    os.makedirs(f"{scratch_dir}/logs/a")
+    # Made-up log lines for the test.
+    with open(f"{scratch_dir}/logs/a/task.log", "w") as f:
+        f.write("2024-01-01 10:00:00 INFO - start\nTraceback (most recent call last):\n")
+    with open(f"{scratch_dir}/logs/a/notes.txt", "w") as f:
+        f.write("ignored\n")
+    rows = scan_log_files(spark, f"{scratch_dir}/logs").collect()
+    assert sorted(r.line for r in rows) == ["2024-01-01 10:00:00 INFO - start", "Traceback (most recent call last):"]
+    assert all(r.path.endswith("/a/task.log") for r in rows)
+
+
+def test_route_content_first_match_wins(spark):
+    from pyspark.sql import functions as F
+    from dayloom.functions.records import route_content
+    df = spark.createDataFrame([("a1",), ("b2",), ("zz",)], "v string")
+    rule = route_content([("alpha", F.col("v").startswith("a")), ("digit", F.col("v").rlike("[0-9]"))])
+    assert [r.r for r in df.select(rule.alias("r")).collect()] == ["alpha", "digit", "unmatched"]
