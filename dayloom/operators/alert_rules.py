@@ -39,6 +39,7 @@ DEFAULT_RULES = (
     Rule("HighNullEmails", "warning", "dq_checks_null_values", lambda v: v > 50, 300, {"column": "email"}),
     Rule("TargetDown", "critical", "up", lambda v: v == 0, 60),
     Rule("LowMemoryAvailable", "warning", "memory_used_percent", lambda v: v > 90, 300),
+    Rule("HighCpuUsage", "warning", "cpu_usage_percent", lambda v: v > 90, 300),
 )
 
 
@@ -46,6 +47,9 @@ def rule_series(samples: DataFrame, rule: Rule, start, end) -> DataFrame:
     """The rule's series on the grid, as (labels, t, value)."""
     if rule.metric == "memory_used_percent":
         grid = metrics.memory_usage(samples, start, end).withColumnRenamed("memory_used_percent", "value")
+    elif rule.metric == "cpu_usage_percent":
+        series = metrics.cpu_usage_series(samples, start, end)
+        grid = series.select(F.concat(F.lit('{instance="'), F.col("instance"), F.lit('"}')).alias("labels"), "t", "value")
     else:
         picked = samples.filter(F.col("name") == rule.metric)
         for k, v in rule.labels.items():

@@ -152,6 +152,43 @@ def cpu_usage(df: DataFrame, t, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
     )
 
 
+def cpu_usage_series(df: DataFrame, start, end, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """CPU busy percent per instance at every grid step, from the idle counters' instant rate.
+
+    Each sample carries its predecessor (``with_previous``); the latest sample of a series
+    at a step then gives the rate between its last two samples, when both lie in the
+    lookback window. Per instance and step: 100 - 100 * mean rate.
+    """
+    idle = df.filter(
+        (F.col("name") == "node_cpu_seconds_total") & (label(F.col("labels"), "mode") == "idle")
+        & ~F.isnan("value")
+        & (F.col("ts") > F.lit(as_timestamp(start) - lookback)) & (F.col("ts") <= F.lit(as_timestamp(end)))
+    )
+    paired = with_previous(idle)
+    packed = paired.withColumn(
+        "value", F.struct(F.col("value").alias("v"), F.col("prev_value").alias("pv"), F.col("prev_ts").alias("pt"))
+    )
+    s0 = _micros(start)
+    st = int(STEP / dt.timedelta(microseconds=1))
+    rel = F.unix_micros("ts") - F.lit(s0)
+    first_k = F.greatest(-F.floor(-rel / F.lit(st)), F.lit(0))
+    last_k = F.least(-F.floor(-(rel + F.lit(int(lookback / dt.timedelta(microseconds=1)))) / F.lit(st)) - 1,
+                     F.lit((_micros(end) - s0) // st))
+    steps = packed.select(
+        *SERIES, "ts", "value",
+        F.explode(F.when(first_k <= last_k, F.sequence(first_k.cast("long"), last_k.cast("long")))).alias("k"),
+    )
+    latest = steps.groupBy(*SERIES, "k").agg(F.max_by("value", "ts").alias("s"), F.max("ts").alias("ts"))
+    t = F.timestamp_micros(F.lit(s0) + F.col("k") * F.lit(st))
+    in_window = F.col("s.pt").isNotNull() & (F.col("s.pt") > t - F.make_dt_interval(mins=F.lit(int(lookback.total_seconds() // 60))))
+    seconds = (F.unix_micros("ts") - F.unix_micros("s.pt")) / F.lit(1_000_000.0)
+    rate = counter_increase(F.col("s.v"), F.col("s.pv")) / seconds
+    rates = latest.filter(in_window).select(label(F.col("labels"), "instance").alias("instance"), t.alias("t"), rate.alias("rate"))
+    return rates.filter(F.col("instance").isNotNull()).groupBy("instance", "t").agg(
+        (F.lit(100.0) - F.lit(100.0) * F.avg("rate")).alias("value")
+    )
+
+
 def memory_usage(df: DataFrame, start, end) -> DataFrame:
     """Memory used percent per node and step, pairing total and available by label set.
 

@@ -119,3 +119,12 @@ def test_rules_over_table_run(spark, sf001):
     out = jobs.alert_rule_evaluation_job(spark, sf001)
     assert out.columns == ["alertname", "severity", "labels", "status", "active_at", "starts_at", "ends_at"]
     assert out.filter("status = 'firing' AND ends_at IS NOT NULL").count() == 0
+
+
+def test_cpu_series_at_evaluation_time_equals_instant_query(spark, sf001):
+    t = jobs.EVALUATION_TIME
+    series = {r.instance: r.value for r in metrics.cpu_usage_series(jobs.samples(spark, sf001), t, t).collect()}
+    instant = {r.instance: r.cpu_usage_percent for r in jobs.cpu_usage_job(spark, sf001).collect()}
+    assert set(series) == set(instant)
+    for k, v in instant.items():
+        assert abs(series[k] - v) < 1e-9
