@@ -72,11 +72,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 # Write folders never change once written, so the DataFrame over one (and the file listing
 # it holds) is reused for every later read in the same session.
-_FOLDER_FRAMES: dict[tuple[int, str], DataFrame] = {}
+_FOLDER_FRAMES: dict[tuple[str, str], DataFrame] = {}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    key = (id(spark), folder)
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _FOLDER_FRAMES:
         _FOLDER_FRAMES[key] = spark.read.parquet(folder)
     return _FOLDER_FRAMES[key]
