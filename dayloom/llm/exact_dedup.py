@@ -26,9 +26,10 @@ def group_equal_texts(df: DataFrame, text: str, order: str, keep_text: bool, scr
     rows exactly one does. An empty table gives an empty result. ``text`` is returned only
     with ``keep_text``.
 
-    Each level counts the (group, digit) pairs with map-side sums and joins the counts
-    back to the rows, so a text held by a third of all rows is one count, and its rows are
-    dealt over several tasks where adaptive execution splits the join.
+    Each level counts the (group, digit) pairs with map-side sums and joins those that
+    several rows share back to the rows. A text held by a third of all rows is one count,
+    and as both sides of the join are plain tables, adaptive execution deals its rows over
+    several tasks.
     """
     others = [F.col(f"`{c}`") for c in df.columns if c != text]
     rows = df.select(
@@ -43,17 +44,18 @@ def group_equal_texts(df: DataFrame, text: str, order: str, keep_text: bool, scr
         raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
         digits = rows.withColumn("digit", F.substring(raw, start, length))
         groups = digits.groupBy("group", "digit").agg(
-            F.count("*").alias("group_size"), F.max(F.struct("order", "number")).alias("best")
+            F.count("*").alias("size"), F.max(F.struct("order", "number")).alias("best")
         )
-        ended = (F.col("group_size") == 1) | (F.octet_length("digit") < length)
-        level = digits.join(groups, ["group", "digit"]).select(
+        several = scratch.save(groups.filter("size > 1"), f"groups-{len(parts)}")
+        ended = F.col("size").isNull() | (F.octet_length("digit") < length)
+        level = digits.join(several, ["group", "digit"], "left").select(
             "row",
             (F.col("text") if keep_text else F.when(~ended, F.col("text"))).alias("text"),
             "order",
             "number",
-            F.col("best.number").alias("group"),
-            F.col("best.order").alias("keep_id"),
-            "group_size",
+            F.when(F.col("size").isNull(), F.col("number")).otherwise(F.col("best.number")).alias("group"),
+            F.when(F.col("size").isNull(), F.col("order")).otherwise(F.col("best.order")).alias("keep_id"),
+            F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
             ended.alias("ended"),
         )
         stored = scratch.save(level, f"level-{len(parts)}")
