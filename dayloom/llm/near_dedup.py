@@ -99,14 +99,17 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
-    """Index rows of each text but those whose set ``copies`` assigns to another key."""
+    """Index rows of each text but those whose set ``copies`` assigns to another key.
+
+    ``beyond`` is how many shingles a set may share with another besides indexed ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.zeros(1 << CELL_BITS, bool)
         frequent[frequent_cells] = True
         for batch in batches:
             for part in chunks(batch):
-                found, slices, nodes, sizes, count = [], [], [], [], []
+                found, slices, nodes, sizes, beyond, count = [], [], [], [], [], []
                 for key, tokens in zip(part.column("key").to_pylist(), shingle_sets(part.column("text"))):
                     if len(tokens) < 3:
                         continue
@@ -118,6 +121,7 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
                     slices += [np.zeros(len(single), np.int32), np.full(len(pairs), 1 + int(node) % SLICES, np.int32)]
                     nodes.append(node)
                     sizes.append(len(tokens))
+                    beyond.append(len(tokens) if len(pairs) else len(tokens) - len(single))
                     count.append(len(single) + len(pairs))
                 if nodes:
                     arrays = [
@@ -125,9 +129,10 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
                         np.concatenate(slices),
                         np.repeat(np.array(nodes, np.int64), count),
                         np.repeat(np.array(sizes, np.int32), count),
+                        np.repeat(np.array(beyond, np.int32), count),
                     ]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(a) for a in arrays], names=["signature", "slice", "node", "size"]
+                        [pa.array(a) for a in arrays], names=["signature", "slice", "node", "size", "beyond"]
                     )
 
     return run
@@ -147,10 +152,24 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
+#: Sets of so many shingles and with so many shared index entries can still be similar: the
+#: entries and the shingles beyond them must make up 3 / 7 of both sets.
+CAN_BE_SIMILAR = f"""
+    100 * least(size_a, size_b) >= {SIMILAR_PERCENT} * greatest(size_a, size_b)
+    AND {100 + SIMILAR_PERCENT} * (entries + greatest(beyond_a, beyond_b)) >= {SIMILAR_PERCENT} * (size_a + size_b)
+"""
+
+
+def _verified(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets are similar. Only their texts are moved."""
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    active = scratch.save(nodes.join(used, "node", "left_semi").select("node", "key"), f"{name}-nodes")
+    texts = likely_texts(keyed, KeyFilter(active)).join(active, "key").select("node", "text")
+    texts = scratch.save(texts, f"{name}-texts")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    similar = scratch.save(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), name)
+    scratch.drop(f"{name}-nodes", f"{name}-texts")
+    return similar
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -179,10 +198,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group = W.partitionBy("signature", "slice")
     shared = scratch.save(
         keyed.select("key", "text")
-        .mapInArrow(_index(frequent, copies), "signature long, slice int, node long, size int")
-        .withColumn("first", F.min("node").over(group))
+        .mapInArrow(_index(frequent, copies), "signature long, slice int, node long, size int, beyond int")
+        .withColumn("first", F.min(F.struct("node", "size", "beyond")).over(group))
         .withColumn("last", F.max("node").over(group))
-        .filter("slice > 0 OR first < last")
+        .filter("slice > 0 OR first.node < last")
         .drop("last"),
         "shared",
     )
@@ -191,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     found = nodes.join(roots, "node", "left").select("node", "lowest", F.coalesce("root", "node").alias("component"))
     lowest = found.groupBy("component").agg(F.min("lowest").alias("component_id"))
     named = scratch.save(found.join(lowest, "component").select("node", "component", "component_id"), "components")
-    scratch.drop("shared", "texts", "nodes")
+    scratch.drop_others("sets", "components")
     return rows.join(named, "node", "left").select(
         "key",
         "doc_id",
@@ -206,30 +225,37 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
     sliced = shared.filter("slice > 0").select("signature", "first").distinct()
     lowest = sliced.groupBy("signature").agg(F.min("first").alias("lowest"))
     partners = (
-        shared.select(F.col("node").alias("a"), F.col("first").alias("b"))
+        shared.select(F.struct("node", "size", "beyond").alias("x"), F.col("first").alias("y"))
         .union(sliced.join(lowest, "signature").select("first", "lowest"))
-        .filter("a <> b")
-        .groupBy("a", "b")
-        .count()
+        .filter("x.node <> y.node")
+        .groupBy("x", "y")
+        .agg(F.count("*").alias("entries"))
+        .selectExpr(
+            "x.node AS a", "x.size AS size_a", "x.beyond AS beyond_a",
+            "y.node AS b", "y.size AS size_b", "y.beyond AS beyond_b", "entries",
+        )
+        .filter(CAN_BE_SIMILAR)
         .groupBy("a")
-        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        .agg(F.max_by("b", F.struct("entries", "b")).alias("b"))
     )
-    tried = scratch.save(partners, "partners")
-    active = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "key")
-    active = scratch.save(active, "active")
-    texts = scratch.save(likely_texts(keyed, KeyFilter(active)).join(active, "key").select("node", "text"), "texts")
-    links = scratch.save(_verified(tried, texts), "links")
-    roots = connected_components(links, scratch, "first")
+    links = _verified(scratch.save(partners, "partners"), keyed, nodes, scratch, "links")
+    roots = scratch.save(connected_components(links, scratch, "first"), "first-roots")
 
     labelled = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ends = labelled.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = labelled.join(ends.filter("low < high"), "signature", "left_semi")
-    apart = scratch.save(apart.select("signature", "node", "size", "root").distinct(), "apart")
-    x = apart.toDF("signature", "a", "size_a", "root_a")
-    y = apart.toDF("signature", "b", "size_b", "root_b")
-    fits = f"root_a < root_b AND 100 * least(size_a, size_b) >= {SIMILAR_PERCENT} * greatest(size_a, size_b)"
-    pairs = scratch.save(x.join(y, "signature").filter(fits).select("a", "b").distinct(), "pairs")
-    return links.union(_verified(pairs, texts))
+    ends = scratch.save(ends.filter("low < high").select("signature"), "ends")
+    apart = labelled.join(ends, "signature", "left_semi").select("signature", "node", "size", "beyond", "root").distinct()
+    apart = scratch.save(apart, "apart")
+    x = apart.toDF("signature", "a", "size_a", "beyond_a", "root_a")
+    y = apart.toDF("signature", "b", "size_b", "beyond_b", "root_b")
+    pairs = (
+        x.join(y, "signature")
+        .filter("root_a < root_b")
+        .groupBy("a", "b", "size_a", "size_b", "beyond_a", "beyond_b")
+        .agg(F.count("*").alias("entries"))
+        .filter(CAN_BE_SIMILAR)
+    )
+    return links.union(_verified(scratch.save(pairs.select("a", "b"), "pairs"), keyed, nodes, scratch, "more-links"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
