@@ -93,10 +93,12 @@ def repeated_spans(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """(key, spans): for each text with repeats, the ranges of windows that repeat."""
     anchors = keyed.mapInArrow(_find_anchors, "anchor long, stretch long, key long, doc long, low int, high int")
     in_several = anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b")
-    shared = scratch.save(anchors.join(in_several.select("anchor"), "anchor", "left_semi"), "shared")
+    in_several = scratch.save(in_several.select("anchor"), "in-several")
+    shared = scratch.save(anchors.join(in_several, "anchor", "left_semi"), "shared")
     earliest = scratch.save(shared.groupBy("anchor", "stretch").agg(F.min("doc").alias("earliest")), "earliest")
     several = earliest.groupBy("anchor").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).filter("a < b")
     mixed = earliest.join(several.select("anchor", F.lit(True).alias("mixed")), "anchor", "left")
+    mixed = scratch.save(mixed, "mixed")
     judged = scratch.save(
         shared.join(mixed, ["anchor", "stretch"])
         .filter("doc > earliest OR mixed")
@@ -111,6 +113,7 @@ def repeated_spans(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     texts = likely_texts(keyed, KeyFilter(unsure)).join(unsure, "key")
     windows = scratch.save(texts.mapInArrow(_windows, "window long, key long, doc long, low int"), "windows")
     first = windows.groupBy("window").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b")
+    first = scratch.save(first.select("window", "a"), "first")
     later = windows.join(first, "window").filter("doc > a").select("key", "low", F.col("low").alias("high"))
     spans = judged.filter("repeats").select("key", "low", "high").union(later)
     stored = scratch.save(spans.groupBy("key").agg(F.collect_set(span).alias("spans")), "spans")
