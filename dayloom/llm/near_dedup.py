@@ -8,8 +8,8 @@ documents share such a pair, and a longer prefix makes up for the pairs that a d
 breaks. Candidates are then verified on their whole shingle sets.
 
 Copies and members of one component are never expanded into all pairs: documents with the
-same set are one node, each node is first compared with the partner it shares most with, and
-only pairs that these links leave in different components are looked at again.
+same set are one node, nodes are first compared with the likeliest partner only, and just the
+pairs that these links leave in different components are looked at again.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ SIMILAR_PERCENT = 75
 CELL_BITS = 20
 FREQUENT_SHARE = 0.01
 SLICES = 64
+#: Rounds of likely partners end once no more than this share of them is similar.
+LIKELY_SHARE = 0.002
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -56,7 +58,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text: a hash of its set, and the set's size; then the frequent cells."""
+    """A row for each text: a hash of its set, and the set's size; then cells full here, with counts."""
     names = ["key", "doc_id", "node", "size", "cell"]
     counts, texts = np.zeros(1 << CELL_BITS, np.int64), 0
     for batch in batches:
@@ -72,8 +74,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.nulls(part.num_rows, pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
-    found = pa.array(np.flatnonzero(counts >= max(32, FREQUENT_SHARE * texts)))
-    yield pa.RecordBatch.from_arrays([*[pa.nulls(len(found), pa.int64())] * 4, found], names=names)
+    found = np.flatnonzero(counts >= max(3, FREQUENT_SHARE * texts))
+    none = pa.nulls(len(found), pa.int64())
+    yield pa.RecordBatch.from_arrays([none, none, none, pa.array(counts[found]), pa.array(found)], names=names)
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -185,24 +188,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     described = scratch.save(
         keyed.mapInArrow(_describe, "key long, doc_id long, node long, size long, cell long"), "sets"
     )
-    frequent = np.array([r["cell"] for r in described.filter("cell IS NOT NULL").select("cell").distinct().collect()], np.int64)
     rows = described.filter("cell IS NULL").drop("cell")
+    total = rows.count()
+    cells = described.filter("cell IS NOT NULL").groupBy("cell").agg(F.sum("size").alias("size"))
+    often = cells.filter(F.col("size") >= max(32, FREQUENT_SHARE / 2 * total)).select("cell")
+    frequent = np.array([r["cell"] for r in often.collect()], np.int64)
     nodes = scratch.save(
         rows.filter("size > 0")
         .groupBy("node")
         .agg(F.min("key").alias("key"), F.min("doc_id").alias("lowest"), F.count("*").alias("copies")),
         "nodes",
     )
-    often = nodes.filter(F.col("copies") >= max(2, FREQUENT_SHARE / 10 * rows.count()))
+    often = nodes.filter(F.col("copies") >= max(2, FREQUENT_SHARE / 10 * total))
     copies = {r["node"]: r["key"] for r in often.select("node", "key").collect()}
     group = W.partitionBy("signature", "slice")
     shared = scratch.save(
         keyed.select("key", "text")
         .mapInArrow(_index(frequent, copies), "signature long, slice int, node long, size int, beyond int")
-        .withColumn("first", F.min(F.struct("node", "size", "beyond")).over(group))
+        .withColumn("first", F.min("node").over(group))
         .withColumn("last", F.max("node").over(group))
-        .filter("slice > 0 OR first.node < last")
-        .drop("last"),
+        .filter("slice > 0 OR first < last")
+        .select("signature", "node", "size", "beyond"),
         "shared",
     )
     links = _all_links(keyed, nodes, shared, scratch)
@@ -221,41 +227,61 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: Scratch) -> DataFrame:
-    """Verified pairs of nodes that connect all that similar pairs connect."""
-    sliced = shared.filter("slice > 0").select("signature", "first").distinct()
-    lowest = sliced.groupBy("signature").agg(F.min("first").alias("lowest"))
-    partners = (
-        shared.select(F.struct("node", "size", "beyond").alias("x"), F.col("first").alias("y"))
-        .union(sliced.join(lowest, "signature").select("first", "lowest"))
-        .filter("x.node <> y.node")
-        .groupBy("x", "y")
-        .agg(F.count("*").alias("entries"))
-        .selectExpr(
-            "x.node AS a", "x.size AS size_a", "x.beyond AS beyond_a",
-            "y.node AS b", "y.size AS size_b", "y.beyond AS beyond_b", "entries",
+    """Verified pairs of nodes that connect all that similar pairs connect.
+
+    In each round every index entry proposes the first node of its lowest component to the
+    nodes of other components, and each node tries the new partners that most entries
+    propose: one at first, then 4, 16, and so on. Large groups of near copies grow together this way in a few rounds of as many
+    comparisons as they have members. When a round links hardly any more, all pairs that still
+    lie in different components and can be similar are compared.
+    """
+    links, tried, turn = None, None, 0
+    while True:
+        turn += 1
+        if links is None:
+            labelled = shared.withColumn("root", F.col("node"))
+        else:
+            roots = scratch.save(connected_components(links, scratch, f"components-{turn}"), f"roots-{turn}")
+            labelled = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        low = F.min(F.struct("root", "node", "size", "beyond")).alias("low")
+        ends = labelled.groupBy("signature").agg(low, F.max("root").alias("high")).filter("low.root < high")
+        ends = scratch.save(ends.select("signature", "low"), f"ends-{turn}")
+        apart = scratch.save(labelled.join(ends, "signature").distinct(), f"apart-{turn}")
+        proposed = (
+            apart.filter("root <> low.root")
+            .groupBy(
+                F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("beyond").alias("beyond_a"),
+                F.col("low.node").alias("b"), F.col("low.size").alias("size_b"), F.col("low.beyond").alias("beyond_b"),
+            )
+            .agg(F.count("*").alias("entries"))
+            .filter(CAN_BE_SIMILAR)
         )
-        .filter(CAN_BE_SIMILAR)
-        .groupBy("a")
-        .agg(F.max_by("b", F.struct("entries", "b")).alias("b"))
-    )
-    links = _verified(scratch.save(partners, "partners"), keyed, nodes, scratch, "links")
-    roots = scratch.save(connected_components(links, scratch, "first"), "first-roots")
-
-    labelled = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ends = labelled.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    ends = scratch.save(ends.filter("low < high").select("signature"), "ends")
-    apart = labelled.join(ends, "signature", "left_semi").select("signature", "node", "size", "beyond", "root").distinct()
-    apart = scratch.save(apart, "apart")
-    x = apart.toDF("signature", "a", "size_a", "beyond_a", "root_a")
-    y = apart.toDF("signature", "b", "size_b", "beyond_b", "root_b")
+        if tried is not None:
+            proposed = proposed.join(tried, ["a", "b"], "left_anti")
+        likeliest = F.row_number().over(W.partitionBy("a").orderBy(F.desc("entries"), "b"))
+        partners = proposed.withColumn("nth", likeliest).filter(F.col("nth") <= 4 ** (turn - 1)).select("a", "b")
+        partners = scratch.save(partners, f"partners-{turn}")
+        found = _verified(partners, keyed, nodes, scratch, f"links-{turn}")
+        grown = LIKELY_SHARE * partners.count() < found.count()
+        links = found if links is None else links.union(found)
+        tried = partners if tried is None else tried.union(partners)
+        if not grown:
+            break
+        scratch.drop(f"apart-{turn}", f"ends-{turn}")
+
+    rest = apart.select("signature", "node", "size", "beyond", "root")
+    x = rest.toDF("signature", "a", "size_a", "beyond_a", "root_a")
+    y = rest.toDF("signature", "b", "size_b", "beyond_b", "root_b")
     pairs = (
         x.join(y, "signature")
         .filter("root_a < root_b")
         .groupBy("a", "b", "size_a", "size_b", "beyond_a", "beyond_b")
         .agg(F.count("*").alias("entries"))
         .filter(CAN_BE_SIMILAR)
+        .select("a", "b")
     )
-    return links.union(_verified(scratch.save(pairs.select("a", "b"), "pairs"), keyed, nodes, scratch, "more-links"))
+    untried = pairs.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    return links.union(_verified(scratch.save(untried, "pairs"), keyed, nodes, scratch, "more-links"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
