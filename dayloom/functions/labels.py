@@ -11,12 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A quoted value; it may hold commas, equals signs and escaped quotes.
+VALUE = r'"([^"\\]*(?:\\.[^"\\]*)*)"'
+
+
 def parse_labels(labels: Column) -> Column:
     """``{k="v",...}`` as a ``map<string,string>``; ``{}`` gives an empty map."""
-    inner = F.regexp_replace(labels, r"^\{|\}$", "")
-    pairs = F.str_to_map(inner, F.lit(","), F.lit("="))
-    unquoted = F.transform_values(pairs, lambda k, v: F.regexp_replace(v, r'^"|"$', ""))
-    return F.when(inner == "", F.create_map().cast("map<string,string>")).otherwise(unquoted)
+    pair = F.lit(r"([^{,=\s]+)=" + VALUE)
+    return F.map_from_arrays(F.regexp_extract_all(labels, pair, F.lit(1)), F.regexp_extract_all(labels, pair, F.lit(2)))
 
 
 def format_labels(labels: Column) -> Column:
@@ -30,7 +32,7 @@ def format_labels(labels: Column) -> Column:
 
 def label(labels: Column, key: str) -> Column:
     """The value of one label, NULL when absent, read straight from the string."""
-    pattern = r"[{,]" + key + r'="([^"]*)"'
+    pattern = r"[{,]" + key + "=" + VALUE
     return F.when(labels.rlike(pattern), F.regexp_extract(labels, pattern, 1))
 
 

@@ -62,3 +62,13 @@ def route_content(rules: list[tuple[str, Column]], default: str = "unmatched") -
     for name, condition in rules:
         expr = (F.when if expr is None else expr.when)(condition, F.lit(name))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
+def is_json_object(text: Column) -> Column:
+    """True for one whole JSON object; NULL, arrays, cut text and text after it are not.
+
+    Readers of JSON stop at the end of the first value. As the only element of an array, the
+    text must be a single value to its end.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(text).isNotNull(), F.lit(False))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import utc_day
+from dayloom.functions.records import is_json_object
 
 ALERT_BODY_SCHEMA = (
     "status string, fingerprint string, receiver string, startsAt string, endsAt string, "
@@ -21,11 +22,6 @@ RESOLVED = "resolved"
 FIRING = "firing"
 
 
-def is_json_object(col):
-    """True for a whole, valid JSON object (NULL, truncated text and arrays are not)."""
-    return F.json_object_keys(col).isNotNull()
-
-
 def parse_alerts(payloads: DataFrame) -> DataFrame:
     """Alerts as rows: received_at, alertname, severity, status, fingerprint.
 

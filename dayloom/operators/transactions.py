@@ -190,3 +190,12 @@ def orphans(tx: DataFrame, cleaned: DataFrame) -> DataFrame:
 def managed_range(d, premake: int = 7, first=dt.date(2026, 1, 1)) -> tuple[dt.date, dt.date]:
     """The managed days: from ``first`` to ``premake`` days after the run date."""
     return as_date(first), as_date(d) + dt.timedelta(days=premake)
+
+
+def read_back(table: DataFrame) -> DataFrame:
+    """A stored partitioned table in its declared columns.
+
+    Spark reads partition values as dates when all of them look like dates; ``partition``
+    is text whether or not the default partition has rows.
+    """
+    return table.withColumn("partition", F.col("partition").cast("string")).select(*TRANSACTION_COLUMNS)

@@ -25,7 +25,7 @@ from dayloom.plans.warehouse import customer_metrics, load_customers, load_metri
 from dayloom.schemas import RAW_COLUMNS, WAREHOUSE_COLUMNS
 from dayloom.session import run_root
 from dayloom.sources import rest
-from dayloom.sources.store import PartitionedZone, list_dirs, path_exists, write_text
+from dayloom.sources.store import PartitionedZone, path_exists, write_text
 
 UTC = dt.timezone.utc
 LOAD_HOUR = 2
@@ -53,9 +53,6 @@ class Pipeline(RollbackStore):
     def mark_finished(self, d) -> None:
         write_text(self.spark, f"{self.progress}/{as_date(d).isoformat()}.done", "done")
 
-    def finished_days(self) -> list[str]:
-        return [n for n in list_dirs(self.spark, self.progress)]
-
 
 def daily_load(pipe: Pipeline, sources: DataFrame, d, load_ts=None) -> DataFrame:
     """Run the daily load of day ``d`` over raw-shaped source records.
@@ -68,8 +65,9 @@ def daily_load(pipe: Pipeline, sources: DataFrame, d, load_ts=None) -> DataFrame
     changed = ingest_jobs.extract_interval(sources.select(*RAW_COLUMNS), day)
     enriched = pipe.enriched_zone
     enriched_rows = enrich_customers(clean_customers(changed), tier_table(pipe.spark))
-    enriched.write_partitions(enriched_rows.withColumn("run_date", F.lit(day)))
-    todays = enriched.read([day.isoformat()]).drop("run_date")
+    dated = enriched_rows.withColumn("run_date", F.lit(day))
+    enriched.write_partitions(dated, [day.isoformat()])
+    todays = enriched.read_written(dated, [day.isoformat()]).drop("run_date")
     customers = load_customers(pipe, todays, load_ts)
     load_metrics(pipe, customers, day)
     record_checks(pipe, customers, day)

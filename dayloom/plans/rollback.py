@@ -89,8 +89,9 @@ def by_run_date(customers: DataFrame) -> DataFrame:
 def backup_day(store: RollbackStore, customers: DataFrame, d) -> DataFrame:
     """Save the customers loaded on ``d`` as the backup's ``d`` partition (replacing it)."""
     rows = rollback.loaded_on(customers.select(*WAREHOUSE_COLUMNS), d)
-    store.backup_zone.write_partitions(rows.withColumn(ZONE_COLUMN, F.lit(as_date(d))))
-    return store.backup_zone.read([as_date(d).isoformat()])
+    dated, day = rows.withColumn(ZONE_COLUMN, F.lit(as_date(d))), [as_date(d).isoformat()]
+    store.backup_zone.write_partitions(dated, day)
+    return store.backup_zone.read_written(dated, day)
 
 
 def rollback_days(store: RollbackStore, dates, lookback_days: int = 1) -> DataFrame:

@@ -27,8 +27,8 @@ def loaded_transactions(spark: SparkSession, data_dir: str, root: str | None = N
     ok, rejected = transactions.split_loadable(customer_transactions(spark, data_dir))
     SnapshotTable(spark, root, "transactions_quarantine").write(rejected)
     table = transactions.partition_transactions(spark, ok, lo, hi)
-    return SnapshotTable(spark, root, "transactions").write(table, partition_by=["partition"]).select(
-        *transactions.TRANSACTION_COLUMNS
+    return transactions.read_back(
+        SnapshotTable(spark, root, "transactions").write(table, partition_by=["partition"])
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayloom.functions.records import parse_json_record, typed_record
+from dayloom.functions.records import is_json_object, parse_json_record, typed_record
 from dayloom.schemas import RAW_COLUMNS, RAW_CUSTOMERS
 
 # Data files are picked up when the whole path matches this (case-sensitive) pattern.
@@ -132,7 +132,7 @@ def json_lines(files: DataFrame) -> DataFrame:
 def scan_json(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records with their data_type, rejected lines) of JSON-lines file versions."""
     lines = json_lines(files)
-    is_object = F.json_object_keys(F.col("line")).isNotNull()
+    is_object = is_json_object(F.col("line"))
     parsed = lines.filter(is_object).select("path", "modified_at", parse_json_record(F.col("line")).alias("r"))
     fields = {c: F.col(f"r.{c}") for c in RAW_COLUMNS}
     records = parsed.select(

@@ -240,11 +240,20 @@ class PartitionedZone:
         self._commit(manifest)
         return sorted(manifest)
 
-    def write_partitions(self, df: DataFrame) -> list[str]:
-        """Replace the partitions present in ``df`` with its rows; other partitions stay."""
-        self.change(replace=df)
+    def write_partitions(self, df: DataFrame, values: list[str] = ()) -> list[str]:
+        """Replace the partitions present in ``df``, and ``values``, with its rows.
+
+        A partition named in ``values`` for which ``df`` has no rows is left empty; all other
+        partitions stay.
+        """
+        self.change(drop=values, replace=df)
         return sorted(self.manifest())
 
+    def read_written(self, df: DataFrame, values: list[str]) -> DataFrame:
+        """The partitions ``values`` after ``df`` was written to them; no rows if it had none."""
+        rows = self.read(values)
+        return df.limit(0) if rows is None else rows
+
     def append_partitions(self, df: DataFrame) -> None:
         """Add ``df``'s rows to their partitions without rewriting what is there."""
         self.change(append=df)

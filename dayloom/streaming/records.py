@@ -65,7 +65,7 @@ def stream_ingest(file_versions: DataFrame, root: str, checkpoint: str) -> None:
     A version lands when it is newer than the landed version of its path; its path's
     records are then replaced by the new version's. The raw landing zone keeps one file
     per path, partitioned by source, and only the sources a batch touches are rewritten.
-    Replaying a batch finds nothing newer, so it changes nothing.
+    Replaying a finished batch finds nothing newer, so it changes nothing.
     """
     spark = file_versions.sparkSession
     records = SnapshotTable(spark, root, "ingested_records")
@@ -86,18 +86,20 @@ def stream_ingest(file_versions: DataFrame, root: str, checkpoint: str) -> None:
         newer = SnapshotTable(spark, root, "batch_versions").write(newer)
         if newer.isEmpty():
             return
-        touched = [r.source_name for r in newer.select("source_name").distinct().collect()]
-        if landed is not None:
-            kept = landed.filter(F.col("source_name").isin(*touched)).join(newer.select("path"), "path", "left_anti")
-            raw_zone.write_partitions(kept.unionByName(newer.select(*kept.columns)))
-        else:
-            raw_zone.write_partitions(newer.select("path", "modified_at", "length", "content", "source_name"))
         new_records, rejected = ingest_jobs.ingest_versions(spark, newer.drop("source_name"), f"{root}/batch-{new_run_id()}")
         current = records.read() if records.exists() else spark.createDataFrame([], new_records.schema)
         merged = current.join(newer.select("path"), "path", "left_anti").unionByName(new_records)
         records.write(merged)
         earlier = quarantine.read() if quarantine.exists() else spark.createDataFrame([], rejected.schema)
         quarantine.write(earlier.join(newer.select("path"), "path", "left_anti").unionByName(rejected))
+        # The landing zone decides what is new, so it comes last: a batch that stops before
+        # this point is replayed in full.
+        touched = [r.source_name for r in newer.select("source_name").distinct().collect()]
+        if landed is not None:
+            kept = landed.filter(F.col("source_name").isin(*touched)).join(newer.select("path"), "path", "left_anti")
+            raw_zone.write_partitions(kept.unionByName(newer.select(*kept.columns)))
+        else:
+            raw_zone.write_partitions(newer.select("path", "modified_at", "length", "content", "source_name"))
 
     _run_batches(file_versions, checkpoint, handle)
 
@@ -130,8 +132,9 @@ def stream_transactions(tx: DataFrame, root: str, checkpoint: str, lo, hi) -> Ba
         if ledger.committed(batch_id):
             return
         ok, rejected = transactions.split_loadable(batch)
+        rejected = rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
         earlier = quarantine.read() if quarantine.exists() else spark.createDataFrame([], rejected.schema)
-        quarantine.write(earlier.unionByName(rejected))
+        quarantine.write(earlier.filter(F.col("batch_id") != batch_id).unionByName(rejected))
         folder = f"{root}/batches/batch={batch_id:08d}-{new_run_id()}"
         table = transactions.partition_transactions(spark, ok, lo, hi, start_id=ledger.rows_before() + 1)
         table.write.mode("errorifexists").partitionBy("partition").parquet(folder)
@@ -157,7 +160,7 @@ def committed_transactions(spark: SparkSession, root: str, ledger: BatchLedger)
     if not folders:
         return spark.createDataFrame([], "transaction_id bigint")
     table = spark.read.option("basePath", f"{root}/batches").parquet(*folders).drop("batch")
-    return table.select(*transactions.TRANSACTION_COLUMNS)
+    return transactions.read_back(table)
 
 
 # Alerts -------------------------------------------------------------------------------
