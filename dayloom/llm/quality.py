@@ -80,6 +80,7 @@ def text_measures(text: Column) -> Column:
         kept("#*$%&|<>").alias("n_symbols"),
         kept(r"\p{Lu}").alias("n_capitals"),
         kept("!?").alias("n_shouts"),
+        F.length(F.regexp_replace(text, r"[\p{L}\p{M}\x20\x09-\x0D]+", "")).cast("long").alias("n_marks"),
     )
 
 
@@ -92,6 +93,7 @@ MEASURES = {
     "n_lines": "m.lines.n_lines",
     "n_capitals": "m.n_capitals",
     "n_shouts": "m.n_shouts",
+    "n_marks": "m.n_marks",
 }
 
 
@@ -99,11 +101,14 @@ def _vote(good: str, bad: str) -> str:
     return f"CASE WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END"
 
 
-#: Rule name: SQL over the measures. Between its two limits a rule abstains.
+#: Rule name: SQL over the measures. Between its two limits a rule abstains. Each kind of fault
+#: needs rules that see it in different ways: estimation trusts a rule that others confirm.
 RULES = {
     "length": _vote("n_words >= 100", "n_words < 20"),
     "word_length": _vote("word_chars BETWEEN 3 * n_words AND 9 * n_words", "word_chars NOT BETWEEN 2 * n_words AND 14 * n_words"),
     "symbols": _vote("50 * n_symbols <= n_words", "10 * n_symbols > n_words"),
+    "symbol_share": _vote("200 * n_symbols <= word_chars", "33 * n_symbols > word_chars"),
+    "letters": _vote("10 * n_marks <= word_chars", "6 * n_marks > word_chars"),
     "repeated_lines": _vote("n_lines > 3 AND 20 * n_dup_lines <= n_lines", "10 * n_dup_lines > 3 * n_lines"),
     "repeated_words": _vote("20 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
     "capitals": _vote("10 * n_capitals <= word_chars", "3 * n_capitals > word_chars"),
@@ -127,13 +132,14 @@ def fit_accuracies(patterns: list[tuple[list[int], int]], rounds: int = 100) ->
     """EM over (votes, number of texts): the share of good texts and each rule's accuracies.
 
     Returns ``prior`` and, by rule, how often a vote is right on good texts (``on_good``) and
-    on bad ones (``on_bad``). Both start at 0.8 and are held up by 20 imagined votes at that
-    rate, which keeps "good" meaning what the rules call good.
+    on bad ones (``on_bad``). Good texts pass nearly every rule, while bad ones fail only the
+    rules for their own fault, so these start at 0.9 and 0.4. Ten imagined votes at those rates
+    keep "good" meaning what the rules call good, even where few texts vote.
     """
     n = len(RULES)
-    on_good, on_bad, prior = [0.8] * n, [0.8] * n, 0.8
+    on_good, on_bad, prior = [0.9] * n, [0.4] * n, 0.8
     for _ in range(rounds):
-        right = [[16.0, 20.0, 16.0, 20.0] for _ in range(n)]
+        right = [[9.0, 10.0, 4.0, 10.0] for _ in range(n)]
         good_total, total = 8.0, 10.0
         for votes, count in patterns:
             p = posterior(votes, prior, on_good, on_bad)
@@ -148,7 +154,7 @@ def fit_accuracies(patterns: list[tuple[list[int], int]], rounds: int = 100) ->
         before = [prior, *on_good, *on_bad]
         prior = min(0.99, max(0.01, good_total / total))
         on_good = [min(0.995, max(0.55, r[0] / r[1])) for r in right]
-        on_bad = [min(0.995, max(0.2, r[2] / r[3])) for r in right]
+        on_bad = [min(0.995, max(0.02, r[2] / r[3])) for r in right]
         if max(abs(a - b) for a, b in zip(before, [prior, *on_good, *on_bad])) < 1e-6:
             break
     return {"prior": [prior], "on_good": on_good, "on_bad": on_bad}

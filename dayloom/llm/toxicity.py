@@ -3,6 +3,8 @@
 FTRL-proximal learning gives every hashed feature its own learning rate, and its L1 term
 leaves most weights at exactly zero, so the model that goes to the tasks is a short list of
 features whatever the corpus. Words are runs of letters, so "word$$$" is still the word.
+Stems stand for the many forms of one word, and further features say that something occurs
+several times in a text.
 """
 
 from __future__ import annotations
@@ -20,15 +22,33 @@ from dayloom.sources.tables import read_table
 FEATURE_BITS = 20
 #: Labelled documents that the model is fitted on at most, the first ones in hash order.
 TRAINING_ROWS = 12_000
-ROUNDS = 4
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.5, 1.0
+ROUNDS = 10
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 20.0, 1.0
+#: Bytes of a longer word that count as its stem.
+STEM_BYTES = (3, 5)
+#: A feature found so many times in a text sets a further one for each of these numbers.
+REPEATS = (2, 4, 8)
 THRESHOLD = 0.7
+#: Features that fewer of the examples have are not learned.
+MIN_EXAMPLES = 3
 #: Labels whose id's CRC-32 leaves this remainder by FOLDS are never learned from.
 FOLDS, HELD_OUT = 3, 1
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, feature) pairs: single words, neighbours, and words with one between."""
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+
+
+def _repeated(found: np.ndarray, times: int) -> np.ndarray:
+    """The features that say that each of ``found`` occurs at least so many times."""
+    return _bucket(mix(found.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(times)))
+
+
+def features(texts: pa.Array, useful: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, feature) pairs: words, stems, neighbours, words with one between, repeats.
+
+    With ``useful``, a mark for each feature, only marked ones and their repeats are found.
+    """
     words = split_words(texts, NOT_LETTERS)
     hashes = hash_words(words, LOWER)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
@@ -37,7 +57,22 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         same = text[:-gap] == text[gap:]
         which.append(text[:-gap][same])
         found.append(mix(hashes[:-gap] * np.uint64(salt) + hashes[gap:])[same])
-    return np.concatenate(which), (np.concatenate(found) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    for length in STEM_BYTES:
+        longer = words.end - words.start > length
+        start = words.start[longer]
+        stems = words._replace(start=start, end=start + length)
+        which.append(text[longer])
+        found.append(mix(hash_words(stems, LOWER) + np.uint64(length)))
+    at, found = np.concatenate(which), _bucket(np.concatenate(found))
+    if useful is not None:
+        at, found = at[useful[found]], found[useful[found]]
+    pairs, times = np.unique((at.astype(np.int64) << FEATURE_BITS) | found, return_counts=True)
+    at, found = pairs >> FEATURE_BITS, (pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
+    often = [times >= n for n in REPEATS]
+    return (
+        np.concatenate([at, *(at[m] for m in often)]),
+        np.concatenate([found, *(_repeated(found[m], n) for m, n in zip(often, REPEATS))]),
+    )
 
 
 def _examples(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -52,7 +87,16 @@ def _split(which: np.ndarray, found: np.ndarray, n: int) -> list[np.ndarray]:
 
 
 def train_ftrl(examples: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, float]:
-    """Weights by feature, and the bias, after ROUNDS passes over the examples."""
+    """Weights by feature, and the bias, after ROUNDS passes over the examples.
+
+    Toxic examples are rare, so each weighs more: both labels have the same total weight.
+    """
+    toxic = sum(label for label, _ in examples)
+    having = np.zeros(1 << FEATURE_BITS, np.int32)
+    for _, found in examples:
+        having[found] += 1
+    examples = [(label, found[having[found] >= MIN_EXAMPLES]) for label, found in examples]
+    weight_of = (1.0, max(1.0, (len(examples) - toxic) / max(1, toxic)))
     size = (1 << FEATURE_BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
     strength = np.full(size, L1)
@@ -67,7 +111,7 @@ def train_ftrl(examples: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, floa
         for label, found in examples:
             i = np.append(found, size - 1)
             w = weights(i)
-            error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+            error = weight_of[label] * (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label)
             rate = (np.sqrt(n[i] + error * error) - np.sqrt(n[i])) / ALPHA
             z[i] += error - rate * w
             n[i] += error * error
@@ -102,8 +146,12 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataF
     kept, values, bias = model
 
     def make(weight: np.ndarray):
+        useful = weight != 0
+        for times in REPEATS:
+            useful |= weight[_repeated(np.arange(len(weight)), times)] != 0
+
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            which, found = features(batch.column("text"))
+            which, found = features(batch.column("text"), useful)
             weighed = weight[found] != 0
             pairs = np.unique((which[weighed].astype(np.int64) << FEATURE_BITS) | found[weighed])
             sums = np.bincount(

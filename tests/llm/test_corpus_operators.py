@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -128,6 +129,39 @@ def test_rule_accuracies_are_recovered():
     assert all(abs(a - 0.85) < 0.04 for a in model["on_good"] + model["on_bad"])
 
 
+def test_texts_full_of_symbols_are_rejected(spark):
+    """Made-up texts, few of them, whose only fault is that symbols are mixed in."""
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "meadow") for b in ("let", "side", "like", "ward", "s", "born")]
+    r = np.random.default_rng(1)
+    rows = []
+    for i in range(60):
+        text = r.choice(words, 120).tolist()
+        if i % 10 == 0:
+            text = [w + "$#&"[len(w) % 3] * 3 for w in text]
+        rows.append((i, " ".join(text) + ".", "en", "a", 0))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id for r in quality.drop_low_quality(docs).collect()} == {i for i in range(60) if i % 10}
+
+
+def test_word_families_count_as_toxic(spark):
+    """Made-up words: toxic texts use several forms of one stem, none of them often."""
+    r = np.random.default_rng(2)
+    letters = np.array(list("abcdefghij"))
+    word = lambda: "".join(r.choice(letters, 6))
+    rows, toxic = [], []
+    for i in range(900):
+        text = [word() for _ in range(60)]
+        toxic.append((i, int(i % 6 == 0)))
+        if toxic[-1][1]:
+            text[10:40:6] = ["zorg" + word() for _ in range(5)]
+        rows.append((i, " ".join(text), "en", "a", 0))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.fit(docs, spark.createDataFrame(toxic, "doc_id long, toxic int"))
+    unseen = [s for s in toxicity.score(docs, model).collect() if zlib.crc32(str(s.doc_id).encode()) % 3 == 1]
+    right = [(s.score >= toxicity.THRESHOLD) == (s.doc_id % 6 == 0) for s in unseen]
+    assert len(right) > 200 and sum(right) >= 0.97 * len(right)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 37 + 1), "en", "abc"[min(2, i % 7)], 0) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), ["doc_id", "source"]).collect()
