@@ -64,6 +64,12 @@ def route_content(rules: list[tuple[str, Column]], default: str = "unmatched") -
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def is_text_field(text: Column, name: str) -> Column:
+    """False where the JSON object's field ``name`` holds something other than a string."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(True))
+
+
 def is_json_object(text: Column) -> Column:
     """True for one whole JSON object; NULL, arrays, cut text and text after it are not.
 

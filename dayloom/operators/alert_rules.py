@@ -48,8 +48,9 @@ def rule_series(samples: DataFrame, rule: Rule, start, end) -> DataFrame:
     if rule.metric == "memory_used_percent":
         grid = metrics.memory_usage(samples, start, end).withColumnRenamed("memory_used_percent", "value")
     elif rule.metric == "cpu_usage_percent":
-        series = metrics.cpu_usage_series(samples, start, end)
-        grid = series.select(F.concat(F.lit('{instance="'), F.col("instance"), F.lit('"}')).alias("labels"), "t", "value")
+        series = metrics.cpu_usage_series(samples, start, end).filter(F.col("instance").isNotNull())
+        labels = F.concat(F.lit('{instance="'), F.col("instance"), F.lit('"}')).alias("labels")
+        grid = series.select(labels, "t", "value")
     else:
         picked = samples.filter(F.col("name") == rule.metric)
         for k, v in rule.labels.items():

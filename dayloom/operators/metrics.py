@@ -184,7 +184,7 @@ def cpu_usage_series(df: DataFrame, start, end, lookback: dt.timedelta = LOOKBAC
     seconds = (F.unix_micros("ts") - F.unix_micros("s.pt")) / F.lit(1_000_000.0)
     rate = counter_increase(F.col("s.v"), F.col("s.pv")) / seconds
     rates = latest.filter(in_window).select(label(F.col("labels"), "instance").alias("instance"), t.alias("t"), rate.alias("rate"))
-    return rates.filter(F.col("instance").isNotNull()).groupBy("instance", "t").agg(
+    return rates.groupBy("instance", "t").agg(
         (F.lit(100.0) - F.lit(100.0) * F.avg("rate")).alias("value")
     )
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.customers import money_fits, to_money
 from dayloom.functions.dates import as_date, utc_day
+from dayloom.session import run_root
 
 CATEGORY_LIMIT = 100
-# Ids are numbered per minute of transaction_date, after cumulative minute offsets.
-ID_BUCKET_MICROS = 60_000_000
-# Above this many non-empty minutes the offsets table is joined by shuffle, not broadcast.
-BROADCAST_BUCKETS = 2_000_000
+# Bits of monotonically_increasing_id that number the rows of one partition.
+PLACE_BITS = 33
 DEFAULT_PARTITION = "default"
 TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "amount", "transaction_date", "category", "partition"]
 
@@ -50,39 +49,50 @@ def assign_ids(spark: SparkSession, df: DataFrame, order: str = "transaction_dat
                tie_break: tuple[str, ...] = ("customer_id", "amount", "category")) -> DataFrame:
     """Ids ``start .. start + n - 1`` increasing with ``order``; ties by ``tie_break``.
 
-    Rows are counted per minute of ``order``; a running sum over the minutes (one row per
-    non-empty minute) gives each minute's first id, and ``row_number`` inside the minute
-    adds the rest. No window ever spans all rows, and a busy day is still split into
-    1,440 sorts.
+    The rows are stored in time order, split into ranges of about equal size, with the
+    range and the place in it. Equal rows are split too, so any number of them may share
+    one time. A row's id is its place after all rows of earlier ranges; only the size of
+    each range is gathered to find these.
     """
-    bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(ID_BUCKET_MICROS)).cast("long")
-    rows = df.withColumn("_bucket", bucket)
-    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, subset=["_before"])
-    n_buckets = counts.count()
-    offsets_side = F.broadcast(offsets) if n_buckets <= BROADCAST_BUCKETS else offsets
-    within = Window.partitionBy("_bucket").orderBy(order, *tie_break)
+    keys = [order, *tie_break, "_any"]
+    folder = f"{run_root(spark, 'numbered')}/rows"
+    (
+        df.withColumn("_any", F.rand(seed=0))
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .drop("_any")
+        .withColumn("_place", F.monotonically_increasing_id())
+        .write.parquet(folder)
+    )
+    # The upper bits of the generated number are the range, the lower ones the place in it.
+    placed = spark.read.parquet(folder).withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    before, offsets = start, []
+    for r in placed.groupBy("_range").count().orderBy("_range").collect():
+        offsets.append((r["_range"], before))
+        before += r["count"]
+    first_ids = spark.createDataFrame(offsets, "_range long, _first long")
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     return (
-        rows.join(offsets_side, "_bucket")
-        .withColumn("transaction_id", F.lit(start) + F.col("_before") + F.row_number().over(within) - 1)
-        .drop("_bucket", "_before")
+        placed.join(F.broadcast(first_ids), "_range")
+        .withColumn("transaction_id", F.col("_first") + place)
+        .drop("_range", "_first", "_place")
     )
 
 
-def partition_transactions(spark: SparkSession, df: DataFrame, lo, hi, start_id: int = 1) -> DataFrame:
-    """Loadable transactions with ids, cents and their daily (or default) partition."""
-    day = utc_day(F.col("transaction_date"))
-    shaped = df.select(
+def shaped_transactions(df: DataFrame, lo, hi) -> DataFrame:
+    """Loadable transactions in cents with their daily (or default) partition."""
+    return df.select(
         "customer_id",
         to_money(F.col("amount")).alias("amount"),
         "transaction_date",
         "category",
-        partition_default(day, lo, hi).alias("partition"),
+        partition_default(utc_day(F.col("transaction_date")), lo, hi).alias("partition"),
     )
-    return assign_ids(spark, shaped, start=start_id).select(*TRANSACTION_COLUMNS)
+
+
+def partition_transactions(spark: SparkSession, df: DataFrame, lo, hi, start_id: int = 1) -> DataFrame:
+    """Loadable transactions with ids, cents and their daily (or default) partition."""
+    return assign_ids(spark, shaped_transactions(df, lo, hi), start=start_id).select(*TRANSACTION_COLUMNS)
 
 
 def partition_calendar(spark: SparkSession, partitioned: DataFrame, lo, hi) -> DataFrame:

@@ -34,6 +34,11 @@ def cpu_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cpu_usage(samples(spark, data_dir), EVALUATION_TIME)
 
 
+def cpu_usage_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = metrics.cpu_usage_series(samples(spark, data_dir), RANGE_START, EVALUATION_TIME)
+    return series.withColumnRenamed("value", "cpu_usage_percent")
+
+
 def memory_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.memory_usage(samples(spark, data_dir), RANGE_START, EVALUATION_TIME)
 

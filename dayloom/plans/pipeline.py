@@ -32,6 +32,7 @@ LOAD_HOUR = 2
 DAILY_LOAD_DAY = dt.date(2026, 3, 15)
 BACKFILL_FIRST = dt.date(2026, 1, 2)
 BACKFILL_LAST = dt.date(2026, 4, 1)
+AS_OF_DAY = dt.date(2026, 2, 15)
 
 
 def load_time(d, hour: int = LOAD_HOUR) -> dt.datetime:
@@ -225,3 +226,10 @@ def backfill_daily_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily load over the whole span from an empty warehouse."""
     pipe = Pipeline(spark, run_root(spark, "backfill"))
     return backfill(pipe, raw_customers(spark, data_dir), BACKFILL_FIRST, BACKFILL_LAST)
+
+
+def customers_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers table as the backfill left it after its load of 2026-02-15."""
+    pipe = Pipeline(spark, run_root(spark, "customers-as-of"))
+    backfill(pipe, raw_customers(spark, data_dir), BACKFILL_FIRST, AS_OF_DAY)
+    return customers_as_of(pipe, AS_OF_DAY)

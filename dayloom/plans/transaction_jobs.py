@@ -38,7 +38,8 @@ def create_transaction_partitions_job(spark: SparkSession, data_dir: str) -> Dat
 
 def partition_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = transactions.managed_range(RUN_DAY)
-    return transactions.partition_calendar(spark, loaded_transactions(spark, data_dir), lo, hi)
+    ok, _ = transactions.split_loadable(customer_transactions(spark, data_dir))
+    return transactions.partition_calendar(spark, transactions.shaped_transactions(ok, lo, hi), lo, hi)
 
 
 def transactions_by_segment_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayloom.functions.records import is_json_object, parse_json_record, typed_record
+from dayloom.functions.records import is_json_object, is_text_field, parse_json_record, typed_record
 from dayloom.schemas import RAW_COLUMNS, RAW_CUSTOMERS
 
 # Data files are picked up when the whole path matches this (case-sensitive) pattern.
@@ -47,6 +47,18 @@ def source_name(path, root: str = INCOMING_ROOT):
     return F.regexp_extract(path, "^" + root.rstrip("/") + r"/([^/]+)/", 1)
 
 
+def with_lf_line_ends(text):
+    """``text`` with LF for every CRLF that is not part of a quoted field.
+
+    Cut at its quotes, every second piece lies inside of a quoted field. A reader of CSV goes
+    by the first line end it finds, so files that mix both kinds need this.
+    """
+    pieces = F.transform(
+        F.split(text, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit("\r\n"), F.lit("\n"))).otherwise(piece)
+    )
+    return F.array_join(pieces, '"')
+
+
 def land_text(files: DataFrame, folder: str) -> str:
     """Write each file version's UTF-8 text into its own folder below ``folder``.
 
@@ -55,7 +67,7 @@ def land_text(files: DataFrame, folder: str) -> str:
     """
     (
         files.select(
-            F.col("content").cast("string").alias("value"),
+            with_lf_line_ends(F.col("content").cast("string")).alias("value"),
             "path",
             F.unix_micros("modified_at").alias("modified_us"),
         )
@@ -133,10 +145,12 @@ def scan_json(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records with their data_type, rejected lines) of JSON-lines file versions."""
     lines = json_lines(files)
     is_object = is_json_object(F.col("line"))
-    parsed = lines.filter(is_object).select("path", "modified_at", parse_json_record(F.col("line")).alias("r"))
+    parsed = lines.filter(is_object).select(
+        "path", "modified_at", parse_json_record(F.col("line")).alias("r"), is_text_field(F.col("line"), "data_type").alias("typed")
+    )
     fields = {c: F.col(f"r.{c}") for c in RAW_COLUMNS}
     records = parsed.select(
-        "path", "modified_at", *typed_record(fields, id_is_text=False), F.col("r.data_type").alias("data_type")
+        "path", "modified_at", *typed_record(fields, id_is_text=False), F.when(F.col("typed"), F.col("r.data_type")).alias("data_type")
     )
     rejected = lines.filter(~is_object).select("path", "modified_at", "line")
     return records, rejected
