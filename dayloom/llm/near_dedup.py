@@ -23,6 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from dayloom.llm.components import connected_components
+from dayloom.llm.families import family_links, find_families, pairs_apart
 from dayloom.llm.key_filter import KeyFilter, likely_texts
 from dayloom.llm.scratch import Scratch
 from dayloom.llm.words import LOWER, chunks, hash_windows, hash_words, mix, split_words
@@ -163,12 +164,33 @@ CAN_BE_SIMILAR = f"""
 """
 
 
+def _node_texts(keyed: DataFrame, active: DataFrame) -> DataFrame:
+    """(node, text) of the nodes in ``active``, a stored table of node and key."""
+    return likely_texts(keyed, KeyFilter(active)).join(active, "key").select("node", "text")
+
+
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch):
+            sets = shingle_sets(part.column("text"))
+            ends = np.cumsum([0] + [len(tokens) for tokens in sets])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("node"), lists], names=["node", "shingles"])
+
+
+def _members(keyed: DataFrame, nodes: DataFrame, families: DataFrame, scratch: Scratch) -> DataFrame:
+    """``families`` with the distinct shingles of each node."""
+    active = scratch.save(nodes.join(families, "node", "left_semi").select("node", "key"), "member-nodes")
+    # Rows repeated in the corpus have one key and text.
+    texts = _node_texts(keyed, active).dropDuplicates(["node"])
+    return scratch.save(texts.mapInArrow(_shingle_lists, "node long, shingles array<long>").join(families, "node"), "members")
+
+
 def _verified(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar. Only their texts are moved."""
     used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     active = scratch.save(nodes.join(used, "node", "left_semi").select("node", "key"), f"{name}-nodes")
-    texts = likely_texts(keyed, KeyFilter(active)).join(active, "key").select("node", "text")
-    texts = scratch.save(texts, f"{name}-texts")
+    texts = scratch.save(_node_texts(keyed, active), f"{name}-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     similar = scratch.save(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), name)
     scratch.drop(f"{name}-nodes", f"{name}-texts")
@@ -231,9 +253,10 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
 
     In each round every index entry proposes the first node of its lowest component to the
     nodes of other components, and each node tries the new partners that most entries
-    propose: one at first, then 4, 16, and so on. Large groups of near copies grow together this way in a few rounds of as many
-    comparisons as they have members. When a round links hardly any more, all pairs that still
-    lie in different components and can be similar are compared.
+    propose: one at first, then 4, 16, and so on. Large groups of near copies grow together this
+    way in a few rounds of as many comparisons as they have members. When a round links hardly
+    any more, all pairs that still lie in different components and can be similar are decided:
+    within large families by their differences, all others by comparing the texts.
     """
     links, tried, turn = None, None, 0
     while True:
@@ -269,19 +292,23 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
             break
         scratch.drop(f"apart-{turn}", f"ends-{turn}")
 
-    rest = apart.select("signature", "node", "size", "beyond", "root")
-    x = rest.toDF("signature", "a", "size_a", "beyond_a", "root_a")
-    y = rest.toDF("signature", "b", "size_b", "beyond_b", "root_b")
-    pairs = (
-        x.join(y, "signature")
-        .filter("root_a < root_b")
-        .groupBy("a", "b", "size_a", "size_b", "beyond_a", "beyond_b")
-        .agg(F.count("*").alias("entries"))
-        .filter(CAN_BE_SIMILAR)
-        .select("a", "b")
-    )
-    untried = pairs.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
-    return links.union(_verified(scratch.save(untried, "pairs"), keyed, nodes, scratch, "more-links"))
+    return links.union(_remaining_links(apart, tried, keyed, nodes, scratch))
+
+
+def _remaining_links(apart: DataFrame, tried: DataFrame, keyed: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs that connect what similar pairs of different components connect."""
+    families = scratch.save(find_families(apart), "families")
+    in_families, members = family_links(_members(keyed, nodes, families, scratch), SIMILAR_PERCENT, scratch)
+    labels = members.select("node", F.xxhash64("family").alias("label"))
+    rest = apart.drop("low").join(labels, "node", "left").withColumn("label", F.coalesce("label", "root"))
+    pairs = pairs_apart(rest, "signature", "label", ["size", "beyond"], scratch, "rest")
+    pairs = pairs.select(
+        F.col("x.node").alias("a"), F.col("x.size").alias("size_a"), F.col("x.beyond").alias("beyond_a"),
+        F.col("y.node").alias("b"), F.col("y.size").alias("size_b"), F.col("y.beyond").alias("beyond_b"),
+        "entries",
+    ).filter(CAN_BE_SIMILAR)
+    untried = pairs.select("a", "b").join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    return in_families.union(_verified(scratch.save(untried, "pairs"), keyed, nodes, scratch, "more-links"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

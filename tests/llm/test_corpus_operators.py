@@ -78,19 +78,43 @@ def test_exact_duplicates_keep_one_of_repeated_rows(docs):
     assert Counter(r.text or "" for r in kept.collect()) == Counter({t or "" for t in odd_texts()})
 
 
-def test_near_duplicates(spark, folder):
+def linked(texts):
+    """(size of the shingle set, smallest index linked with it) of each text, by comparing all."""
     sets = []
-    for text in odd_texts():
+    for text in texts:
         words = WORDS.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     root = list(range(len(sets)))
-    for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                    root[a] = root[b] = min(root[a], root[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(spark, folder).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if x and y and 100 * len(x & y) >= 75 * len(x | y) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def near_groups(spark, folder):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(spark, folder).collect()}
+
+
+def test_near_duplicates(spark, folder):
+    assert near_groups(spark, folder) == linked(odd_texts())
+
+
+def test_near_duplicates_in_a_large_family(spark, tmp_path):
+    """Variants of one text, about as similar as asked, some linked with others and some with none."""
+    r = np.random.default_rng(7)
+    base, texts = prose(6, 120).split(), odd_texts()
+    for i in range(260):
+        words = list(base)
+        for at in r.choice(len(words), 2 + i % 6, replace=False):
+            words[at] = f"new{r.integers(3)}"
+        texts.append(" ".join(words))
+    rows = [(i, t, "en", "a", None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = linked(texts)
+    assert 20 < len({root for _, root in list(expected.values())[len(odd_texts()) :]}) < 240
+    assert near_groups(spark, str(tmp_path)) == expected
 
 
 def test_substring_duplicates(spark, folder):
