@@ -12,7 +12,9 @@ from __future__ import annotations
 import functools
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,6 @@ STEP = 64
 TRIGGER = re.compile(r"[0-9@]|[\[({](?:at|dot)[\])}]|(?<!\S)dot(?!\S)", re.I)
 #: Words around a trigger that the field sees.
 AROUND = 4
-#: Words that the field labels at once; entities are far shorter.
-REGION = 40
 WORDS = re.compile(r"\S+")
 EXAMPLES = 500
 
@@ -164,42 +164,47 @@ def train_field(seed: int = 0) -> SemiMarkovField:
 
 
 def _regions(text: str) -> Iterator[list[re.Match]]:
-    """Runs of words around what can be part of an entity, of at most REGION words each."""
-    words, reach, done = [], 0, 0
+    """Runs of words around what can be part of an entity, each as long as such words stay close."""
+    done = 0
     for trigger in TRIGGER.finditer(text):
         if trigger.start() < done:
             continue
         start = trigger.start()
         for _ in range(AROUND):
             start = max(text.rfind(" ", 0, max(0, start - 1)), text.rfind("\n", 0, max(0, start - 1)), done - 1) + 1
-        words = []
+        words, last = [], 0
         for word in WORDS.finditer(text, max(done, start)):
             words.append(word)
             if TRIGGER.search(word[0]):
-                reach = len(words) + AROUND
-            if len(words) >= REGION or (word.end() > trigger.end() and len(words) >= reach):
+                last = len(words)
+            elif last and len(words) >= last + 2 * AROUND:
                 break
-        if words:
-            done = words[-1].end()
-            yield words
+        words = words[: last + AROUND]
+        done = words[-1].end()
+        yield words
 
 
 def added_spans(text: str, plain: list[Span], field: SemiMarkovField) -> list[Span]:
-    """Entities that the field finds apart from the plain ones."""
-    taken = sorted((start, end) for start, _, end in plain)
+    """Entities that the field finds apart from the plain ones, which are in order of start."""
+    starts = [start for start, _, _ in plain]
+    ends = list(accumulate((end for _, _, end in plain), max))
+
+    def apart(word: re.Match) -> bool:
+        before = bisect_left(starts, word.end())
+        return not before or ends[before - 1] <= word.start()
+
     found = []
     for words in _regions(text):
-        low, high = words[0].start(), words[-1].end()
-        covered = [(s, e) for s, e in taken if s < high and e > low]
-        left = [w for w in words if not any(w.start() < e and w.end() > s for s, e in covered)]
-        if not any(TRIGGER.search(w[0]) for w in left):
-            continue
-        for i, j, label in field.best([w[0] for w in left]):
-            raw = text[left[i].start() : left[j - 1].end()]
-            start = left[i].start() + len(raw) - len(raw.lstrip(".,;:!?\"'<>"))
-            end = left[j - 1].end() - (len(raw) - len(raw.rstrip(".,;:!?\"'<>")))
-            if start < end and not any(start < e and end > s for s, e in covered):
-                found.append((start, label - 1, end))
+        for free, run in groupby(words, apart):
+            left = list(run)
+            if not free or not any(TRIGGER.search(w[0]) for w in left):
+                continue
+            for i, j, label in field.best([w[0] for w in left]):
+                raw = text[left[i].start() : left[j - 1].end()]
+                start = left[i].start() + len(raw) - len(raw.lstrip(".,;:!?\"'<>"))
+                end = left[j - 1].end() - (len(raw) - len(raw.rstrip(".,;:!?\"'<>")))
+                if start < end:
+                    found.append((start, label - 1, end))
     return found
 
 

@@ -12,6 +12,8 @@ from collections.abc import Callable
 import numpy as np
 
 MAX_TOKENS = 7
+#: Tokens whose spans are scored at once, which bounds the memory of long sequences.
+BLOCK = 256
 
 #: (first token, token after the last, type); type 0 is "no entity".
 Segment = tuple[int, int, int]
@@ -22,8 +24,9 @@ class SemiMarkovField:
         self.features = features
         self.weights = np.zeros((size, types + 1))
 
-    def spans(self, tokens: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
-        spans = [(i, j) for j in range(1, len(tokens) + 1) for i in range(max(0, j - MAX_TOKENS), j)]
+    def spans(self, tokens: list[str], low: int, high: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """The spans whose last token is one of ``low`` to ``high - 1``, and their features."""
+        spans = [(i, j) for j in range(low + 1, high + 1) for i in range(max(0, j - MAX_TOKENS), j)]
         return spans, np.stack([self.features(tokens, i, j) for i, j in spans])
 
     def _scores(self, spans: list[tuple[int, int]], active: np.ndarray) -> np.ndarray:
@@ -33,13 +36,13 @@ class SemiMarkovField:
 
     def best(self, tokens: list[str]) -> list[Segment]:
         """The entities of the highest-scoring labelling, found by dynamic programming."""
-        spans, active = self.spans(tokens)
-        scores = self._scores(spans, active)
-        kind = scores.argmax(axis=1)
         value, back = [0.0] + [-np.inf] * len(tokens), [(0, 0)] * (len(tokens) + 1)
-        for (i, j), score, label in zip(spans, scores.max(axis=1), kind):
-            if value[i] + score > value[j]:
-                value[j], back[j] = value[i] + score, (i, int(label))
+        for low in range(0, len(tokens), BLOCK):
+            spans, active = self.spans(tokens, low, min(low + BLOCK, len(tokens)))
+            scores = self._scores(spans, active)
+            for (i, j), score, label in zip(spans, scores.max(axis=1), scores.argmax(axis=1)):
+                if value[i] + score > value[j]:
+                    value[j], back[j] = value[i] + score, (i, int(label))
         found, j = [], len(tokens)
         while j:
             i, label = back[j]
@@ -69,7 +72,7 @@ class SemiMarkovField:
 
     def train(self, examples: list[tuple[list[str], list[Segment]]], rounds: int = 6, rate: float = 0.3) -> None:
         """Adaptive-rate gradient ascent, with a slight pull of every weight to zero."""
-        ready = [(*self.spans(tokens), truth, len(tokens)) for tokens, truth in examples]
+        ready = [(*self.spans(tokens, 0, len(tokens)), truth, len(tokens)) for tokens, truth in examples]
         squares = np.full_like(self.weights, 1e-6)
         for _ in range(rounds):
             for spans, active, truth, n in ready:

@@ -242,6 +242,17 @@ def test_personal_data_spans():
     assert [spelled[s:e] for s, _, e in added] == ["jane at example dot org"]
 
 
+def added_texts(text):
+    plain = personal_data.pattern_spans(text)
+    return [text[s:e] for s, _, e in personal_data.added_spans(text, plain, personal_data.train_field())]
+
+
+def test_personal_data_in_long_lists():
+    numbers = [f"(212) 555-{i:04}" for i in range(400)]  # made up for this test
+    assert added_texts("\n".join(f"Ann {n}" for n in numbers)) == numbers
+    assert added_texts("room 5 write to us jane at example dot org") == ["jane at example dot org"]
+
+
 def test_main_text_of_a_page():
     page = (
         "<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><div class='cookie-notice'><p>We use cookies</p></div>"
