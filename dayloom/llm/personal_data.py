@@ -88,6 +88,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 SPELLED = re.compile(r"\s*[\[({]\s*(at|dot)\s*[\])}]\s*|\s+(at|dot)\s+", re.I)
+#: How card numbers are grouped: in fours, as 4-6-5, in single digits or not at all.
+GROUPED = re.compile(
+    r"[0-9]{4}(?:([ ._/-])[0-9]{4}(?:\1[0-9]{4}){2}|([ ._/-])[0-9]{6}\2[0-9]{5})|[0-9](?:([ ._/-])[0-9](?:\3[0-9]){10,17}|[0-9]{11,18})"
+)
 CHECKS = (
     lambda s, d, n: n > 1,
     lambda s, d, n: n > 4,
@@ -96,6 +100,7 @@ CHECKS = (
     lambda s, d, n: bool(IP.fullmatch(s)) and all(int(p[:9]) <= 255 for p in s.split(".")),
     lambda s, d, n: bool(IP.fullmatch(s)),
     lambda s, d, n: 12 <= len(d) <= 19 and passes_luhn(d) and bool(re.fullmatch(r"[0-9 ._/-]+", s)),
+    lambda s, d, n: 12 <= len(d) <= 19 and bool(GROUPED.fullmatch(s)) and passes_luhn(d),
     lambda s, d, n: 12 <= len(d) <= 19 and not passes_luhn(d),
     lambda s, d, n: bool(re.fullmatch(r"\(?[0-9]{3}\)?[ .-]*[0-9]{3}[ .-]+[0-9]{4}", s)),
     lambda s, d, n: bool(re.fullmatch(r"(\+|00)[0-9][0-9 ().-]+", s)) and 9 <= len(d) <= 15,
@@ -103,6 +108,7 @@ CHECKS = (
     lambda s, d, n: 0 < len(d) < 7,
     lambda s, d, n: 7 <= len(d) <= 11,
     lambda s, d, n: len(d) > 11,
+    lambda s, d, n: len(d) > 19,
     lambda s, d, n: any(c.isalpha() for c in s),
     lambda s, d, n: True,
 )
@@ -128,12 +134,14 @@ def made_up_example(source: random.Random) -> tuple[list[str], list[Segment]]:
     def card() -> str:
         body = source.choice("3456") + digits(14)
         number = next(body + c for c in "0123456789" if passes_luhn(body + c))
-        return source.choice(["", " ", "-", ".", "_"]).join(number[k : k + 4] for k in range(0, 16, 4))
+        step = source.choice([1, 4, 4, 4])
+        return source.choice(["", " ", "-", ".", "_"]).join(number[k : k + step] for k in range(0, 16, step))
 
     at, dot = source.choice([("@", "."), (" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), (" (at) ", " (dot) ")])
     area, middle, last = digits(3), digits(3), digits(4)
+    names = lambda most: dot.join(word() for _ in range(source.randint(1, most)))
     entities = [
-        (1, f"{word()}{at}{word()}{dot}{source.choice(['com', 'org', 'net'])}"),
+        (1, f"{names(2)}{at}{names(3)}{dot}{source.choice(['com', 'org', 'net', f'co{dot}uk'])}"),
         (2, source.choice([".", "[.]"]).join(str(source.randint(0, 255)) for _ in range(4))),
         (3, card()),
         (4, source.choice([f"({area}) {middle}-{last}", f"{area}-{middle}-{last}", f"{area}.{middle}.{last}", f"+1 {area} {middle} {last}", f"0044 20 {last} {digits(4)}"])),
@@ -143,10 +151,13 @@ def made_up_example(source: random.Random) -> tuple[list[str], list[Segment]]:
         digits(source.randint(1, 6)), f"20{digits(2)}-0{digits(1)[0]}-1{digits(1)}", f"{digits(1)}.{digits(1)}.{digits(2)}", wrong,
         f"{source.randint(256, 999)}.{digits(3)}.{digits(2)}.{digits(2)}", f"@{word()}", f"{word()} at {word()}", f"{word()} dot {word()}",
         f"{digits(2)}:{digits(2)}", f"${digits(3)},{digits(3)}", f"#{digits(9)}", f"id={digits(10)}", f"{digits(7)}{word()}",
+        " ".join(digits(source.randint(1, 4)) for _ in range(source.randint(2, 16))),
+        " ".join(f"20{digits(2)}-0{digits(1)}-1{digits(1)}" for _ in range(source.randint(2, 9))),
+        " ".join(source.choice(["at", "dot", word(), word(), digits(2)]) for _ in range(source.randint(3, 16))),
     ]
     tokens, truth = [], []
     for _ in range(source.randint(1, 3)):
-        tokens += [word() for _ in range(source.randint(1, 3))]
+        tokens += [word() for _ in range(source.choice([1, 2, 3, 12]))]
         kind, text = source.choice(entities) if source.random() < 0.5 else (0, source.choice(others))
         own = (text + source.choice(["", "", ".", ","])).split()
         if kind:

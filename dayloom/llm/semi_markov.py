@@ -11,7 +11,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-MAX_TOKENS = 7
+#: Above the longest written-out forms: an address of five names with its signs in spaced
+#: brackets has 17 tokens, a card number in single digits up to 19.
+MAX_TOKENS = 20
 #: Tokens whose spans are scored at once, which bounds the memory of long sequences.
 BLOCK = 256
 

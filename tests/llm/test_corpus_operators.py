@@ -253,6 +253,25 @@ def test_personal_data_in_long_lists():
     assert added_texts("room 5 write to us jane at example dot org") == ["jane at example dot org"]
 
 
+@pytest.mark.parametrize(
+    "address",  # made up for this test
+    [
+        "jane dot doe at example dot co dot uk",
+        "jane dot doe at mail dot example dot org",
+        "jane [dot] doe [at] mail [dot] example [dot] co [dot] uk",
+        "jane [ dot ] doe [ at ] mail [ dot ] example [ dot ] org",
+    ],
+)
+def test_long_written_out_addresses(address):
+    assert added_texts(f"write to {address} today") == [address]
+
+
+def test_rows_of_numbers_and_dates_are_no_personal_data():
+    numbers = "\n".join("\t".join(str(100 + i * k * 7919 % 900) for i in range(1, 13)) for k in range(1, 50))
+    dates = " ".join(f"2021-0{1 + i % 9}-1{i * 7 % 10}" for i in range(200))
+    assert added_texts(numbers) == added_texts(dates) == []
+
+
 def test_main_text_of_a_page():
     page = (
         "<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><div class='cookie-notice'><p>We use cookies</p></div>"
