@@ -36,8 +36,8 @@ STEP = 64
 
 #: What can be part of an entity: digits, "@", and a written-out "at" or "dot".
 TRIGGER = re.compile(r"[0-9@]|[\[({](?:at|dot)[\])}]|(?<!\S)dot(?!\S)", re.I)
-#: Words around a trigger that the field sees.
-AROUND = 4
+#: Words around a trigger that the field sees; "jane [ at ] example [ dot ] org" starts 6 before one.
+AROUND = 6
 WORDS = re.compile(r"\S+")
 EXAMPLES = 500
 
@@ -177,19 +177,18 @@ def train_field(seed: int = 0) -> SemiMarkovField:
 def _regions(text: str) -> Iterator[list[re.Match]]:
     """Runs of words around what can be part of an entity, each as long as such words stay close."""
     done = 0
-    for trigger in TRIGGER.finditer(text):
-        if trigger.start() < done:
-            continue
-        start = trigger.start()
-        for _ in range(AROUND):
-            start = max(text.rfind(" ", 0, max(0, start - 1)), text.rfind("\n", 0, max(0, start - 1)), done - 1) + 1
+    trigger = TRIGGER.search(text)
+    while trigger:
+        before = text[done : trigger.start()].rsplit(maxsplit=AROUND + 1)
+        start = done + len(before[0]) if len(before) > AROUND + 1 else done
         words, last = [], 0
-        for word in WORDS.finditer(text, max(done, start)):
+        for word in WORDS.finditer(text, start):
             words.append(word)
             if TRIGGER.search(word[0]):
                 last = len(words)
             elif last and len(words) >= last + 2 * AROUND:
                 break
+        trigger = TRIGGER.search(text, words[-1].end())
         words = words[: last + AROUND]
         done = words[-1].end()
         yield words

@@ -266,6 +266,14 @@ def test_long_written_out_addresses(address):
     assert added_texts(f"write to {address} today") == [address]
 
 
+@pytest.mark.parametrize("gap", [" ", "  ", "\t", "\n", " \n\t "])
+def test_written_out_addresses_with_any_space_between_words(gap):
+    address = gap.join("jane at example dot org".split())  # made up for this test
+    assert added_texts(gap.join(["cell"] * 60 + [address] + ["cell"] * 60)) == [address]
+    spaced = gap.join("jane [ at ] example [ dot ] org".split())
+    assert added_texts(gap.join(["call", "me", spaced, "now"])) == [spaced]
+
+
 def test_rows_of_numbers_and_dates_are_no_personal_data():
     numbers = "\n".join("\t".join(str(100 + i * k * 7919 % 900) for i in range(1, 13)) for k in range(1, 50))
     dates = " ".join(f"2021-0{1 + i % 9}-1{i * 7 % 10}" for i in range(200))
