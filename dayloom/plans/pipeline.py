@@ -229,7 +229,7 @@ def backfill_daily_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers table as the backfill left it after its load of 2026-02-15."""
+    """The customers table after the load of 2026-02-15, from the stored loads of the whole span."""
     pipe = Pipeline(spark, run_root(spark, "customers-as-of"))
-    backfill(pipe, raw_customers(spark, data_dir), BACKFILL_FIRST, AS_OF_DAY)
+    backfill(pipe, raw_customers(spark, data_dir), BACKFILL_FIRST, BACKFILL_LAST)
     return customers_as_of(pipe, AS_OF_DAY)

@@ -162,6 +162,15 @@ def test_customers_as_of_a_day_match_the_reference_sql(spark, sf0001):
     assert_same(pipeline.customers_as_of_job(spark, sf0001), duck(sf0001), sql)
 
 
+def test_any_day_of_the_span_is_read_from_the_stored_loads(spark, sf0001, monkeypatch):
+    as_of = pipeline.customers_as_of
+    monkeypatch.setattr(pipeline, "customers_as_of", lambda pipe, d: pipe)
+    pipe = pipeline.customers_as_of_job(spark, sf0001)
+    for day in (dt.date(2026, 1, 20), pipeline.BACKFILL_LAST):
+        sql = reference_sql("backfill_daily_loads").replace("2026-04-01", day.isoformat())
+        assert_same(as_of(pipe, day), duck(sf0001), sql)
+
+
 def test_cpu_usage_series_ends_with_cpu_usage(spark, sf0001):
     series = metric_jobs.cpu_usage_series_job(spark, sf0001)
     last = series.filter(F.col("t") == F.lit(metric_jobs.EVALUATION_TIME)).drop("t")
