@@ -33,6 +33,8 @@ DAILY_LOAD_DAY = dt.date(2026, 3, 15)
 BACKFILL_FIRST = dt.date(2026, 1, 2)
 BACKFILL_LAST = dt.date(2026, 4, 1)
 AS_OF_DAY = dt.date(2026, 2, 15)
+#: Days that a backfill stores and marks as finished at once.
+DAYS_AT_ONCE = 30
 
 
 def load_time(d, hour: int = LOAD_HOUR) -> dt.datetime:
@@ -154,30 +156,53 @@ def customers_as_of(pipe: Pipeline, d) -> DataFrame:
     )
 
 
-def backfill(pipe: Pipeline, sources: DataFrame, first, last, hour: int = LOAD_HOUR) -> DataFrame:
+def store_loads(pipe: Pipeline, sources: DataFrame, days: list[dt.date], hour: int = LOAD_HOUR) -> None:
+    """Store what the daily loads of ``days``, which follow each other, enrich and upsert.
+
+    An id that an earlier stored day has loaded keeps the ``created_at`` of its first one.
+    """
+    checked, upserts = daily_upserts(pipe.spark, sources, days[0], days[-1], hour)
+    values = [d.isoformat() for d in days]
+    earlier = pipe.backup_zone.read([v for v in pipe.backup_zone.manifest() if v < values[0]])
+    if earlier is not None:
+        first = earlier.groupBy("customer_id").agg(F.min_by(F.struct("created_at"), "run_date").alias("_first"))
+        created = F.when(F.col("_first").isNotNull(), F.col("_first.created_at")).otherwise(F.col("created_at"))
+        upserts = upserts.join(first, "customer_id", "left").withColumn("created_at", created).drop("_first")
+    pipe.enriched_zone.write_partitions(checked.drop("reasons"), values)
+    pipe.backup_zone.write_partitions(upserts, values)
+    for d in days:
+        pipe.mark_finished(d)
+
+
+def backfill(
+    pipe: Pipeline, sources: DataFrame, first, last, hour: int = LOAD_HOUR, days_at_once: int = DAYS_AT_ONCE
+) -> DataFrame:
     """The state that ``daily_load`` reaches after every day from ``first`` to ``last``.
 
-    Instead of one load per day (as ``replay_days`` does), all days are computed in one
-    pass over the sources by ``daily_upserts``. From the daily upserts come: the dated
-    enriched zone and the quarantine; the daily backups, which double as the log of every
-    day's state (``customers_as_of``); the final customers table; the checks and metrics
-    of every day. Days already finished keep their stored partitions and only unfinished
-    days are written, so a stopped backfill resumes at its first unfinished day. The
-    warehouse starts empty.
+    Instead of one load per day (as ``replay_days`` does), ``days_at_once`` days are computed
+    in one pass over the sources by ``daily_upserts``, stored and marked as finished. From the
+    stored days come: the quarantine; the log of every day's state (``customers_as_of``); the
+    final customers table; the checks and metrics of every day. Finished days keep their
+    stored partitions, so a stopped backfill resumes at the first day that was not stored.
+    The warehouse starts empty.
     """
     lo, hi = as_date(first), as_date(last)
     spark = pipe.spark
-    checked, upserts = daily_upserts(spark, sources, lo, hi, hour)
-    todo = [d for d in _days(lo, hi) if not pipe.finished(d)]
-    if todo:
-        pending = F.col("run_date").isin(*[F.lit(d) for d in todo])
-        pipe.enriched_zone.write_partitions(checked.filter(pending).drop("reasons"))
-        pipe.quarantine.write(checked.filter(pending & (F.size("reasons") > 0)))
-        pipe.backup_zone.write_partitions(upserts.filter(pending))
+    todo: list[dt.date] = []
+    for d in _days(lo, hi):
+        done = pipe.finished(d)
+        if not done:
+            todo.append(d)
+        if todo and (done or d == hi or len(todo) == days_at_once):
+            store_loads(pipe, sources, todo, hour)
+            todo = []
     span = [d.isoformat() for d in _days(lo, hi)]
-    loads = pipe.backup_zone.read([v for v in span if v in pipe.backup_zone.manifest()])
+    enriched = pipe.enriched_zone.read(span)
+    if enriched is not None:
+        pipe.quarantine.write(quality.with_limit_reasons(enriched).filter(F.size("reasons") > 0))
+    loads = pipe.backup_zone.read(span)
     if loads is None:
-        loads = spark.createDataFrame([], upserts.schema)
+        loads = daily_upserts(spark, sources.limit(0), lo, hi, hour)[1]
 
     rest = [c for c in WAREHOUSE_COLUMNS if c != "customer_id"]
     final = (
@@ -197,8 +222,6 @@ def backfill(pipe: Pipeline, sources: DataFrame, first, last, hour: int = LOAD_H
         partition_by=["check_date"],
     )
     pipe.metrics.write(warehouse.summarize_metrics(metric_days(loads, hi)))
-    for d in todo:
-        pipe.mark_finished(d)
     return customers
 
 

@@ -51,6 +51,31 @@ def test_backfill_resumes_after_a_stop(spark, sf0001):
     assert same(fresh, resumed)
 
 
+def test_stopped_backfill_keeps_its_finished_days(spark, sf0001, monkeypatch):
+    first, last = dt.date(2026, 3, 1), dt.date(2026, 3, 5)
+    source = raw_customers(spark, sf0001)
+    whole = pipeline.Pipeline(spark, run_root(spark, "whole"))
+    fresh = pipeline.backfill(whole, source, first, last)
+    stopped = pipeline.Pipeline(spark, run_root(spark, "stopped-halfway"))
+    write = stopped.backup_zone.write_partitions
+
+    def write_until_third(df, values=()):
+        if "2026-03-03" in values:
+            raise RuntimeError("stopped")
+        return write(df, values)
+
+    monkeypatch.setattr(stopped.backup_zone, "write_partitions", write_until_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        pipeline.backfill(stopped, source, first, last, days_at_once=2)
+    monkeypatch.undo()
+    assert [stopped.finished(dt.date(2026, 3, d)) for d in range(1, 6)] == [True, True, False, False, False]
+    unfinished = source.filter(F.col("updated_at") > F.lit(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)))
+    assert same(fresh, pipeline.backfill(stopped, unfinished, first, last, days_at_once=2))
+    assert same(whole.current_metrics(), stopped.current_metrics())
+    rejected = ["run_date", "id", "reasons"]
+    assert same(whole.quarantine.read().select(rejected), stopped.quarantine.read().select(rejected))
+
+
 def test_daily_load_rerun_gives_same_state(spark, sf0001):
     pipe = pipeline.Pipeline(spark, run_root(spark, "rerun"))
     pipe.seed(customers=warehouse_customers(spark, sf0001), metrics=customer_metrics(spark, sf0001))
