@@ -104,3 +104,51 @@ def evaluate_rules(samples: DataFrame, start, end, rules=DEFAULT_RULES,
         .alias("starts_at"),
         F.when(~still, at(F.col("last_k") + 1)).alias("ends_at"),
     )
+
+
+def counter_drops(samples: DataFrame, name: str, start, end, least: float, alertname: str,
+                  window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Spans of grid steps at which an application's counter grew by less than ``least`` in ``window``.
+
+    The increase over ``(t - window, t]`` counts through resets and needs two samples of a
+    series. A series is reduced to one row per step interval with a running sum. The row
+    that is the last of a window adds its sum, the row that is the first takes away what came
+    before it; so each step costs two rows, however many samples its window holds.
+    """
+    s0, st = metrics._micros(start), int(metrics.STEP / dt.timedelta(microseconds=1))
+    width, last_step = int(window / metrics.STEP), (metrics._micros(end) - s0) // st
+    picked = samples.filter(
+        (F.col("name") == name) & ~F.isnan("value")
+        & (F.col("ts") > F.lit(as_timestamp(start) - window)) & (F.col("ts") <= F.lit(as_timestamp(end)))
+    )
+    grown = metrics.counter_increase(F.col("value"), F.col("prev_value"))
+    steps = metrics.with_previous(picked, ["labels"]).select(
+        "labels", "ts", (-F.floor(-(F.unix_micros("ts") - F.lit(s0)) / F.lit(st))).alias("k"), F.coalesce(grown, F.lit(0.0)).alias("grown")
+    ).groupBy("labels", "k").agg(F.count("*").alias("n"), F.sum("grown").alias("grown"), F.min_by("grown", "ts").alias("first"))
+    series = Window.partitionBy("labels").orderBy("k")
+    running = steps.select(
+        "labels", "k", "n", "grown", "first", F.sum("grown").over(series).alias("sum"), F.sum("n").over(series).alias("count"),
+        F.lag("k").over(series).alias("before"), F.lead("k").over(series).alias("after"),
+    )
+
+    def part(first: Column, last: Column, increase: Column, count: Column) -> Column:
+        low, high = F.greatest(first, F.lit(0)), F.least(last, F.col("k") + width - 1, F.lit(last_step))
+        return F.struct(F.when(low <= high, F.sequence(low, high)).alias("at"), increase.alias("increase"), count.alias("n"))
+
+    ends = part(F.col("k"), F.col("after") - 1, F.col("sum"), F.col("count"))
+    begins = part(
+        F.greatest("k", F.col("before") + width), F.col("k") + width, F.col("grown") - F.col("first") - F.col("sum"), F.col("n") - F.col("count")
+    )
+    parts = running.select("labels", F.inline(F.array(ends, begins))).select("labels", F.explode("at").alias("k"), "increase", "n")
+    increases = parts.groupBy("labels", "k").agg(F.sum("increase").alias("increase"), F.sum("n").alias("n")).filter("n > 1")
+    apps = increases.groupBy(label(F.col("labels"), "app").alias("app"), "k").agg(F.sum("increase").alias("increase"))
+    # One row per step is left of each application, so its runs are found in one small window.
+    run = F.col("k") - F.row_number().over(Window.partitionBy("app").orderBy("k"))
+    runs = apps.filter(F.col("increase") < least).withColumn("run", run).groupBy("app", "run").agg(
+        F.min("k").alias("fired"), (F.max("k") + 1).alias("resolved"), F.min("increase").alias("lowest_increase")
+    )
+    at = lambda k: F.timestamp_micros(F.lit(s0) + k * F.lit(st))
+    return runs.select(
+        F.lit(alertname).alias("alertname"), "app", at(F.col("fired")).alias("fired_at"),
+        F.when(F.col("resolved") <= last_step, at(F.col("resolved"))).alias("resolved_at"), "lowest_increase",
+    )

@@ -94,6 +94,34 @@ def split_over_dates(live: DataFrame, backup: DataFrame, dates, lookback_days: i
     return kept, restored
 
 
+def rollback_impact(customers: DataFrame, metrics: DataFrame, backup: DataFrame) -> DataFrame:
+    """Per loaded day: what rolling back that day alone would delete, restore and lose.
+
+    One join tells it for all days. A backup row restores its customer only in the rollback
+    of the day after its own, and only if no row of the customer stays: when the warehouse
+    lacks the customer, or all its rows were loaded on the day rolled back.
+    """
+    rows = customers.select("customer_id", F.to_date("load_date").alias("day"))
+    held = rows.groupBy("customer_id").agg(
+        F.when(F.count("*") == F.count("day"), F.min("day")).alias("first"), F.max("day").alias("last"), F.lit(True).alias("held")
+    )
+    saved = backup.select("customer_id", F.date_add(F.to_date("load_date"), 1).alias("day")).filter(F.col("day").isNotNull()).distinct()
+    alone = (F.col("first") == F.col("day")) & (F.col("last") == F.col("day"))
+    restored = saved.join(held, "customer_id", "left").filter(F.col("held").isNull() | alone).groupBy("day").agg(
+        F.count("*").alias("restored"), F.count("held").alias("again")
+    )
+    deleted = rows.filter(F.col("day").isNotNull()).distinct().groupBy("day").agg(F.count("*").alias("deleted"))
+    dated = metrics.filter(F.col("metric_date").isNotNull()).groupBy(F.col("metric_date").alias("day")).agg(F.count("*").alias("metric_rows"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return deleted.join(dated, "day", "full").join(restored, "day", "left").select(
+        "day",
+        number(F.col("deleted")).alias("customers_deleted"),
+        number(F.col("restored")).alias("customers_restored"),
+        (number(F.col("deleted")) - number(F.col("again"))).alias("customers_lost"),
+        number(F.col("metric_rows")).alias("metric_rows_deleted"),
+    )
+
+
 def rollback_zone(live: PartitionedZone, backup: PartitionedZone, d) -> list[str]:
     """Drop partition ``d`` of ``live`` and put the backup's ``d - 1`` partition back.
 

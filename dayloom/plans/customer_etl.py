@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.operators.customers import aggregate_customers, clean_customers, enrich_customers, tier_table
+from dayloom.operators.history import customer_history
 from dayloom.schemas import RAW_CUSTOMERS
 from dayloom.session import run_root
 from dayloom.sources.store import SnapshotTable
@@ -48,3 +49,9 @@ def aggregate_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFr
 def aggregate_calendar_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics with rolling windows over 7 calendar days."""
     return aggregate_customers(enriched(spark, data_dir), calendar=True)
+
+
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table: every state of each customer with its time span."""
+    history = customer_history(raw_customers(spark, data_dir), tier_table(spark))
+    return SnapshotTable(spark, run_root(spark, "history"), "customer_history").write(history)

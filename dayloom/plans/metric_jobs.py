@@ -16,6 +16,8 @@ UTC = dt.timezone.utc
 # The dashboard shows the six hours up to the evaluation time.
 EVALUATION_TIME = dt.datetime(2026, 3, 31, 6, 0, tzinfo=UTC)
 RANGE_START = EVALUATION_TIME - dt.timedelta(hours=6)
+RECORDS_PROCESSED = "spark_metrics_records_processed_total"
+LEAST_RECORDS_PER_HOUR = 900_000
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +102,11 @@ def counter_resets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rule_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firing and resolved alerts of the platform's rules over the dashboard range."""
     return alert_rules.evaluate_rules(samples(spark, data_dir), RANGE_START, EVALUATION_TIME)
+
+
+def records_processed_drop_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each Spark application processed fewer records in an hour than it should."""
+    first = RANGE_START + dt.timedelta(hours=1)
+    return alert_rules.counter_drops(
+        samples(spark, data_dir), RECORDS_PROCESSED, first, EVALUATION_TIME, LEAST_RECORDS_PER_HOUR, "RecordsProcessedDrop"
+    )

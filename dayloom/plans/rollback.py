@@ -180,3 +180,10 @@ def rollback_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollback job for 2026-03-10 with a one-day lookback."""
     store = seeded_store(spark, data_dir, "rollback-load")
     return rollback_day(store, ROLLBACK_DAY, 1)
+
+
+def rollback_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each possible rollback would do, before any is run; changes no table."""
+    return rollback.rollback_impact(
+        warehouse_customers(spark, data_dir), customer_metrics(spark, data_dir), customers_backup(spark, data_dir)
+    )

@@ -1,8 +1,9 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 
-from dayloom.operators import metrics
+from dayloom.operators import alert_rules, metrics
 from dayloom.plans import metric_jobs as jobs
 from dayloom.plans.reference_sql import reference_sql
 from dayloom.schemas import METRIC_SAMPLES
@@ -26,6 +27,7 @@ JOBS = [
     ("add_external_labels", jobs.add_external_labels_job),
     ("target_availability", jobs.target_availability_job),
     ("counter_resets", jobs.counter_resets_job),
+    ("records_processed_drop_alerts", jobs.records_processed_drop_alerts_job),
 ]
 
 
@@ -128,3 +130,34 @@ def test_cpu_series_at_evaluation_time_equals_instant_query(spark, sf001):
     assert set(series) == set(instant)
     for k, v in instant.items():
         assert abs(series[k] - v) < 1e-9
+
+
+def test_counter_drops_by_application(spark):
+    """Two series of one application, with a reset, gaps and more samples than steps."""
+    end = T0 + dt.timedelta(minutes=20)
+    a, b, other, slow = '{app="x",i="1"}', '{app="x",i="2"}', '{i="3"}', '{app="y"}'
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    rows = [(a, s, s * 1.0) for s in range(-300, 600, 5)] + [(a, 600, 2.0), (a, 900, 3.0), (a, 1200, 500.0)]
+    rows += [(b, s, 7.0 if s != 60 else float("nan")) for s in (0, 60, 90)] + [(other, -200, 1.0), (other, 1100, 9.0)]
+    rows += [(slow, 60 * i, 10.0 * i if i < 7 else 1000.0 * i if i < 12 else 11000.0 + i) for i in range(21)]
+    window, expected = 300, {}
+    for step in range(0, 1201, 15):
+        for labels in (a, b, other, slow):
+            inside = [(s, v) for l, s, v in rows if l == labels and step - window < s <= step and v == v]
+            if len(inside) > 1:
+                grown = sum(y if y < x else y - x for (_, x), (_, y) in zip(inside, inside[1:]))
+                key = {other: None, slow: "y"}.get(labels, "x"), step
+                expected[key] = expected.get(key, 0) + grown
+    spans = []
+    for (app, step), grown in sorted(expected.items(), key=lambda e: (str(e[0][0]), e[0][1])):
+        if grown < 200:
+            if spans and spans[-1][0] == app and spans[-1][2] == step:
+                spans[-1] = (app, spans[-1][1], step + 15, min(grown, spans[-1][3]))
+            else:
+                spans.append((app, step, step + 15, grown))
+    df = frame(spark, [("m", labels, at(s), v) for labels, s, v in rows])
+    found = alert_rules.counter_drops(df.repartition(3), "m", T0, end, 200, "Drop", dt.timedelta(seconds=window)).collect()
+    seconds = lambda t: None if t is None else int((t - T0.replace(tzinfo=None)).total_seconds())
+    got = [(r.app, seconds(r.fired_at), seconds(r.resolved_at), r.lowest_increase) for r in found]
+    assert len(spans) == 3
+    assert Counter(got) == Counter((app, a, b if b <= 1200 else None, low) for app, a, b, low in spans)

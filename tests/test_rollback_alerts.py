@@ -18,6 +18,7 @@ JOBS = [
     ("restore_customers", jobs.restore_customers_job),
     ("rollback_storage_zone", jobs.rollback_storage_zone_job),
     ("rollback_load", jobs.rollback_load_job),
+    ("rollback_impact", jobs.rollback_impact_job),
     ("route_alerts", alerting.route_alerts_job),
     ("group_alerts", alerting.group_alerts_job),
     ("rollback_requests", alerting.rollback_requests_job),
@@ -96,3 +97,17 @@ def test_alert_trigger_rolls_back_each_requested_date(spark, sf001):
         expected = spark.createDataFrame(restored, WAREHOUSE_CUSTOMERS)
     got = alerting.alert_rollback_trigger_job(spark, sf001)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_rollback_impact_is_what_a_rollback_does(spark):
+    at = lambda day: dt.datetime(2024, 1, day, 3, tzinfo=UTC)
+    live = spark.createDataFrame([row(1, at(10)), row(2, at(10)), row(3, at(9)), row(4, at(8)), row(5, None)], WAREHOUSE_CUSTOMERS)
+    saved = [row(1, at(9)), row(1, at(9)), row(3, at(9)), row(5, at(9)), row(6, at(9)), row(6, at(8)), row(3, at(8)), row(7, at(1))]
+    backup = spark.createDataFrame(saved, WAREHOUSE_CUSTOMERS)
+    day = lambda d: dt.date(2024, 1, d)
+    metrics = spark.createDataFrame([(day(10),), (day(10),), (day(5),), (None,)], "metric_date date")
+    impact = {r.day: tuple(r)[1:] for r in rollback.rollback_impact(live, metrics, backup).collect()}
+    assert impact == {day(10): (2, 2, 1, 2), day(9): (1, 2, 0, 0), day(8): (1, 0, 1, 0), day(5): (0, 0, 0, 1)}
+    for d, (deleted, restored, _, _) in impact.items():
+        left = rollback.delete_load(live, d)
+        assert (live.count() - left.count(), rollback.restore_candidates(left, backup, d).count()) == (deleted, restored)
