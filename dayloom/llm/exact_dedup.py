@@ -8,9 +8,12 @@ from level to level, so a text of n bytes takes about log8(n) levels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.key_filter import KeyFilter, likely_rows
 from dayloom.llm.scratch import Scratch
 from dayloom.sources.tables import read_table
 
@@ -18,72 +21,107 @@ from dayloom.sources.tables import read_table
 FIRST_DIGIT = 64
 
 
-def group_equal_texts(df: DataFrame, text: str, order: str, keep_text: bool, scratch: Scratch) -> DataFrame:
-    """Each row of ``df`` with keep_id, group_size and kept; ``row`` holds its other columns.
+def row_key(df: DataFrame) -> Column:
+    """Names a row by its content, so that it has the same name whenever it is computed.
+
+    Rows that are equal in every column share a name.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("b"), *columns).alias("b"))
+
+
+def equal_texts(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """(key, keep_key, keep_id, group_size, copies) of the ``rows`` that share their text with another.
 
-    Rows are equal when their texts are the same bytes; null counts as the empty text. The
-    row with the largest ``order`` value stays (null is smaller than any); of several such
-    rows exactly one does. An empty table gives an empty result. ``text`` is returned only
-    with ``keep_text``.
+    ``rows`` has key, order and text; null counts as the empty text. The row with the largest
+    ``order`` stays (null is smaller than any), of several such rows that with the largest
+    key. ``copies`` rows have the same key. An empty table gives an empty result.
 
     Each level counts the (group, digit) pairs with map-side sums and joins those that
-    several rows share back to the rows. A text held by a third of all rows is one count,
-    and as both sides of the join are plain tables, adaptive execution deals its rows over
-    several tasks.
+    several rows share back to the rows. Most rows with a digit of their own are told by a
+    bit map and go no further, so their texts never move; the others move only the bytes not
+    yet compared. A text held by a third of all rows is one count, and as both sides of the
+    join are plain tables, adaptive execution deals its rows over several tasks.
     """
-    others = [F.col(f"`{c}`") for c in df.columns if c != text]
-    rows = df.select(
-        F.struct(*others).alias("row"),
-        F.col(f"`{text}`").alias("text"),
-        F.col(f"`{order}`").alias("order"),
-        F.monotonically_increasing_id().alias("number"),
-        F.lit(0).cast("long").alias("group"),
-    )
-    parts, start, length = [], 1, FIRST_DIGIT
+    rest = F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("rest")
+    rows = rows.select("key", "order", F.lit(None).cast(rows.schema["key"].dataType).alias("group"), rest)
+    parts, length = [], FIRST_DIGIT
     while True:
-        raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-        digits = rows.withColumn("digit", F.substring(raw, start, length))
-        groups = digits.groupBy("group", "digit").agg(
-            F.count("*").alias("size"), F.max(F.struct("order", "number")).alias("best")
+        digits = rows.select(
+            "key",
+            "order",
+            F.struct("group", F.substring("rest", 1, length).alias("digit")).alias("place"),
+            F.expr(f"substring(rest, {length + 1})").alias("rest"),
         )
+        groups = digits.groupBy("place").agg(F.count("*").alias("size"), F.max(F.struct("order", "key")).alias("best"))
         several = scratch.save(groups.filter("size > 1"), f"groups-{len(parts)}")
-        ended = F.col("size").isNull() | (F.octet_length("digit") < length)
-        level = digits.join(several, ["group", "digit"], "left").select(
-            "row",
-            (F.col("text") if keep_text else F.when(~ended, F.col("text"))).alias("text"),
-            "order",
-            "number",
-            F.when(F.col("size").isNull(), F.col("number")).otherwise(F.col("best.number")).alias("group"),
-            F.when(F.col("size").isNull(), F.col("order")).otherwise(F.col("best.order")).alias("keep_id"),
-            F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-            ended.alias("ended"),
+        ended = F.octet_length("place.digit") < length
+        level = likely_rows(digits, "place", KeyFilter(several.select(F.col("place").alias("key")))).join(several, "place")
+        stored = scratch.save(
+            level.select(
+                "key",
+                "order",
+                F.col("best.key").alias("group"),
+                F.when(~ended, F.col("rest")).alias("rest"),
+                F.col("best.order").alias("keep_id"),
+                F.col("size").alias("group_size"),
+            ),
+            f"level-{len(parts)}",
         )
-        stored = scratch.save(level, f"level-{len(parts)}")
-        parts.append(stored.filter("ended"))
-        rows = stored.filter("NOT ended").select("row", "text", "order", "number", "group")
-        start, length = start + length, length * 8
+        parts.append(stored.filter("rest IS NULL").select("key", F.col("group").alias("keep_key"), "keep_id", "group_size"))
+        rows, length = stored.filter("rest IS NOT NULL").select("key", "order", "group", "rest"), length * 8
+        scratch.drop(f"groups-{len(parts) - 1}")
         if rows.isEmpty():
             break
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    kept = (F.col("number") == F.col("group")).alias("kept")
-    return out.select("row", *["text"] * keep_text, "keep_id", "group_size", kept)
+    found = reduce(DataFrame.union, parts).groupBy("key", "keep_key", "keep_id", "group_size").agg(F.count("*").alias("copies"))
+    found = scratch.save(found, "equal-texts")
+    scratch.drop(*(f"level-{i}" for i in range(len(parts))))
+    return found
+
+
+def group_equal_texts(df: DataFrame, text: str, order: str, columns: list[Column], scratch: Scratch) -> DataFrame:
+    """``columns`` of each row of ``df``, with keep_id, group_size and kept.
+
+    Rows are equal when their texts are the same bytes. Exactly one of them is kept, also
+    where rows repeat in every column.
+    """
+    keyed = df.select(row_key(df).alias("key"), F.col(f"`{order}`").alias("order"), F.col(f"`{text}`").alias("text"))
+    equal = equal_texts(keyed, scratch)
+    # Numbers are stored before they are compared: a plan computed twice could number rows anew.
+    rows = df.select(F.struct(*columns).alias("row"), row_key(df).alias("key"), F.col(f"`{order}`").alias("order"))
+    rows = scratch.save(rows.withColumn("number", F.monotonically_increasing_id()), "rows")
+    repeated = equal.filter("key = keep_key AND copies > 1").select("key")
+    first = rows.join(repeated, "key").groupBy("key").agg(F.min("number").alias("first"))
+    return rows.join(equal, "key", "left").join(first, "key", "left").select(
+        "row.*",
+        F.when(F.col("copies").isNull(), F.col("order")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (F.col("copies").isNull() | ((F.col("key") == F.col("keep_key")) & (F.col("number") == F.coalesce("first", "number")))).alias("kept"),
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the id that stays of its equals, their number, and the text's SHA-256."""
-    docs = read_table(spark, data_dir, "documents")
-    hashed = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scratch = Scratch(spark, "exact-dedup")
-    found = group_equal_texts(hashed, "text", "doc_id", False, scratch)
-    result = scratch.save(found.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256"), "groups")
-    scratch.drop_others("groups")
-    return result
+    columns = [F.col("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")]
+    return group_equal_texts(docs, "text", "doc_id", columns, scratch).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, and with the columns it has."""
+    """``docs`` with one row of each group of equal texts, and with the columns it has.
+
+    Only rows that may have to go are looked up; the others stay where they are.
+    """
     scratch = Scratch(docs.sparkSession, "exact-dedup")
-    kept = group_equal_texts(docs, "text", "doc_id", True, scratch).filter("kept")
-    return kept.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    rows = docs.select(row_key(docs).alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    keyed = docs.select(row_key(docs).alias("key"), F.col("doc_id").alias("order"), "text")
+    touched = equal_texts(keyed, scratch).filter("key <> keep_key OR copies > 1")
+    keys = KeyFilter(touched.select("key"))
+    looked_up = likely_rows(rows, "key", keys)
+    single = looked_up.join(touched, "key", "left_anti")
+    repeated = looked_up.join(touched.filter("key = keep_key").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    untouched = likely_rows(rows, "key", keys, inside=False)
+    return untouched.union(single).union(repeated).select("row.*")

@@ -16,6 +16,10 @@ from dayloom.llm.scratch import Scratch
 
 #: Smaller families are left to the index.
 FAMILY_NODES = 64
+#: A node joins a family only if it shares an index entry with it for each so many shingles.
+#: Near copies share far more; others would only be found to differ from the centre. Pairs
+#: with a node left out are decided by the index, so this changes no result.
+SHINGLES_AN_ENTRY = 16
 #: Rows with one hot key are dealt to so many shares of it.
 SHARES = 64
 
@@ -33,7 +37,8 @@ def find_families(apart: DataFrame) -> DataFrame:
     A node's index entries lead to several components. It takes the one that most nodes could
     take, so that alike nodes choose alike.
     """
-    open_to = apart.select("node", "root", F.col("low.root").alias("family")).distinct()
+    entries = apart.groupBy("node", "root", "size", F.col("low.root").alias("family")).agg(F.count("*").alias("entries"))
+    open_to = entries.filter(SHINGLES_AN_ENTRY * F.col("entries") >= F.col("size")).select("node", "root", "family")
     popular = open_to.groupBy("family").agg(F.count("*").alias("nodes")).filter(F.col("nodes") >= FAMILY_NODES)
     choice = F.max(F.struct("nodes", "family"))["family"].alias("family")
     return join_few(open_to, popular, "family", "node").groupBy("node", "root").agg(choice)

@@ -44,13 +44,18 @@ class KeyFilter:
         return ((table[bucket, position // 8] >> (position % 8).astype(np.uint8)) & 1).astype(bool)
 
 
-def likely_texts(keyed: DataFrame, keys: KeyFilter) -> DataFrame:
-    """(key, text) of the rows of ``keyed`` whose key may be in ``keys``."""
+def likely_rows(rows: DataFrame, key: str, keys: KeyFilter, inside: bool = True) -> DataFrame:
+    """The ``rows`` whose ``key`` may be in ``keys``, or else all the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = keys.table()
         for batch in batches:
-            hit = KeyFilter.hits(table, batch.column("spot").to_numpy())
-            yield batch.select(["key", "text"]).filter(pa.array(hit))
+            hit = KeyFilter.hits(table, batch.column(batch.num_columns - 1).to_numpy())
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(hit == inside))
+
+    return rows.select("*", spot(key)).mapInArrow(run, rows.schema)
 
-    return keyed.select("key", "text", spot("key").alias("spot")).mapInArrow(run, "key long, text string")
+
+def likely_texts(keyed: DataFrame, keys: KeyFilter) -> DataFrame:
+    """(key, text) of the rows of ``keyed`` whose key may be in ``keys``."""
+    return likely_rows(keyed.select("key", "text"), "key", keys)

@@ -299,7 +299,8 @@ def _remaining_links(apart: DataFrame, tried: DataFrame, keyed: DataFrame, nodes
     """Pairs that connect what similar pairs of different components connect."""
     families = scratch.save(find_families(apart), "families")
     in_families, members = family_links(_members(keyed, nodes, families, scratch), SIMILAR_PERCENT, scratch)
-    labels = members.select("node", F.xxhash64("family").alias("label"))
+    labels = scratch.save(members.select("node", F.xxhash64("family").alias("label")), "labels")
+    scratch.drop("member-nodes", "members", "centres", "differences", "placed", "shared-differences")
     rest = apart.drop("low").join(labels, "node", "left").withColumn("label", F.coalesce("label", "root"))
     pairs = pairs_apart(rest, "signature", "label", ["size", "beyond"], scratch, "rest")
     pairs = pairs.select(

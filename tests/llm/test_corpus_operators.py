@@ -300,3 +300,11 @@ def test_scratch_drops_only_its_own_tables(spark):
     table = scratch.save(spark.range(3), "a")
     scratch.drop("b")
     assert table.count() == 3
+
+
+def test_every_text_of_a_reshuffled_table_is_kept(spark):
+    """Rows dealt out anew each time the plan runs keep one row for each text."""
+    texts = [f"{'shared start ' * 9}{i % 300}" for i in range(900)] + ["only once"]
+    rows = spark.createDataFrame([(i % 850, t, "en", None, i % 2) for i, t in enumerate(texts)], SCHEMA)
+    kept = exact_dedup.drop_exact_duplicates(rows.union(rows.limit(50)).repartition(7))
+    assert Counter(r.text for r in kept.collect()) == Counter(set(texts))
