@@ -78,7 +78,8 @@ def pattern_spans(text: str) -> list[Span]:
         if 12 <= len(digits) <= 19 and passes_luhn(digits):
             found.append((m.start(), 2, m.end()))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             found.append((m.start(), 1, m.end()))
     if "+" in text:
         for m in PHONE.finditer(text):

@@ -37,7 +37,8 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         for token, rank in spec["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special_ids)
 
 
 class _WordIds(dict):
@@ -58,16 +59,20 @@ class TextEncoder:
 
     No token reaches across a single space or line end into the next word, so the ids of a
     text are those of its words, each with the white space before it. Only longer runs of
-    white space join tokens over such a cut; texts that hold one are encoded whole.
+    white space join tokens over such a cut; texts that hold one are encoded whole. Special
+    tokens of the vocabulary that stand in a text keep their own id.
     """
 
     joined = re.compile(r"\s\s\s|\s\s\Z")
 
     def __init__(self, path: str):
         self.encoding = load_encoding(path)
+        self.special = re.compile("|".join(map(re.escape, self.encoding.special_tokens_set)) or r"(?!)")
         self.first, self.lines, self.spaced = (_WordIds(self.encoding, before) for before in ("", "\n", " "))
 
     def ids(self, text: str) -> bytes:
+        if self.special.search(text):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if self.joined.search(text):
             return array("I", self.encoding.encode_ordinary(text)).tobytes()
         parts, start = [], self.first

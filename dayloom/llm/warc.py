@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.exact_dedup import row_key
 from dayloom.llm.scratch import Scratch
 from dayloom.sources.tables import read_table
 
@@ -133,21 +134,28 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     text = F.coalesce("payload", F.lit(""))
+    # Rows are named by their content: a table may be dealt out anew each time it is read.
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", "payload", url_key(F.col("url")).alias("key"),
-        F.sha1(F.encode(text, "UTF-8")).alias("digest"), F.monotonically_increasing_id().alias("row"),
-        F.octet_length(text).alias("size"),
+        F.sha1(F.encode(text, "UTF-8")).alias("digest"), row_key(pages).alias("row"), F.octet_length(text).alias("size"),
     )
+    repeats = captures.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest", "page_id", "row").agg(F.count("*").alias("repeats"))
     originals = (
-        captures.filter(F.col("size") >= MIN_REVISIT_BYTES)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "row")).alias("original"), F.count("*").alias("copies"))
+        repeats.groupBy("digest")
+        .agg(F.max(F.struct("page_id", "row", "repeats")).alias("original"), F.sum("repeats").alias("copies"))
         .filter("copies > 1")
         .select("digest", "original")
     )
-    rows = captures.join(originals, "digest", "left").withColumn(
-        "original", F.when(F.col("original.row") != F.col("row"), F.col("original"))
-    )
+    originals = Scratch(pages.sparkSession, "captures").save(originals, "originals")
+    joined = captures.join(originals, "digest", "left")
+    own = F.coalesce(F.col("original.row") == F.col("row"), F.lit(False))
+    rows = joined.withColumn("original", F.when(~own, F.col("original")))
+    if not originals.filter("original.repeats > 1").isEmpty():
+        # Originals that repeat in every column: one of them is the response, the others revisit it.
+        repeated = own & (F.col("original.repeats") > 1)
+        single = joined.filter(repeated).dropDuplicates(["digest"]).withColumn("nth", F.explode(F.sequence(F.lit(1), "original.repeats")))
+        single = single.withColumn("original", F.when(F.col("nth") > 1, F.col("original"))).drop("nth")
+        rows = joined.filter(~F.coalesce(repeated, F.lit(False))).withColumn("original", F.when(~own, F.col("original"))).union(single)
     return rows.select("key", "page_id", "url", "payload", "digest", "original").mapInArrow(_write(folder), ENTRY)
 
 

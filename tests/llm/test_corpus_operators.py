@@ -23,7 +23,7 @@ from dayloom.llm import (
     toxicity,
 )
 from dayloom.llm.scratch import Scratch
-from dayloom.llm.tokens import default_tokenizer
+from dayloom.llm.tokens import default_tokenizer, encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = re.compile(r"[^ \t-\r]+")
@@ -202,12 +202,13 @@ def test_packing_places_every_token_once(spark, folder):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.packed_documents(spark, folder).collect():
         pieces[r.doc_id].append((r.start, r.length))
         sequences[r.sequence_id].append((r.offset, r.length))
-        assert r.doc_tokens == len(tokenizer.encode(odd_texts()[r.doc_id] or "", add_special_tokens=False).ids) + 1
+        ids = tokenizer.encode(odd_texts()[r.doc_id] or "", add_special_tokens=False).ids + [0]
+        assert r.doc_tokens == len(ids)
+        assert r.ids_crc32 == zlib.crc32(np.array(ids[r.start : r.start + r.length], "<u4").tobytes())
     assert len(pieces) == len(odd_texts())
     for runs in (*pieces.values(), *sequences.values()):
         end = 0
@@ -217,6 +218,15 @@ def test_packing_places_every_token_once(spark, folder):
     assert max(sum(length for _, length in s) for s in sequences.values()) <= 1024
 
 
+def test_special_tokens_in_a_text_keep_their_id():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for text in ("<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|><|endoftext|>  \n\n\n b", "<|endoftext|", "   <|endoftext|>\n"):
+        ids = encoder(default_tokenizer()).ids(text)
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_patterns_use_each_length_as_often_as_asked():
     length, demand = np.arange(1, 33), np.arange(40, 8, -1) * 50
     used = cutting_stock.pack_histogram(length, demand, 32)
@@ -232,6 +242,11 @@ def test_toxic_words_are_learned(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scores]) > 0.97
 
 
+def test_address_parts_of_many_zeros():
+    text = f"{'0' * 5000}.1.1.1 and 1.{'0' * 5000}.0300.1"
+    assert personal_data.pattern_spans(text) == [(0, 1, 5006)]
+
+
 def test_personal_data_spans():
     find = lambda text: [(personal_data.KINDS[k], text[s:e]) for s, k, e in personal_data.pattern_spans(text)]
     text = "a.b@c.de, 10.0.0.1 4111 1111 1111 1111 +1 (212) 555-0171; 999.1.1.1 4111111111111112 x@y"

@@ -24,3 +24,16 @@ def test_round_trip(spark):
         assert r.payload_digest == base64.b32encode(hashlib.sha1(raw).digest()).decode()
     one = spark.createDataFrame([("http://a.EXAMPLE.com/x?q",)], "url string")
     assert {r.page_id for r in index.read(index.find(one)).collect()} == {1, 2}
+
+
+def test_every_payload_of_a_reshuffled_table_is_archived(spark):
+    """200 pages share a payload; rows are dealt out anew each time the plan runs."""
+    pages = spark.range(230).selectExpr("id % 220 AS page_id", "'u' AS url", "IF(id < 200, 'same', CONCAT('own ', id)) AS payload")
+    pages = pages.union(pages.filter("page_id > 210")).repartition(7)
+    scratch = Scratch(spark, "warc-test")
+    folder = scratch.path("archives")
+    index = warc.CaptureIndex(scratch.save(warc.write_archives(pages, folder), "entries"), folder, scratch)
+    records = index.read(index.find(pages.select("url"))).collect()
+    assert len(records) == pages.count()
+    responses = [r.payload.decode() for r in records if r.record_type == "response"]
+    assert sorted(responses) == sorted({r.payload for r in pages.collect()})
