@@ -31,8 +31,12 @@ def format_labels(labels: Column) -> Column:
 
 
 def label(labels: Column, key: str) -> Column:
-    """The value of one label, NULL when absent, read straight from the string."""
-    pattern = r"[{,]" + key + "=" + VALUE
+    """The value of one label, NULL when absent, read straight from the string.
+
+    Whole pairs are skipped from the start, since a value may hold text that looks like one.
+    """
+    pair = r"[^{,=\s]+=" + VALUE.replace("(", "(?:", 1)
+    pattern = r"^\{(?:" + pair + ",)*" + key + "=" + VALUE
     return F.when(labels.rlike(pattern), F.regexp_extract(labels, pattern, 1))
 
 

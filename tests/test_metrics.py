@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from dayloom.functions.labels import label
 from dayloom.operators import alert_rules, metrics
 from dayloom.plans import metric_jobs as jobs
 from dayloom.plans.reference_sql import reference_sql
@@ -161,3 +162,9 @@ def test_counter_drops_by_application(spark):
     got = [(r.app, seconds(r.fired_at), seconds(r.resolved_at), r.lowest_increase) for r in found]
     assert len(spans) == 3
     assert Counter(got) == Counter((app, a, b if b <= 1200 else None, low) for app, a, b, low in spans)
+
+
+def test_a_label_is_not_read_from_another_ones_value(spark):
+    rows = [(r'{note="x,job=",path="p"}',), (r'{a="\",job=\"no",job="yes"}',), ('{job="a,b"}',), ("{}",)]
+    df = spark.createDataFrame(rows, "labels string")
+    assert [r[0] for r in df.select(label(df.labels, "job")).collect()] == [None, "yes", "a,b", None]
