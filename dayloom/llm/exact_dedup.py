@@ -56,7 +56,7 @@ def equal_texts(rows: DataFrame, scratch: Scratch) -> DataFrame:
         groups = digits.groupBy("place").agg(F.count("*").alias("size"), F.max(F.struct("order", "key")).alias("best"))
         several = scratch.save(groups.filter("size > 1"), f"groups-{len(parts)}")
         ended = F.octet_length("place.digit") < length
-        level = likely_rows(digits, "place", KeyFilter(several.select(F.col("place").alias("key")))).join(several, "place")
+        level = likely_rows(digits, "place", KeyFilter(several.select(F.col("place").alias("key")))).join(several.hint("merge"), "place")
         stored = scratch.save(
             level.select(
                 "key",
