@@ -32,20 +32,21 @@ class RollbackStore(Warehouse):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.backup_zone = PartitionedZone(spark, root, "customers_backup_zone", ZONE_COLUMN)
-        self.live_zone = PartitionedZone(spark, root, "customers_zone", ZONE_COLUMN)
-        self.customers_by_day = PartitionedZone(spark, root, "customers_by_load_day", ZONE_COLUMN)
+        given: dict[str, DataFrame] = {}
+        self.backup_zone = PartitionedZone(spark, root, "customers_backup_zone", ZONE_COLUMN, given)
+        self.live_zone = PartitionedZone(spark, root, "customers_zone", ZONE_COLUMN, given)
+        self.customers_by_day = PartitionedZone(spark, root, "customers_by_load_day", ZONE_COLUMN, given)
         self.metrics_by_day = PartitionedZone(spark, root, "metrics_by_date", "metric_date")
         self.log = f"{root}/rollback_log"
         self._zone_matches_customers = False
 
     def seed_zones(self, customers: DataFrame | None = None, backup: DataFrame | None = None) -> None:
-        """Store tables as zones partitioned by the UTC day of ``load_date``, if absent."""
-        if customers is not None and not self.live_zone.manifest():
-            self.live_zone.write_partitions(by_run_date(customers))
-            self._zone_matches_customers = not self.customers_by_day.manifest()
-        if backup is not None and not self.backup_zone.manifest():
-            self.backup_zone.write_partitions(by_run_date(backup))
+        """Let tables be zones partitioned by the UTC day of ``load_date``, without a copy."""
+        if customers is not None:
+            self._zone_matches_customers = not self.live_zone.manifest() and not self.customers_by_day.manifest()
+            self.live_zone.start_from(by_run_date(customers))
+        if backup is not None:
+            self.backup_zone.start_from(by_run_date(backup))
 
     def _partitioned_tables(self) -> None:
         """Hold customers by load day and metrics by date, ready for day-wise rollback.

@@ -49,13 +49,16 @@ class Warehouse:
 
     def seed(self, customers: DataFrame | None = None, metrics: DataFrame | None = None,
              backup: DataFrame | None = None) -> None:
-        """Create the tables that are absent from existing data (earlier loads)."""
+        """Let existing tables (earlier loads) be the first state of those that are absent.
+
+        They are read where they lie; the first write makes the first version of its own.
+        """
         if customers is not None and not self.customers.exists():
-            self.customers.write(customers.select(*WAREHOUSE_COLUMNS))
+            self.customers.start_from(customers.select(*WAREHOUSE_COLUMNS))
         if metrics is not None and not self.metrics.exists():
-            self.metrics.write(metrics.select(*METRIC_COLUMNS))
+            self.metrics.start_from(metrics.select(*METRIC_COLUMNS))
         if backup is not None and not self.backup.exists():
-            self.backup.write(backup.select(*WAREHOUSE_COLUMNS))
+            self.backup.start_from(backup.select(*WAREHOUSE_COLUMNS))
 
 
 def accepted_source(enriched_df: DataFrame, quarantine: SnapshotTable | None = None) -> DataFrame:

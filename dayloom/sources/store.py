@@ -13,7 +13,7 @@ rollback can drop or replace one day without rewriting the others.
 from __future__ import annotations
 
 import json
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +100,14 @@ class SnapshotTable:
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
         self._latest: str | None = None
+        self._given: DataFrame | None = None
+
+    def start_from(self, df: DataFrame) -> None:
+        """Let ``df``, a table stored elsewhere, be the state until a version is written.
+
+        It is read where it lies and not copied. A later process has to name it again.
+        """
+        self._given = df
 
     def versions(self) -> list[str]:
         """Complete versions, oldest first."""
@@ -116,10 +124,12 @@ class SnapshotTable:
         return f"{self.path}/{versions[-1]}" if versions else None
 
     def exists(self) -> bool:
-        return self.latest_path() is not None
+        return self._given is not None or self.latest_path() is not None
 
     def read(self) -> DataFrame:
         path = self.latest_path()
+        if path is None and self._given is not None:
+            return self._given
         if path is None:
             raise FileNotFoundError(f"table {self.name} has no complete version under {self.path}")
         return read_folder(self.spark, path)
@@ -150,11 +160,15 @@ class PartitionedZone:
     can be replaced, appended to, dropped, or taken over from another zone with the same
     column without copying data. Partitions a change does not touch are never rewritten,
     and no file is ever changed or removed, so older manifests stay readable.
+
+    A zone can also start from a table stored elsewhere, whose rows are then read through a
+    filter on the live partitions. ``given`` holds such tables for all zones that share it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, column: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, column: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.column = column
+        self.given = {} if given is None else given
         self.path = f"{root.rstrip('/')}/{name}"
         self._current: dict[str, list[str]] | None = None
 
@@ -181,6 +195,25 @@ class PartitionedZone:
         )
         self._current = {k: list(v) for k, v in manifest.items()}
 
+    def start_from(self, df: DataFrame) -> None:
+        """Let the rows of ``df``, a table stored elsewhere, be the zone's first partitions.
+
+        Only the distinct partition values are looked up; no row is copied. A later process
+        has to name the table again before it reads the zone.
+        """
+        name = f"given:{self.path}"
+        self.given[name] = df
+        if not self.manifest():
+            values = df.select(F.col(self.column).cast("string")).distinct().collect()
+            self._commit({HIVE_NULL if v is None else quote(v, safe=" "): [name] for (v,) in values})
+
+    def _rows(self, folder: str) -> DataFrame:
+        if not folder.startswith("given:"):
+            return read_folder(self.spark, folder)
+        if folder not in self.given:
+            raise FileNotFoundError(f"zone {self.path} starts from a table that has to be named again: {folder}")
+        return self.given[folder]
+
     def read(self, values: list[str] | None = None) -> DataFrame | None:
         """The zone, or only the given partition values; ``None`` when nothing is live.
 
@@ -200,7 +233,7 @@ class PartitionedZone:
             cond = F.col(self.column).cast("string").isin(*named)
             if HIVE_NULL in wanted:
                 cond = cond | F.col(self.column).isNull()
-            parts.append(read_folder(self.spark, folder).filter(cond))
+            parts.append(self._rows(folder).filter(cond))
         if not parts:
             return None
         out = parts[0]

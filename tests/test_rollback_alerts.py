@@ -8,6 +8,8 @@ from dayloom.plans import alerting, rollback as jobs
 from dayloom.plans.reference_sql import reference_sql
 from dayloom.schemas import ALERT_PAYLOADS, WAREHOUSE_CUSTOMERS
 
+from dayloom.sources.store import list_dirs
+
 from oracle import assert_same, duck
 
 UTC = dt.timezone.utc
@@ -111,3 +113,21 @@ def test_rollback_impact_is_what_a_rollback_does(spark):
     for d, (deleted, restored, _, _) in impact.items():
         left = rollback.delete_load(live, d)
         assert (live.count() - left.count(), rollback.restore_candidates(left, backup, d).count()) == (deleted, restored)
+
+
+def test_rolling_back_a_day_copies_no_other_day(spark, sf001):
+    """Only restored customers are written; all else is read from the given tables."""
+    store = jobs.seeded_store(spark, sf001, "rollback-writes")
+    customers = store.current_customers()
+    after = jobs.rollback_day(store, jobs.ROLLBACK_DAY, 1)
+    kept = rollback.delete_load(customers, jobs.ROLLBACK_DAY)
+    assert not store.customers.versions() and not list_dirs(spark, f"{store.live_zone.path}/data")
+    folders = list_dirs(spark, f"{store.customers_by_day.path}/data")
+    written = sum(spark.read.parquet(f"{store.customers_by_day.path}/data/{f}").count() for f in folders)
+    assert 0 < written == after.count() - kept.count() < kept.count() / 10
+    again = jobs.RollbackStore(spark, store.customers.path.rsplit("/", 1)[0])
+    with pytest.raises(FileNotFoundError, match="named again"):
+        again.current_customers()
+    again.seed_zones(customers=customers)
+    again.seed_zones(backup=jobs.customers_backup(spark, sf001))
+    assert again.current_customers().count() == after.count()
