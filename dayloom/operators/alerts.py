@@ -23,7 +23,7 @@ FIRING = "firing"
 
 
 def parse_alerts(payloads: DataFrame) -> DataFrame:
-    """Alerts as rows: received_at, alertname, severity, status, fingerprint.
+    """Alerts as rows: received_at, alertname, severity, status, fingerprint, instance.
 
     Bodies that are NULL or not a JSON object are skipped; strings are kept exactly.
     """
@@ -37,6 +37,7 @@ def parse_alerts(payloads: DataFrame) -> DataFrame:
             F.col("a.labels.severity").alias("severity"),
             F.col("a.status").alias("status"),
             F.col("a.fingerprint").alias("fingerprint"),
+            F.col("a.labels.instance").alias("instance"),
         )
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.functions.customers import DEFAULT_STATUS
+from dayloom.operators.customers import VERSION_ORDER
 from dayloom.sources.store import SnapshotTable
 
 # Shorter or longer digit strings are no phone numbers that tell a person.
@@ -74,3 +76,30 @@ def link_customers(clean: DataFrame, root: str) -> DataFrame:
     return persons.join(sizes, "person_id", "left").select(
         "id", "person_id", F.coalesce("ids_of_person", F.lit(1)).cast("long").alias("ids_of_person")
     )
+
+
+def golden_customers(clean: DataFrame, persons: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One record per person: their ids, their best contact data and all that they spent.
+
+    ``persons`` has the ``id`` and ``person_id`` of every cleaned customer. Name, email, phone
+    and status each come from the person's newest record that has one; an empty phone and
+    the status ``unknown`` are none. Transactions of other ids are left out.
+
+    Transactions are summed per customer before they meet a person. Only ``ids`` grows
+    with the number of a person's ids.
+    """
+    record = F.struct(*VERSION_ORDER)
+    best = lambda column, has: F.max(F.when(has, record))[column].alias(column)
+    spent = transactions.groupBy(F.col("customer_id").alias("id")).agg(
+        F.count("*").alias("transactions"), F.sum("amount").alias("total_amount")
+    )
+    customers = clean.join(persons.select("id", "person_id"), "id").join(spent, "id", "left")
+    return customers.groupBy("person_id").agg(
+        F.sort_array(F.collect_set("id")).alias("ids"),
+        best("name", F.col("name").isNotNull()),
+        best("email", F.col("email").isNotNull()),
+        best("phone", F.col("phone") != ""),
+        F.coalesce(best("status", F.col("status") != DEFAULT_STATUS), F.lit(DEFAULT_STATUS)).alias("status"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).alias("transactions"),
+        F.sum("total_amount").alias("total_amount"),
+    )

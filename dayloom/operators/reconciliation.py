@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.customers import normalize_phone, normalize_status, validate_email
@@ -47,6 +47,17 @@ def reconcile_sources(merged: DataFrame, sources: tuple[str, ...] = SOURCES) ->
     )
 
 
+def run_date_of(updated_at: Column) -> Column:
+    """The run date whose load takes a record: the next midnight, or its own if at midnight."""
+    return F.date_add(F.to_date(updated_at - F.expr("INTERVAL 1 MICROSECOND")), 1)
+
+
+def came_late(updated_at: Column, arrived_at: Column) -> Column:
+    """Whether a record arrived after the load of its run date had begun."""
+    loaded_at = F.to_timestamp(run_date_of(updated_at)) + F.make_dt_interval(hours=F.lit(LOAD_HOUR))
+    return F.coalesce(arrived_at > loaded_at, F.lit(False))
+
+
 def missed_changes(arrivals: DataFrame) -> DataFrame:
     """Per run date whose load ran before some of its changes had arrived: how many, and the last arrival.
 
@@ -56,9 +67,9 @@ def missed_changes(arrivals: DataFrame) -> DataFrame:
     """
     known = arrivals.filter(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
     changes = known.groupBy("id", "updated_at").agg(F.min("arrived_at").alias("arrived_at"))
-    day = F.date_add(F.to_date(F.col("updated_at") - F.expr("INTERVAL 1 MICROSECOND")), 1)
-    loaded_at = F.to_timestamp(day) + F.make_dt_interval(hours=F.lit(LOAD_HOUR))
-    missed = changes.withColumn("run_date", day).filter(F.col("arrived_at") > loaded_at)
+    missed = changes.filter(came_late(F.col("updated_at"), F.col("arrived_at"))).withColumn(
+        "run_date", run_date_of(F.col("updated_at"))
+    )
     # Customers first, so that one run date's changes are combined before they meet.
     per_customer = missed.groupBy("run_date", "id").agg(F.count("*").alias("changes"), F.max("arrived_at").alias("last"))
     return per_customer.groupBy("run_date").agg(

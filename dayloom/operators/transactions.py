@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.customers import money_fits, to_money
 from dayloom.functions.dates import as_date, utc_day
+from dayloom.operators.as_of import with_state_at
 from dayloom.session import run_root
 
 CATEGORY_LIMIT = 100
@@ -209,3 +210,41 @@ def read_back(table: DataFrame) -> DataFrame:
     is text whether or not the default partition has rows.
     """
     return table.withColumn("partition", F.col("partition").cast("string")).select(*TRANSACTION_COLUMNS)
+
+
+def transaction_facts(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Every transaction with the status, segment and tier that its customer had at that moment.
+
+    These are NULL for unknown customers and for transactions before a customer's first
+    state. ``history`` has one row per state, each valid until the next begins.
+    """
+    states = history.select(F.col("id").alias("customer_id"), "valid_from", "status", "customer_segment", "tier_name")
+    return with_state_at(transactions, "transaction_date", states, "valid_from", "customer_id").select(
+        "customer_id", "amount", "transaction_date", "category", "status", "customer_segment", "tier_name", "valid_from"
+    )
+
+
+def customer_retention(transactions: DataFrame) -> DataFrame:
+    """Per week of first transaction: how many of its customers are active in each later week.
+
+    A customer is reduced to the set of weeks they were active in, combined in every map
+    task, so the number of their transactions does not matter. Weeks start on Monday.
+    """
+    week = F.to_date(F.date_trunc("week", "transaction_date"))
+    active = transactions.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    weeks = active.groupBy("customer_id").agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    counts = (
+        weeks.select("cohort_week", F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", later)
+        .agg(F.count("*").alias("active_customers"))
+    )
+    # All customers of a cohort are active in its first week.
+    whole = F.max(F.when(F.col("weeks_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_customers", whole).select(
+        "cohort_week",
+        "weeks_later",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.operators import alerts
+from dayloom.operators import alerts, incidents, logs
+from dayloom.plans.log_jobs import parse_logs_job
 from dayloom.plans.rollback import rollback_days, seeded_store
 from dayloom.schemas import ALERT_PAYLOADS
+from dayloom.session import run_root
+from dayloom.sources.store import SnapshotTable
 from dayloom.sources.tables import read_table
 
 
@@ -30,6 +33,15 @@ def alert_counts_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_counts_daily(parsed_alerts(spark, data_dir))
 
 
+def incident_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert incident, with the errors that the task logs show while it lasts."""
+    root = run_root(spark, "incidents")
+    moments = SnapshotTable(spark, root, "moments").write(incidents.alert_moments(parsed_alerts(spark, data_dir)))
+    found = SnapshotTable(spark, root, "incidents").write(incidents.alert_incidents(moments))
+    errors = parse_logs_job(spark, data_dir).filter(logs.has_tag(logs.ERROR_TAG))
+    return incidents.with_error_lines(found, errors)
+
+
 def alert_rollback_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll back every requested date in ascending order, each on the previous result.
 

@@ -143,11 +143,8 @@ def metric_days(loads: DataFrame, hi) -> DataFrame:
     return with_next.select(*WAREHOUSE_COLUMNS, F.explode(dates).alias("metric_date"))
 
 
-def customers_as_of(pipe: Pipeline, d) -> DataFrame:
-    """The customers table after day ``d``, read from the daily upserts up to ``d``."""
-    loads = pipe.backup_zone.read([x for x in pipe.backup_zone.manifest() if x <= as_date(d).isoformat()])
-    if loads is None:
-        return pipe.spark.createDataFrame([], pipe.current_customers().schema)
+def latest_loads(loads: DataFrame) -> DataFrame:
+    """The customers table that the daily upserts lead to: each id's row of its last day."""
     rest = [c for c in WAREHOUSE_COLUMNS if c != "customer_id"]
     return (
         loads.groupBy("customer_id")
@@ -156,6 +153,24 @@ def customers_as_of(pipe: Pipeline, d) -> DataFrame:
     )
 
 
+def checks_of_days(loads: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The quality checks of each of ``days`` over its upserts, also where it has none."""
+    calendar = loads.sparkSession.createDataFrame([(d,) for d in days], "check_date date")
+    per_day = loads.groupBy(F.col("run_date").alias("check_date")).agg(
+        F.count(F.lit(1)).alias("loaded"), F.count_if(F.col("email").isNull()).alias("null_emails")
+    )
+    counts = calendar.join(per_day, "check_date", "left").fillna(0, ["loaded", "null_emails"])
+    return counts.select(quality.check_rows(F.col("check_date"), F.col("loaded"), F.col("null_emails")))
+
+
+def customers_as_of(pipe: Pipeline, d) -> DataFrame:
+    """The customers table after day ``d``, read from the daily upserts up to ``d``."""
+    loads = pipe.backup_zone.read([x for x in pipe.backup_zone.manifest() if x <= as_date(d).isoformat()])
+    if loads is None:
+        return pipe.spark.createDataFrame([], pipe.current_customers().schema)
+    return latest_loads(loads)
+
+
 def store_loads(pipe: Pipeline, sources: DataFrame, days: list[dt.date], hour: int = LOAD_HOUR) -> None:
     """Store what the daily loads of ``days``, which follow each other, enrich and upsert.
 
@@ -204,23 +219,8 @@ def backfill(
     if loads is None:
         loads = daily_upserts(spark, sources.limit(0), lo, hi, hour)[1]
 
-    rest = [c for c in WAREHOUSE_COLUMNS if c != "customer_id"]
-    final = (
-        loads.groupBy("customer_id")
-        .agg(F.max_by(F.struct(*rest), "run_date").alias("_r"))
-        .select("customer_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
-    )
-    customers = pipe.customers.write(final)
-
-    calendar = spark.createDataFrame([(d,) for d in _days(lo, hi)], "check_date date")
-    per_day = loads.groupBy(F.col("run_date").alias("check_date")).agg(
-        F.count(F.lit(1)).alias("loaded"), F.count_if(F.col("email").isNull()).alias("null_emails")
-    )
-    counts = calendar.join(per_day, "check_date", "left").fillna(0, ["loaded", "null_emails"])
-    pipe.dq_checks.write(
-        counts.select(quality.check_rows(F.col("check_date"), F.col("loaded"), F.col("null_emails"))),
-        partition_by=["check_date"],
-    )
+    customers = pipe.customers.write(latest_loads(loads))
+    pipe.dq_checks.write(checks_of_days(loads, _days(lo, hi)), partition_by=["check_date"])
     pipe.metrics.write(warehouse.summarize_metrics(metric_days(loads, hi)))
     return customers
 

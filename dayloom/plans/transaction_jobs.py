@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.operators import transactions
-from dayloom.plans.customer_etl import cleaned, enriched
+from dayloom.plans.customer_etl import cleaned, customer_history_job, enriched
 from dayloom.schemas import CUSTOMER_TRANSACTIONS
 from dayloom.session import run_root
 from dayloom.sources.store import SnapshotTable
@@ -69,3 +69,14 @@ def approx_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def orphan_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.orphans(customer_transactions(spark, data_dir), cleaned(spark, data_dir))
+
+
+def build_transaction_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact table: transactions with what their customer was at that moment."""
+    facts = transactions.transaction_facts(customer_transactions(spark, data_dir), customer_history_job(spark, data_dir))
+    return SnapshotTable(spark, run_root(spark, "transaction-facts"), "transaction_facts").write(facts)
+
+
+def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting week still make transactions in later weeks."""
+    return transactions.customer_retention(customer_transactions(spark, data_dir))
