@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm.semi_markov import Segment, SemiMarkovField
+from dayloom.llm.semi_markov import MAX_TOKENS, Segment, SemiMarkovField
 from dayloom.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -93,6 +93,8 @@ SPELLED = re.compile(r"\s*[\[({]\s*(at|dot)\s*[\])}]\s*|\s+(at|dot)\s+", re.I)
 GROUPED = re.compile(
     r"[0-9]{4}(?:([ ._/-])[0-9]{4}(?:\1[0-9]{4}){2}|([ ._/-])[0-9]{6}\2[0-9]{5})|[0-9](?:([ ._/-])[0-9](?:\3[0-9]){10,17}|[0-9]{11,18})"
 )
+NATIONAL = re.compile(r"(?:\([0-9]{3}\)[ .-]*|[0-9]{3}[ .-]+)[0-9]{3}[ .-]+[0-9]{4}")
+ABROAD = re.compile(r"(?:\+|00)[0-9][0-9 ().-]+")
 CHECKS = (
     lambda s, d, n: n > 1,
     lambda s, d, n: n > 4,
@@ -103,8 +105,8 @@ CHECKS = (
     lambda s, d, n: 12 <= len(d) <= 19 and passes_luhn(d) and bool(re.fullmatch(r"[0-9 ._/-]+", s)),
     lambda s, d, n: 12 <= len(d) <= 19 and bool(GROUPED.fullmatch(s)) and passes_luhn(d),
     lambda s, d, n: 12 <= len(d) <= 19 and not passes_luhn(d),
-    lambda s, d, n: bool(re.fullmatch(r"\(?[0-9]{3}\)?[ .-]*[0-9]{3}[ .-]+[0-9]{4}", s)),
-    lambda s, d, n: bool(re.fullmatch(r"(\+|00)[0-9][0-9 ().-]+", s)) and 9 <= len(d) <= 15,
+    lambda s, d, n: bool(NATIONAL.fullmatch(s)),
+    lambda s, d, n: bool(ABROAD.fullmatch(s)) and 9 <= len(d) <= 15,
     lambda s, d, n: not d,
     lambda s, d, n: 0 < len(d) < 7,
     lambda s, d, n: 7 <= len(d) <= 11,
@@ -127,6 +129,74 @@ def span_features(tokens: list[str], i: int, j: int) -> np.ndarray:
     return np.array([check(span, digits, j - i) for check in CHECKS], float)
 
 
+#: Words that stand for the signs of an address, or hold one.
+SIGN = re.compile(r"@|(?<![a-z])(?:at|dot)(?![a-z])", re.I)
+#: What joins a word of a written-out address to the one before or behind it.
+JOINS_BEFORE = re.compile(r"@|[\[({\])}]|(?:at|dot)(?![a-z])", re.I)
+JOINS_BEHIND = re.compile(r"(?:@|[\[({\])}]|(?<![a-z])(?:at|dot))\Z", re.I)
+NOT_DIGITS = re.compile(r"[^0-9]+")
+#: Words whose features are all alike: short numbers, words and lone symbols.
+COMMON = np.stack([span_features([word], 0, 1) for word in ("1", "a", "-")])
+
+
+def _common(word: str, digits: int, letters: bool, sign: bool) -> int:
+    """The row of COMMON that has the word's features, or -1."""
+    if sign or digits > 6 or (digits and (letters or word.count(".") > 2)):
+        return -1
+    return 0 if digits else 1 if letters else 2
+
+
+def candidate_spans(tokens: list[str], low: int, high: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The spans that end in ``tokens[low:high]`` and can be an entity, with their features.
+
+    A span of several words is joined by the signs of an address, or has no letters and is a number
+    that is grouped like a card's and passes its checksum, has the ten digits of a phone number without its country,
+    or begins as an international one. Running sums tell this for all spans at once; the few
+    numbers left must also be written like a card or phone number.
+    """
+    first = max(0, low + 1 - MAX_TOKENS)
+    words = tokens[first:high]
+    numbers = [NOT_DIGITS.sub("", w) for w in words]
+    sizes = np.array([len(n) for n in numbers])
+    letters = np.array([any(map(str.isalpha, w)) for w in words])
+    signs = np.array([bool(SIGN.search(w)) for w in words])
+    abroad = np.array([w.lstrip(".,;:!?\"'<>").startswith(("+", "00")) for w in words])
+
+    behind = [bool(JOINS_BEHIND.search(w[-4:])) for w in words]
+    apart = [False, *(not (a or JOINS_BEFORE.match(w)) for a, w in zip(behind, words[1:]))]
+
+    running = lambda values: np.concatenate([[0], np.cumsum(values)])
+    ends, lettered, signed, parted = running(sizes), running(letters), running(signs), running(apart)
+    digit = np.frombuffer("".join(numbers).encode(), np.uint8).astype(int) - ord("0")
+    doubled, even = 2 * digit - 9 * (digit > 4), np.arange(len(digit)) % 2 == 0
+    # Checksums count every second digit from the last one double: one sum for each parity of it.
+    sums = np.stack([running(np.where(even, digit, doubled)), running(np.where(even, doubled, digit))])
+
+    j = np.arange(low + 1, high + 1)[:, None] - first
+    i = j - np.arange(MAX_TOKENS, 0, -1)
+    inside, i = i >= 0, np.maximum(i, 0)
+    count, parity = ends[j] - ends[i], (ends[j] - 1) % 2
+    grouped = ((j - i == 4) & (count == 16)) | ((j - i == 3) & (count == 15)) | (j - i == count)
+    card = grouped & (count >= 12) & (count <= 19) & ((sums[parity, ends[j]] - sums[parity, ends[i]]) % 10 == 0)
+    area = (sizes == 3) | ((sizes == 6) & (np.array([len(w) for w in words]) > 6))
+    national = (count == 10) & area[i] & np.isin(sizes[j - 1], (4, 7))
+    number = (lettered[j] == lettered[i]) & (card | national | (abroad[i] & (count >= 9) & (count <= 15)))
+    address = (signed[j] > signed[i]) & (parted[j] == parted[i + 1])
+    settled = inside & (address | (i == j - 1))
+    for row, column in np.argwhere(inside & number & ~settled).tolist():
+        written = plain_form(" ".join(words[i[row, column] : j[row, 0]]))
+        settled[row, column] = any(form.fullmatch(written) for form in (GROUPED, NATIONAL, ABROAD))
+    ending, back = np.nonzero(settled)
+    spans = list(zip((i[ending, back] + first).tolist(), (ending + low + 1).tolist()))
+
+    kinds = np.array([_common(w, *of) for w, *of in zip(words, sizes.tolist(), letters.tolist(), signs.tolist())])
+    kind = np.where(back == MAX_TOKENS - 1, kinds[ending + low - first], -1)
+    active = COMMON[kind]
+    for k in np.flatnonzero(kind < 0).tolist():
+        active[k] = span_features(tokens, *spans[k])
+    return spans, active
+
+
 def made_up_example(source: random.Random) -> tuple[list[str], list[Segment]]:
     """A made-up sentence with entities and look-alikes, and its entities' segments."""
     digits = lambda k: "".join(source.choices("0123456789", k=k))
@@ -170,7 +240,7 @@ def made_up_example(source: random.Random) -> tuple[list[str], list[Segment]]:
 @functools.cache
 def train_field(seed: int = 0) -> SemiMarkovField:
     source = random.Random(seed)
-    field = SemiMarkovField(len(KINDS), span_features, len(CHECKS))
+    field = SemiMarkovField(len(KINDS), candidate_spans, len(CHECKS))
     field.train([made_up_example(source) for _ in range(EXAMPLES)])
     return field
 

@@ -22,14 +22,13 @@ Segment = tuple[int, int, int]
 
 
 class SemiMarkovField:
-    def __init__(self, types: int, features: Callable[[list[str], int, int], np.ndarray], size: int):
-        self.features = features
-        self.weights = np.zeros((size, types + 1))
+    """``spans(tokens, low, high)`` gives the candidates (first token, token after the last) whose
+    last token is one of ``low`` to ``high - 1``, by end and then start, and their features.
+    Every single token is a candidate; of longer spans, only those that can be an entity."""
 
-    def spans(self, tokens: list[str], low: int, high: int) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """The spans whose last token is one of ``low`` to ``high - 1``, and their features."""
-        spans = [(i, j) for j in range(low + 1, high + 1) for i in range(max(0, j - MAX_TOKENS), j)]
-        return spans, np.stack([self.features(tokens, i, j) for i, j in spans])
+    def __init__(self, types: int, spans: Callable[[list[str], int, int], tuple[list[tuple[int, int]], np.ndarray]], size: int):
+        self.spans = spans
+        self.weights = np.zeros((size, types + 1))
 
     def _scores(self, spans: list[tuple[int, int]], active: np.ndarray) -> np.ndarray:
         scores = active @ self.weights

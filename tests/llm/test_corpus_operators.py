@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -323,3 +324,23 @@ def test_every_text_of_a_reshuffled_table_is_kept(spark):
     rows = spark.createDataFrame([(i % 850, t, "en", None, i % 2) for i, t in enumerate(texts)], SCHEMA)
     kept = exact_dedup.drop_exact_duplicates(rows.union(rows.limit(50)).repartition(7))
     assert Counter(r.text for r in kept.collect()) == Counter(set(texts))
+
+
+def test_large_tables_of_numbers_take_little_time():
+    """All spans of such a table would be 20 for each of its 100,000 cells."""
+    cells = [f"{i * 7919 % 100_000 / 100:.2f}" if i % 2 else str(i * 104_729 % 99_991) for i in range(100_000)]
+    text = "\n".join("\t".join(cells[i : i + 8]) for i in range(0, len(cells), 8))
+    field = personal_data.train_field()
+    started = time.process_time()
+    found = personal_data.added_spans(text, [], field)
+    assert time.process_time() - started < 20 and len(found) < 10
+
+
+def test_candidates_are_single_words_and_possible_entities():
+    tokens = "call (212) 555-0171 or 17 18 19 jane at example now".split()  # made up for this test
+    spans, active = personal_data.candidate_spans(tokens, 0, len(tokens))
+    assert {" ".join(tokens[i:j]) for i, j in spans if j - i > 1} == {"(212) 555-0171", "jane at", "at example", "jane at example"}
+    assert len(spans) == len(tokens) + 4
+    assert spans == sorted(spans, key=lambda s: (s[1], s[0]))
+    for (i, j), row in zip(spans, active):
+        assert (row == personal_data.span_features(tokens, i, j)).all()
