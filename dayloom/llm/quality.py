@@ -207,6 +207,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the base limits and are probably good, unchanged."""
-    voted = with_votes(docs, docs.columns)
+    """The rows of ``docs`` that pass the base limits and are probably good, unchanged.
+
+    They are stored with their votes, so that each text is measured once: the estimate reads
+    only the votes, and the verdict goes back to the same rows.
+    """
+    voted = Scratch(docs.sparkSession, "quality").save(with_votes(docs, docs.columns), "votes")
     return verdict(voted).filter("kept").select("row.*")
