@@ -37,30 +37,31 @@ def sample_series(df: DataFrame, start, end, step: dt.timedelta = STEP,
     """Each series' value at every step ``t`` from ``start`` to ``end``.
 
     The value at ``t`` is the sample with the greatest ``ts`` in ``(t - lookback, t]``;
-    none, or a NaN there, means no row. Each sample is sent to the steps it can serve
-    (``lookback / step`` of them at most), and ``max_by`` per series and step picks the
-    latest: no range join, and the grouping key is fine-grained, so no series is ever
-    gathered in one task.
+    none, or a NaN there, means no row. A sample holds from the first step at or after it
+    until the next sample's first step, or until it is ``lookback`` old. Series are cut
+    into chunks of steps, so one of any length is sorted in bounded pieces; only samples
+    that reach into a later chunk are copied there.
     """
     s0, s1 = _micros(start), _micros(end)
     st, lb = int(step / dt.timedelta(microseconds=1)), int(lookback / dt.timedelta(microseconds=1))
     n_last = (s1 - s0) // st
+    chunk_steps = max(1, PAIR_CHUNK_SECONDS * 1_000_000 // st)
     rel = F.unix_micros("ts") - F.lit(s0)
-    first_k = F.greatest(-F.floor(-rel / F.lit(st)), F.lit(0))
-    last_k = F.least(-F.floor(-(rel + F.lit(lb)) / F.lit(st)) - 1, F.lit(n_last))
-    window_lo = as_timestamp(start) - lookback
-    covered = df.filter((F.col("ts") > F.lit(window_lo)) & (F.col("ts") <= F.lit(as_timestamp(end))))
-    steps = covered.select(
+    covered = df.filter((F.col("ts") > F.lit(as_timestamp(start) - lookback)) & (F.col("ts") <= F.lit(as_timestamp(end))))
+    spans = covered.select(
         *SERIES, "ts", "value",
-        F.explode(
-            F.when(first_k <= last_k, F.sequence(first_k.cast("long"), last_k.cast("long")))
-        ).alias("k"),
-    )
-    latest = steps.groupBy(*SERIES, "k").agg(F.max_by("value", "ts").alias("value"))
-    return latest.filter(~F.isnan("value")).select(
-        *SERIES,
-        F.timestamp_micros(F.lit(s0) + F.col("k") * F.lit(st)).alias("t"),
-        "value",
+        F.greatest(-F.floor(-rel / F.lit(st)), F.lit(0)).cast("long").alias("_first"),
+        F.least(-F.floor(-(rel + F.lit(lb)) / F.lit(st)) - 1, F.lit(n_last)).cast("long").alias("_last"),
+    ).filter("_first <= _last")
+    chunk_of = lambda k: F.floor(k / F.lit(chunk_steps))
+    pieces = spans.withColumn("_chunk", F.explode(F.sequence(chunk_of(F.col("_first")), chunk_of(F.col("_last")))))
+    begin = F.greatest("_first", F.col("_chunk") * chunk_steps)
+    following = F.lead(begin).over(Window.partitionBy(*SERIES, "_chunk").orderBy("ts"))
+    until = F.least("_last", (F.col("_chunk") + 1) * chunk_steps - 1, following - 1)
+    held = pieces.select(*SERIES, "value", begin.alias("_begin"), until.alias("_until"))
+    steps = held.filter((F.col("_begin") <= F.col("_until")) & ~F.isnan("value"))
+    return steps.select(*SERIES, F.explode(F.sequence("_begin", "_until")).alias("k"), "value").select(
+        *SERIES, F.timestamp_micros(F.lit(s0) + F.col("k") * F.lit(st)).alias("t"), "value"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.dates import as_date, midnight, ts_lit
 from dayloom.plans.customer_etl import raw_customers
 from dayloom.schemas import API_RESPONSES, INCOMING_FILES, RAW_COLUMNS, RAW_CUSTOMERS
-from dayloom.session import new_run_id, run_root
+from dayloom.session import run_root
 from dayloom.sources import extracts, files, rest
 from dayloom.sources.store import PartitionedZone, SnapshotTable
 from dayloom.sources.tables import read_table
@@ -35,11 +35,9 @@ def with_extension(df: DataFrame, ext: str) -> DataFrame:
 # Landed files -------------------------------------------------------------------------
 
 
-def ingest_versions(spark: SparkSession, versions: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def ingest_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records with source and route, rejected lines) of the given file versions."""
-    csv_records, csv_rejected = files.scan_csv(
-        spark, with_extension(versions, ".csv"), f"{root}/landed-csv-{new_run_id()}"
-    )
+    csv_records, csv_rejected = files.scan_csv(with_extension(versions, ".csv"))
     json_records, json_rejected = files.scan_json(with_extension(versions, ".json"))
     parquet_records = files.scan_parquet(with_extension(versions, ".parquet"))
     routed_json = json_records.withColumn(
@@ -68,7 +66,7 @@ def ingest_incoming(spark: SparkSession, all_files: DataFrame, root: str) -> Dat
     )
     raw_zone = PartitionedZone(spark, root, "landed_files", "source_name")
     raw_zone.write_partitions(landed.select("path", "modified_at", "length", "content", "source_name"))
-    records, rejected = ingest_versions(spark, landed.drop("source_name"), root)
+    records, rejected = ingest_versions(landed.drop("source_name"))
     SnapshotTable(spark, root, "ingest_quarantine").write(rejected)
     return SnapshotTable(spark, root, "ingested_records").write(records)
 
@@ -76,9 +74,7 @@ def ingest_incoming(spark: SparkSession, all_files: DataFrame, root: str) -> Dat
 def scan_customer_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every CSV file version; malformed lines are quarantined."""
     root = run_root(spark, "scan-csv")
-    records, rejected = files.scan_csv(
-        spark, with_extension(incoming_files(spark, data_dir), ".csv"), f"{root}/landed"
-    )
+    records, rejected = files.scan_csv(with_extension(incoming_files(spark, data_dir), ".csv"))
     SnapshotTable(spark, root, "csv_quarantine").write(rejected)
     return records
 
@@ -113,7 +109,7 @@ def file_ingest_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("ignored", F.col("versions") - F.col("picked_up"))
     )
     landed = files.latest_versions(files.picked_up(all_files.drop("source_name")))
-    records, rejected = ingest_versions(spark, landed, root)
+    records, rejected = ingest_versions(landed)
     per_source_records = records.groupBy("source_name").agg(F.count(F.lit(1)).alias("records"))
     per_source_rejects = rejected.groupBy("source_name").agg(F.count(F.lit(1)).alias("rejected_lines"))
     return (

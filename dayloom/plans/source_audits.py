@@ -44,7 +44,7 @@ def arrivals(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """
     pages = rest.page_records(api_responses(spark, data_dir)).withColumnRenamed("fetched_at", "arrived_at")
     versions = files.picked_up(incoming_files(spark, data_dir))
-    landed, _ = ingest_versions(spark, versions, root)
+    landed, _ = ingest_versions(versions)
     landed = landed.filter(F.col("route") == "customer").withColumnRenamed("modified_at", "arrived_at")
     columns = [*RAW_COLUMNS, "arrived_at"]
     return pages.select(*columns).unionByName(landed.select(*columns))

@@ -1,16 +1,15 @@
 """Files found in the landing directory: pick them up, land them, and read their records.
 
-A file version is a row ``(path, modified_at, length, content)``. CSV versions are landed as
-text, one folder per version, and read back with Spark's CSV reader; JSON versions are
-split into lines and parsed with ``from_json``; Parquet versions are decoded with pyarrow
-inside the tasks. Every version is parsed on its own.
+A file version is a row ``(path, modified_at, length, content)``. CSV and JSON versions are
+split into lines and parsed with ``from_csv`` and ``from_json``; Parquet versions are decoded
+with pyarrow inside the tasks. Every version is parsed on its own.
 """
 
 from __future__ import annotations
 
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +25,16 @@ UNMATCHED = "unmatched"
 # Marks a quoted empty CSV field while reading, so it stays '' and never becomes NULL.
 EMPTY_MARK = "\u0001"
 
-CSV_TEXT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("_corrupt", T.StringType())]
-)
+CSV_FIELDS = ", ".join(f"{c} string" for c in (*RAW_COLUMNS, "_corrupt"))
+CSV_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "quote": '"', "escape": '"', "emptyValue": EMPTY_MARK,
+    "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# Fields are quoted if they start with a quote. Every repetition is possessive, so lines and
+# fields of any length match without recursion.
+_QUOTED = r'"(?:[^"]++|"")*+"[^,\n]*+'
+CSV_LINE = rf"(?=[^\r\n]|\r[^\n])(?:{_QUOTED}|[^,\n]*+)(?:,(?:{_QUOTED}|[^,\n]*+))*+"
+CLOSED_LINE = rf'\A(?:{_QUOTED}|(?!")[^,\n]*+)(?:,(?:{_QUOTED}|(?!")[^,\n]*+))*+\z'
 
 
 def picked_up(files: DataFrame, pattern: str = PICK_UP_PATTERN) -> DataFrame:
@@ -47,55 +53,17 @@ def source_name(path, root: str = INCOMING_ROOT):
     return F.regexp_extract(path, "^" + root.rstrip("/") + r"/([^/]+)/", 1)
 
 
-def with_lf_line_ends(text):
-    """``text`` with LF for every CRLF that is not part of a quoted field.
-
-    Cut at its quotes, every second piece lies inside of a quoted field. A reader of CSV goes
-    by the first line end it finds, so files that mix both kinds need this.
-    """
-    pieces = F.transform(
-        F.split(text, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit("\r\n"), F.lit("\n"))).otherwise(piece)
-    )
-    return F.array_join(pieces, '"')
-
-
-def land_text(files: DataFrame, folder: str) -> str:
-    """Write each file version's UTF-8 text into its own folder below ``folder``.
+def csv_lines(files: DataFrame) -> DataFrame:
+    """(path, modified_at, line) for every data line of CSV file versions.
 
-    The folders are ``path=<path>/modified_us=<microseconds>``, so a reader recovers which
-    version every parsed line came from without any join.
+    A line ends at LF or CRLF outside of quoted fields. Blank lines don't count, and the
+    first other line is the header. A quote that is never closed is an ordinary character,
+    so it costs its own line and not the rest of the file.
     """
-    (
-        files.select(
-            with_lf_line_ends(F.col("content").cast("string")).alias("value"),
-            "path",
-            F.unix_micros("modified_at").alias("modified_us"),
-        )
-        .hint("rebalance", "path", "modified_us")
-        .write.mode("errorifexists")
-        .partitionBy("path", "modified_us")
-        .text(folder)
-    )
-    return folder
-
-
-def read_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV versions landed by ``land_text``: header line, quoted fields, LF or CRLF."""
-    return (
-        spark.read.schema(CSV_TEXT_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", EMPTY_MARK)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", True)
-        .option("recursiveFileLookup", False)
-        .csv(folder)
+    lines = files.select(
+        "path", "modified_at", F.posexplode(F.regexp_extract_all(F.col("content").cast("string"), F.lit(CSV_LINE), 0)).alias("at", "line")
     )
+    return lines.filter("at > 0").select("path", "modified_at", F.regexp_replace("line", r"\r\z", "").alias("line"))
 
 
 def _csv_field(name: str):
@@ -103,32 +71,21 @@ def _csv_field(name: str):
     return F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
 
 
-def scan_csv(spark: SparkSession, files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def scan_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, rejected lines) of CSV file versions.
 
-    A data line with exactly eight fields is a record; any other line is rejected with
-    its path and text. An empty unquoted field is NULL, a quoted one is ''.
+    A data line with exactly eight fields is a record; any other line, and one with an
+    unclosed quote, is rejected with its path and text. An empty unquoted field is NULL, a
+    quoted one is ''.
     """
-    spark_schema = "path string, modified_at timestamp"
-    if files.isEmpty():
-        empty = spark.createDataFrame([], spark_schema)
-        records = empty.select("path", "modified_at", *typed_record(
-            {c: F.lit(None).cast("string") for c in RAW_COLUMNS}, id_is_text=True))
-        return records, empty.withColumn("line", F.lit(None).cast("string"))
-    land_text(files, f"{folder}/text")
-    # The parsed lines are stored before they are split: Spark does not let a query of a
-    # raw CSV scan read the corrupt-record column alone.
-    read_landed_csv(spark, f"{folder}/text").write.mode("errorifexists").parquet(f"{folder}/lines")
-    rows = spark.read.parquet(f"{folder}/lines").withColumn(
-        "modified_at", F.timestamp_micros(F.col("modified_us"))
-    )
-    good = rows.filter(F.col("_corrupt").isNull())
+    parsed = F.from_csv("line", CSV_FIELDS, CSV_OPTIONS)
+    # As the rows of an array, the fields are parsed once for the filter and all columns.
+    rows = csv_lines(files).select("path", "modified_at", "line", F.inline(F.array(parsed)))
+    closed = ~F.contains("line", F.lit('"')) | F.col("line").rlike(CLOSED_LINE)
+    is_record = F.col("_corrupt").isNull() & closed
     fields = {c: _csv_field(c) for c in RAW_COLUMNS}
-    records = good.select("path", "modified_at", *typed_record(fields, id_is_text=True))
-    rejected = rows.filter(F.col("_corrupt").isNotNull()).select(
-        "path", "modified_at", F.col("_corrupt").alias("line")
-    )
-    return records, rejected
+    records = rows.filter(is_record).select("path", "modified_at", *typed_record(fields, id_is_text=True))
+    return records, rows.filter(~is_record).select("path", "modified_at", "line")
 
 
 def json_lines(files: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def stream_ingest(file_versions: DataFrame, root: str, checkpoint: str) -> None:
         newer = SnapshotTable(spark, root, "batch_versions").write(newer)
         if newer.isEmpty():
             return
-        new_records, rejected = ingest_jobs.ingest_versions(spark, newer.drop("source_name"), f"{root}/batch-{new_run_id()}")
+        new_records, rejected = ingest_jobs.ingest_versions(newer.drop("source_name"))
         current = records.read() if records.exists() else spark.createDataFrame([], new_records.schema)
         merged = current.join(newer.select("path"), "path", "left_anti").unionByName(new_records)
         records.write(merged)

@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import random
 from collections import Counter
 
 import pytest
@@ -64,6 +66,25 @@ def test_resample_lookback_and_stale_marker(spark):
     assert out == {naive(0): 1.0, naive(15): 1.0, naive(30): 1.0}
 
 
+@pytest.mark.parametrize("step,lookback", [(15, 300), (60, 20), (7, 4000), (5000, 9000)])
+def test_resampled_values_are_the_latest_within_the_lookback(spark, step, lookback):
+    """Against every pair of step and sample, over chunk ends, gaps, stale markers and repeats."""
+    pick = random.Random(step)
+    seconds = sorted(pick.sample(range(-5000, 12000), 150)) + [0, 3600, 7200]
+    rows = [("m", lab, T0 + dt.timedelta(seconds=s), pick.choice([float(s), float(s), float("nan")]))
+            for lab in ("{}", '{a="1"}') for s in sorted(set(seconds))]
+    want = {}
+    for k in range(9000 // step + 1):
+        at = T0 + dt.timedelta(seconds=k * step)
+        for lab in ("{}", '{a="1"}'):
+            held = [(ts, v) for _, own, ts, v in rows if own == lab and at - dt.timedelta(seconds=lookback) < ts <= at]
+            if held and not math.isnan(max(held)[1]):
+                want[lab, at.replace(tzinfo=None)] = max(held)[1]
+    out = metrics.sample_series(frame(spark, rows + rows[:40]), T0, T0 + dt.timedelta(seconds=9000),
+                                dt.timedelta(seconds=step), dt.timedelta(seconds=lookback)).collect()
+    assert len(out) == len(want) and {(r.labels, r.t): r.value for r in out} == want
+
+
 def test_pairs_cross_chunk_boundaries(spark):
     lab = '{a="1"}'
     rows = [("x_total", lab, T0 + dt.timedelta(minutes=20 * i), float(v))

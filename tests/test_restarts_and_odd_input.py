@@ -104,12 +104,28 @@ def incoming(spark, name, content):
 
 
 @pytest.mark.parametrize("header_end,line_end", [(b"\n", b"\r\n"), (b"\r\n", b"\n"), (b"\r\n", b"\r\n")])
-def test_csv_files_may_mix_line_ends(spark, scratch_dir, header_end, line_end):
+def test_csv_files_may_mix_line_ends(spark, header_end, line_end):
     lines = [b'1,"An\r\nn",a@b.co,5,,,active,1.5', b"2,Bo,,,,,active,2.5", b"3,short", b'4,"say ""hi""",,,,,active,3.5']
     content = b"id,name,email,phone,created_at,updated_at,status,value" + header_end + line_end.join(lines) + line_end
-    records_, rejected = files.scan_csv(spark, incoming(spark, "/data/incoming/crm/a.csv", content), scratch_dir)
+    records_, rejected = files.scan_csv(incoming(spark, "/data/incoming/crm/a.csv", content))
     assert {(r.id, r.name, r.value) for r in records_.collect()} == {(1, "An\r\nn", 1.5), (2, "Bo", 2.5), (4, 'say "hi"', 3.5)}
-    assert [r.line.strip() for r in rejected.collect()] == ["3,short"]
+    assert [r.line for r in rejected.collect()] == ["3,short"]
+
+
+def test_csv_quotes_within_fields_and_never_closed(spark):
+    long_name = "x\n" * 100_000
+    lines = ['1,5" pipe,,,,,active,1', "", f'2,"{long_name}",,,,,"",2', "\r", ",,,,,,,", '3,"never closed,,,,,active,3', "4,Bo,,,,,active,4"]
+    content = "\n".join(["id,name,email,phone,created_at,updated_at,status,value", *lines]).encode()
+    found, rejected = files.scan_csv(incoming(spark, "/data/incoming/crm/a.csv", content))
+    assert {(r.id, r.name, r.status) for r in found.collect()} == {
+        (1, '5" pipe', "active"), (2, long_name, ""), (None, None, None), (4, "Bo", "active")}
+    assert [r.line for r in rejected.collect()] == [lines[5]]
+
+
+def test_csv_versions_without_data_lines(spark):
+    for content in (b"", b"\n\r\n", b"id,name,email,phone,created_at,updated_at,status,value\r\n"):
+        found, rejected = files.scan_csv(incoming(spark, "/data/incoming/crm/a.csv", content))
+        assert found.count() == rejected.count() == 0
 
 
 def test_data_type_counts_only_as_text(spark):
