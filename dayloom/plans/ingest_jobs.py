@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.dates import as_date, midnight, ts_lit
 from dayloom.plans.customer_etl import raw_customers
-from dayloom.schemas import API_RESPONSES, INCOMING_FILES, RAW_COLUMNS, RAW_CUSTOMERS
+from dayloom.schemas import API_RESPONSES, INCOMING_FILES, INGESTED_RECORDS, RAW_COLUMNS, RAW_CUSTOMERS
 from dayloom.session import run_root
 from dayloom.sources import extracts, files, rest
 from dayloom.sources.store import PartitionedZone, SnapshotTable
@@ -17,7 +17,7 @@ from dayloom.sources.tables import read_table
 
 EXTRACT_DAY = dt.date(2026, 3, 15)
 HIGH_WATER_MARK = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
-INGEST_COLUMNS = ["source_name", "route", "path", "modified_at", *RAW_COLUMNS]
+INGEST_COLUMNS = INGESTED_RECORDS.fieldNames()
 
 
 def incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ def repair(pipe: pipeline.Pipeline, sources: DataFrame, late: DataFrame, first,
         before.join(of_late, "customer_id", "left_semi"), pipeline.latest_loads(upserts), ["customer_id"]
     )
     changes = table("corrections").write(changes.select(*CORRECTION_COLUMNS))
-    kept = before.join(changes, "customer_id", "left_anti")
-    pipe.customers.write(kept.unionByName(changes.filter("change <> 'delete'").select(*WAREHOUSE_COLUMNS)))
+    corrected = changes.filter("change <> 'delete'").select(*WAREHOUSE_COLUMNS)
+    pipe.change_customers(changes, lambda held: held.join(changes, "customer_id", "left_anti").unionByName(corrected))
 
     if late_days:
         correct_zone(pipe.enriched_zone, checked.drop("reasons"), ids, "id", late_days)

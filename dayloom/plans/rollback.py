@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from dayloom.operators import rollback
 from dayloom.plans.warehouse import Warehouse, customer_metrics, warehouse_customers
 from dayloom.schemas import CUSTOMER_METRICS, METRIC_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_CUSTOMERS
 from dayloom.session import run_root
+from dayloom.sources.buckets import BucketedTable
 from dayloom.sources.store import PartitionedZone, SnapshotTable, write_text
 from dayloom.sources.tables import read_table
 
@@ -54,22 +56,33 @@ class RollbackStore(Warehouse):
         When the stored zone was made from the same customers table, its files are taken
         over as they are instead of being written again.
         """
-        if not self.customers_by_day.manifest():
-            if self._zone_matches_customers:
+        if not self._is_newer(self.customers_by_day, self.customers):
+            if self._zone_matches_customers and self._is_newer(self.live_zone, self.customers):
                 self.customers_by_day.change(take=(self.live_zone, list(self.live_zone.manifest())))
             else:
-                self.customers_by_day.write_partitions(by_run_date(self.current_customers()))
-        if not self.metrics_by_day.manifest():
-            metrics = self.current_metrics()
-            self.metrics_by_day.write_partitions(metrics.repartition("metric_date"))
+                self.customers_by_day.write_all(by_run_date(self.current_customers()))
+            self._zone_matches_customers = False
+        if not self._is_newer(self.metrics_by_day, self.metrics):
+            self.metrics_by_day.write_all(self.current_metrics())
+
+    @staticmethod
+    def _is_newer(by_day: PartitionedZone, table: BucketedTable | SnapshotTable) -> bool:
+        """Whether rollbacks changed a table since its last load, so that its days are current."""
+        return by_day.exists() and by_day.changed_at() >= table.changed_at()
 
     def current_customers(self) -> DataFrame:
-        if self.customers_by_day.manifest():
-            return self.customers_by_day.read().select(*WAREHOUSE_COLUMNS)
+        if self._is_newer(self.customers_by_day, self.customers):
+            rows = self.customers_by_day.read()
+            return self.spark.createDataFrame([], WAREHOUSE_CUSTOMERS) if rows is None else rows.select(*WAREHOUSE_COLUMNS)
         return super().current_customers()
 
+    def change_customers(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self._is_newer(self.customers_by_day, self.customers):
+            return self.customers.write(change(self.current_customers()))
+        return super().change_customers(keys, change)
+
     def current_metrics(self) -> DataFrame:
-        if self.metrics_by_day.manifest():
+        if self._is_newer(self.metrics_by_day, self.metrics):
             rows = self.metrics_by_day.read()
             if rows is None:
                 return self.spark.createDataFrame([], CUSTOMER_METRICS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,19 @@ from dayloom.operators import quality, warehouse
 from dayloom.plans.customer_etl import enriched, raw_customers
 from dayloom.schemas import CUSTOMER_METRICS, DQ_CHECKS, METRIC_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_CUSTOMERS
 from dayloom.session import run_root, use_utc
+from dayloom.sources.buckets import BucketedTable
 from dayloom.sources.store import SnapshotTable
 from dayloom.sources.tables import read_table
 
 
 class Warehouse:
-    """The warehouse tables of one environment, each a snapshot table below ``root``."""
+    """The warehouse tables of one environment below ``root``; customers are kept in buckets."""
 
     def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
         self.spark = spark
         self.root = root
-        self.customers = SnapshotTable(spark, root, "customers")
+        self.customers = BucketedTable(spark, root, "customers", "customer_id", WAREHOUSE_CUSTOMERS)
         self.metrics = SnapshotTable(spark, root, "customer_metrics")
         self.quarantine = SnapshotTable(spark, root, "quarantine")
         self.dq_checks = SnapshotTable(spark, root, "dq_checks")
@@ -36,7 +38,11 @@ class Warehouse:
 
     def current_customers(self) -> DataFrame:
         """The customers table; an absent table is created empty with its declared types."""
-        return self._read_or_empty(self.customers, WAREHOUSE_CUSTOMERS).select(*WAREHOUSE_COLUMNS)
+        return self.customers.read().select(*WAREHOUSE_COLUMNS)
+
+    def change_customers(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``change`` to the customers that share a bucket with ``keys``; return all."""
+        return self.customers.update(keys, change)
 
     def current_metrics(self) -> DataFrame:
         return self._read_or_empty(self.metrics, CUSTOMER_METRICS).select(*METRIC_COLUMNS)
@@ -53,7 +59,7 @@ class Warehouse:
 
         They are read where they lie; the first write makes the first version of its own.
         """
-        if customers is not None and not self.customers.exists():
+        if customers is not None:
             self.customers.start_from(customers.select(*WAREHOUSE_COLUMNS))
         if metrics is not None and not self.metrics.exists():
             self.metrics.start_from(metrics.select(*METRIC_COLUMNS))
@@ -61,19 +67,21 @@ class Warehouse:
             self.backup.start_from(backup.select(*WAREHOUSE_COLUMNS))
 
 
-def accepted_source(enriched_df: DataFrame, quarantine: SnapshotTable | None = None) -> DataFrame:
-    """Warehouse-shaped source rows within the column limits; rejects go to ``quarantine``."""
-    checked = quality.with_limit_reasons(enriched_df)
-    if quarantine is not None:
-        quarantine.write(checked.filter(F.size("reasons") > 0))
+def accepted_source(checked: DataFrame) -> DataFrame:
+    """Warehouse-shaped source rows of those checked that are within the column limits."""
     return warehouse.to_warehouse_schema(checked.filter(F.size("reasons") == 0))
 
 
 def load_customers(wh: Warehouse, enriched_df: DataFrame, load_ts) -> DataFrame:
-    """Upsert enriched customers into the customers table and write its new snapshot."""
-    source = accepted_source(enriched_df, wh.quarantine)
-    merged = warehouse.upsert_customers(wh.current_customers(), source, load_ts)
-    return wh.customers.write(merged)
+    """Upsert enriched customers into the customers table; quarantine those that don't fit.
+
+    The checked rows are stored first, since the quarantine, the choice of buckets and the
+    merge all read them.
+    """
+    checked = SnapshotTable(wh.spark, wh.root, "checked_load").write(quality.with_limit_reasons(enriched_df))
+    wh.quarantine.write(checked.filter(F.size("reasons") > 0))
+    source = accepted_source(checked)
+    return wh.change_customers(source, lambda held: warehouse.upsert_customers(held, source, load_ts))
 
 
 def load_metrics(wh: Warehouse, customers: DataFrame, d) -> DataFrame:
@@ -108,7 +116,7 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shaped_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched raw customers within the column limits, shaped for the warehouse."""
-    return accepted_source(enriched(spark, data_dir))
+    return accepted_source(quality.with_limit_reasons(enriched(spark, data_dir)))
 
 
 def check_column_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,25 @@ RAW_CUSTOMERS = T.StructType(
 )
 RAW_COLUMNS = [f.name for f in RAW_CUSTOMERS.fields]
 
+# Records of landed files, and the lines of these files that are no records.
+INGESTED_RECORDS = T.StructType(
+    [
+        T.StructField("source_name", T.StringType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        *RAW_CUSTOMERS.fields,
+    ]
+)
+REJECTED_LINES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("source_name", T.StringType()),
+    ]
+)
+
 MONEY = T.DecimalType(10, 2)
 METRIC_TOTAL = T.DecimalType(15, 2)
 PERCENT = T.DecimalType(5, 2)

@@ -45,6 +45,11 @@ def new_run_id(prefix: str = "run") -> str:
     return f"{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def run_time(run_id: str) -> int:
+    """The epoch milliseconds in a name made by ``new_run_id``."""
+    return int(run_id.split("-")[1])
+
+
 def run_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/dayloom/{job}/{new_run_id()}"

@@ -18,7 +18,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.session import new_run_id
+from dayloom.session import new_run_id, run_time
 
 # Spark's folder name for a NULL partition value.
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
@@ -126,6 +126,11 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._given is not None or self.latest_path() is not None
 
+    def changed_at(self) -> int:
+        """When the last version was written, in epoch milliseconds; 0 if there is none."""
+        path = self.latest_path()
+        return run_time(path.rsplit("/", 1)[1]) if path else 0
+
     def read(self) -> DataFrame:
         path = self.latest_path()
         if path is None and self._given is not None:
@@ -195,17 +200,27 @@ class PartitionedZone:
         )
         self._current = {k: list(v) for k, v in manifest.items()}
 
-    def start_from(self, df: DataFrame) -> None:
+    def exists(self) -> bool:
+        """Whether the zone was ever written, even if no partition is live."""
+        return bool(self._current) or bool(self._manifest_names())
+
+    def changed_at(self) -> int:
+        """When the zone last changed, in epoch milliseconds; 0 if it never did."""
+        names = self._manifest_names()
+        return run_time(names[-1]) if names else 0
+
+    def start_from(self, df: DataFrame, values: list[str] | None = None) -> None:
         """Let the rows of ``df``, a table stored elsewhere, be the zone's first partitions.
 
-        Only the distinct partition values are looked up; no row is copied. A later process
-        has to name the table again before it reads the zone.
+        Only the distinct partition values are looked up, unless ``values`` names them; no row
+        is copied. A later process has to name the table again before it reads the zone.
         """
         name = f"given:{self.path}"
         self.given[name] = df
-        if not self.manifest():
-            values = df.select(F.col(self.column).cast("string")).distinct().collect()
-            self._commit({HIVE_NULL if v is None else quote(v, safe=" "): [name] for (v,) in values})
+        if not self.exists():
+            if values is None:
+                values = [v for (v,) in df.select(F.col(self.column).cast("string")).distinct().collect()]
+            self._commit({HIVE_NULL if v is None else quote(v, safe=" "): [name] for v in values})
 
     def _rows(self, folder: str) -> DataFrame:
         if not folder.startswith("given:"):
@@ -282,6 +297,10 @@ class PartitionedZone:
         self.change(drop=values, replace=df)
         return sorted(self.manifest())
 
+    def write_all(self, df: DataFrame) -> None:
+        """Let ``df``'s rows replace every partition."""
+        self.change(drop=list(self.manifest()), replace=df)
+
     def read_written(self, df: DataFrame, values: list[str]) -> DataFrame:
         """The partitions ``values`` after ``df`` was written to them; no rows if it had none."""
         rows = self.read(values)

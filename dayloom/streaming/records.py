@@ -9,9 +9,18 @@ from dayloom.operators import alerts, transactions
 from dayloom.operators.customers import clean_customers, latest_versions
 from dayloom.plans import ingest_jobs
 from dayloom.plans.transaction_jobs import RUN_DAY
-from dayloom.schemas import ALERT_PAYLOADS, CUSTOMER_TRANSACTIONS, INCOMING_FILES, RAW_COLUMNS, RAW_CUSTOMERS
+from dayloom.schemas import (
+    ALERT_PAYLOADS,
+    CUSTOMER_TRANSACTIONS,
+    INCOMING_FILES,
+    INGESTED_RECORDS,
+    RAW_COLUMNS,
+    RAW_CUSTOMERS,
+    REJECTED_LINES,
+)
 from dayloom.session import new_run_id, run_root
 from dayloom.sources import files
+from dayloom.sources.buckets import BucketedTable
 from dayloom.sources.store import PartitionedZone, SnapshotTable
 from dayloom.streaming.common import BatchLedger, run_available, table_stream
 
@@ -29,48 +38,49 @@ def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
 # Cleaned customers --------------------------------------------------------------------
 
 
-def stream_clean_customers(raw: DataFrame, winners: SnapshotTable, checkpoint: str) -> None:
+def stream_clean_customers(raw: DataFrame, winners: BucketedTable, checkpoint: str) -> None:
     """Keep ``winners`` equal to the winning raw version of every id seen so far.
 
     Each batch's winners are merged with the stored ones by the same rule that cleaning
     uses, so batch boundaries and arrival order do not matter and a replayed batch changes
-    nothing. The stored rows are raw, because the rule compares raw values; the cleaned
+    nothing. Only the buckets of ids in the batch are rewritten. The stored rows are raw, because the rule compares raw values; the cleaned
     zone is ``clean_customers`` over them.
     """
-    spark = raw.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_versions(batch.filter(F.col("id").isNotNull()).select(*RAW_COLUMNS))
-        current = winners.read() if winners.exists() else spark.createDataFrame([], RAW_CUSTOMERS)
-        winners.write(latest_versions(current.unionByName(incoming)))
+        winners.update(incoming.select("id"), lambda held: latest_versions(held.unionByName(incoming)))
 
     _run_batches(raw, checkpoint, merge)
 
 
 def stream_clean_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "stream-clean")
-    winners = SnapshotTable(spark, root, "raw_winners")
+    winners = BucketedTable(spark, root, "raw_winners", "id", RAW_CUSTOMERS)
     stream_clean_customers(table_stream(spark, data_dir, "raw_customers", RAW_CUSTOMERS), winners, f"{root}/checkpoint")
-    cleaned = SnapshotTable(spark, root, "cleaned")
-    source = winners.read() if winners.exists() else spark.createDataFrame([], RAW_CUSTOMERS)
-    return cleaned.write(clean_customers(source))
+    return SnapshotTable(spark, root, "cleaned").write(clean_customers(winners.read()))
 
 
 # File ingest --------------------------------------------------------------------------
 
 
+def ingested_records(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, "ingested_records", "path", INGESTED_RECORDS)
+
+
 def stream_ingest(file_versions: DataFrame, root: str, checkpoint: str) -> None:
     """Run the file ingest flow on each batch of newly found file versions.
 
     A version lands when it is newer than the landed version of its path; its path's
-    records are then replaced by the new version's. The raw landing zone keeps one file
-    per path, partitioned by source, and only the sources a batch touches are rewritten.
+    records are then replaced by the new version's, and only buckets of such paths are
+    rewritten. The raw landing zone keeps one file per path, partitioned by source, and only
+    the sources a batch touches are rewritten.
     Replaying a finished batch finds nothing newer, so it changes nothing.
     """
     spark = file_versions.sparkSession
-    records = SnapshotTable(spark, root, "ingested_records")
+    records = ingested_records(spark, root)
     raw_zone = PartitionedZone(spark, root, "landed_files", "source_name")
-    quarantine = SnapshotTable(spark, root, "ingest_quarantine")
+    quarantine = BucketedTable(spark, root, "ingest_quarantine", "path", REJECTED_LINES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = files.latest_versions(files.picked_up(batch)).withColumn(
@@ -87,11 +97,9 @@ def stream_ingest(file_versions: DataFrame, root: str, checkpoint: str) -> None:
         if newer.isEmpty():
             return
         new_records, rejected = ingest_jobs.ingest_versions(newer.drop("source_name"))
-        current = records.read() if records.exists() else spark.createDataFrame([], new_records.schema)
-        merged = current.join(newer.select("path"), "path", "left_anti").unionByName(new_records)
-        records.write(merged)
-        earlier = quarantine.read() if quarantine.exists() else spark.createDataFrame([], rejected.schema)
-        quarantine.write(earlier.join(newer.select("path"), "path", "left_anti").unionByName(rejected))
+        paths = newer.select("path")
+        for table, rows in ((records, new_records), (quarantine, rejected)):
+            table.update(paths, lambda held, rows=rows: held.join(paths, "path", "left_anti").unionByName(rows))
         # The landing zone decides what is new, so it comes last: a batch that stops before
         # this point is replayed in full.
         touched = [r.source_name for r in newer.select("source_name").distinct().collect()]
@@ -107,10 +115,7 @@ def stream_ingest(file_versions: DataFrame, root: str, checkpoint: str) -> None:
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "stream-ingest")
     stream_ingest(table_stream(spark, data_dir, "incoming_files", INCOMING_FILES), root, f"{root}/checkpoint")
-    records = SnapshotTable(spark, root, "ingested_records")
-    if not records.exists():
-        return spark.createDataFrame([], "source_name string, route string, path string, modified_at timestamp")
-    return records.read().select(*ingest_jobs.INGEST_COLUMNS)
+    return ingested_records(spark, root).read().select(*ingest_jobs.INGEST_COLUMNS)
 
 
 # Transactions -------------------------------------------------------------------------

@@ -36,7 +36,7 @@ def test_ingest_stream_replays_a_batch_that_stopped(spark, scratch_dir, monkeypa
         records.stream_ingest(stream(), root, f"{root}/checkpoint")
     monkeypatch.setattr(PartitionedZone, "write_partitions", write)
     records.stream_ingest(stream(), root, f"{root}/checkpoint")
-    assert SnapshotTable(spark, root, "ingested_records").read().count() == 1
+    assert records.ingested_records(spark, root).read().count() == 1
     assert PartitionedZone(spark, root, "landed_files", "source_name").read().count() == 1
 
 

@@ -121,7 +121,7 @@ def test_rolling_back_a_day_copies_no_other_day(spark, sf001):
     customers = store.current_customers()
     after = jobs.rollback_day(store, jobs.ROLLBACK_DAY, 1)
     kept = rollback.delete_load(customers, jobs.ROLLBACK_DAY)
-    assert not store.customers.versions() and not list_dirs(spark, f"{store.live_zone.path}/data")
+    assert not list_dirs(spark, f"{store.customers.path}/data") and not list_dirs(spark, f"{store.live_zone.path}/data")
     folders = list_dirs(spark, f"{store.customers_by_day.path}/data")
     written = sum(spark.read.parquet(f"{store.customers_by_day.path}/data/{f}").count() for f in folders)
     assert 0 < written == after.count() - kept.count() < kept.count() / 10

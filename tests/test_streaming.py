@@ -11,6 +11,7 @@ from dayloom.plans import alerting, customer_etl, ingest_jobs, log_jobs, transac
 from dayloom.operators import logs, transactions
 from dayloom.schemas import ALERT_PAYLOADS, CUSTOMER_TRANSACTIONS, INCOMING_FILES, LOG_LINES, RAW_CUSTOMERS
 from dayloom.session import run_root
+from dayloom.sources.buckets import BucketedTable
 from dayloom.sources.store import SnapshotTable
 from dayloom.streaming import logs as slogs
 from dayloom.streaming import records as srec
@@ -75,7 +76,7 @@ def test_stream_error_counts_after_restart(spark, sf001, arrivals):
 
 def test_stream_clean_equals_batch_clean(spark, sf001, arrivals):
     root = run_root(spark, "t-stream-clean")
-    winners = SnapshotTable(spark, root, "w")
+    winners = BucketedTable(spark, root, "w", "id", RAW_CUSTOMERS)
     run = lambda s: srec.stream_clean_customers(s, winners, f"{root}/ckpt")
     in_two_rounds(spark, sf001, "raw_customers", RAW_CUSTOMERS, arrivals, run)
     from dayloom.operators.customers import clean_customers
@@ -109,7 +110,7 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001, arrivals):
     root = run_root(spark, "t-stream-ingest")
     run = lambda s: srec.stream_ingest(s, root, f"{root}/ckpt")
     in_two_rounds(spark, sf001, "incoming_files", INCOMING_FILES, arrivals, run)
-    got = SnapshotTable(spark, root, "ingested_records").read().select(*ingest_jobs.INGEST_COLUMNS)
+    got = srec.ingested_records(spark, root).read().select(*ingest_jobs.INGEST_COLUMNS)
     assert spark_rows(got) == spark_rows(ingest_jobs.ingest_incoming_files_job(spark, sf001))
 
 
