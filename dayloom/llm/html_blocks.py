@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
+from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 TOKEN = re.compile(
@@ -24,11 +27,18 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+#: Elements whose text is a control, a fallback or a template, and never shown as text.
+TEXTLESS = frozenset("button datalist noscript select template textarea".split())
+#: Rows that the names on a path are hashed to.
+PATH_ROWS = 1024
+
+#: How often each row occurs on a path. A path has at most PATH_ROWS of them, however deep it is.
+Path = tuple[tuple[int, int], ...]
 
 
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]
+    path: Path
     linked: float
 
 
@@ -38,14 +48,24 @@ def path_names(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *(f".{word}" for word in re.split(r"[^a-z0-9]+", named.lower()) if word))
 
 
+def path_row(name: str) -> int:
+    return zlib.crc32(name.encode()) % PATH_ROWS
+
+
+def path_of(names: Iterable[str]) -> Path:
+    return tuple(Counter(map(path_row, names)).items())
+
+
 def page_blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order, character references decoded, white space single.
 
-    ``linked`` is the share of a block's characters inside links. Scripts, styles and
-    comments have no text; unclosed elements end with those around them.
+    ``linked`` is the share of a block's characters inside links. Scripts, styles,
+    comments and form controls have no text; unclosed elements end with those around them.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, list[int]]] = []
+    open_tags: Counter[str] = Counter()
+    open_rows: dict[int, int] = {}
     parts: list[str] = []
     in_link, link_characters, at = False, 0, 0
 
@@ -60,12 +80,20 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal link_characters
         if parts:
             text = " ".join("".join(parts).split())
-            if text:
-                path = tuple(name for _, names in stack for name in names)
-                blocks.append(Block(text, path, min(1.0, link_characters / len(text))))
+            if text and not any(open_tags[tag] for tag in TEXTLESS):
+                blocks.append(Block(text, tuple(open_rows.items()), min(1.0, link_characters / len(text))))
             parts.clear()
             link_characters = 0
 
+    def end_last() -> str:
+        tag, rows = stack.pop()
+        open_tags[tag] -= 1
+        for row in rows:
+            open_rows[row] -= 1
+            if not open_rows[row]:
+                del open_rows[row]
+        return tag
+
     for token in TOKEN.finditer(page):
         text_until(token.start())
         at = token.end()
@@ -79,14 +107,16 @@ def page_blocks(page: str) -> list[Block]:
             continue
         finish()
         if token["end"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            while open_tags[tag] and end_last() != tag:
+                pass
         elif tag not in VOID:
             if tag in SELF_ENDING and stack and stack[-1][0] == tag:
-                stack.pop()
-            stack.append((tag, path_names(tag, token["attributes"])))
+                end_last()
+            rows = [path_row(name) for name in path_names(tag, token["attributes"])]
+            stack.append((tag, rows))
+            open_tags[tag] += 1
+            for row in rows:
+                open_rows[row] = open_rows.get(row, 0) + 1
     text_until(len(page))
     finish()
     return blocks

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import random
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,39 +16,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm.html_blocks import page_blocks
+from dayloom.llm.html_blocks import PATH_ROWS, Path, page_blocks, path_of
 from dayloom.llm.training_pages import training_page
 from dayloom.llm.words import LOWER, hash_words, split_words
 from dayloom.sources.tables import read_table
 
-PATH_ROWS, WORD_ROWS, WIDTH, HIDDEN = 1024, 256, 12, 12
+WORD_ROWS, WIDTH, HIDDEN = 256, 12, 12
 TRAINING_PAGES, BATCH, EPOCHS, RATE = 600, 50, 12, 0.02
 #: Blocks that are labelled together; a longer page is labelled alone.
 CELLS = 1 << 14
 
 
-def block_inputs(texts: list[str], paths: list[tuple[str, ...]], linked: list[float]) -> tuple:
-    """Path rows and word rows with the block each belongs to, and plain measures."""
-    rows = [zlib.crc32(name.encode()) % PATH_ROWS for path in paths for name in path]
-    path_of = np.repeat(np.arange(len(paths)), [len(path) for path in paths])
+def block_inputs(texts: list[str], paths: list[Path], linked: list[float]) -> tuple:
+    """Path rows and word rows, each with its block and how often it counts, and plain measures."""
+    rows = np.array([entry for path in paths for entry in path], np.int64).reshape(-1, 2)
+    on_path = rows[:, 0], np.repeat(np.arange(len(paths)), [len(path) for path in paths]), rows[:, 1]
     words = split_words(pa.array(texts, pa.string()))
     word_rows = (hash_words(words, LOWER) % np.uint64(WORD_ROWS)).astype(np.int64)
     count = np.diff(words.first)
     measures = np.stack([np.log1p(count) / 4, np.array(linked, float), np.ones(len(texts))], axis=1)
-    return np.array(rows, np.int64), path_of, word_rows, np.repeat(np.arange(len(texts)), count), measures
+    return on_path, (word_rows, np.repeat(np.arange(len(texts)), count), np.ones(len(word_rows))), measures
 
 
-def _mean_rows(table: np.ndarray, rows: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
-    out = np.stack([np.bincount(of, table[rows, k], minlength=n) for k in range(table.shape[1])], axis=1)
-    return out / np.maximum(np.bincount(of, minlength=n), 1)[:, None]
+def _mean_rows(table: np.ndarray, rows: np.ndarray, of: np.ndarray, times: np.ndarray, n: int) -> np.ndarray:
+    out = np.stack([np.bincount(of, table[rows, k] * times, minlength=n) for k in range(table.shape[1])], axis=1)
+    return out / np.maximum(np.bincount(of, times, minlength=n), 1)[:, None]
 
 
 def _vectors(model: dict, inputs: tuple) -> np.ndarray:
-    rows, path_of, word_rows, word_of, measures = inputs
+    on_path, words, measures = inputs
     n = len(measures)
-    return np.concatenate(
-        [_mean_rows(model["path"], rows, path_of, n) * 4, _mean_rows(model["word"], word_rows, word_of, n), measures], axis=1
-    )
+    return np.concatenate([_mean_rows(model["path"], *on_path, n) * 4, _mean_rows(model["word"], *words, n), measures], axis=1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -130,7 +127,7 @@ def train_labeller(seed: int = 0) -> dict[str, np.ndarray]:
     for _ in range(EPOCHS):
         for chosen in np.array_split(numbers.permutation(len(pages)), len(pages) // BATCH):
             blocks = [block for p in chosen for block in pages[p]]
-            inputs = block_inputs([b[0] for b in blocks], [b[1] for b in blocks], [b[2] for b in blocks])
+            inputs = block_inputs([b[0] for b in blocks], [path_of(b[1]) for b in blocks], [b[2] for b in blocks])
             label = np.array([b[3] for b in blocks])
             gradient = _gradient(model, inputs, np.array([len(pages[p]) for p in chosen]), label)
             k += 1
@@ -144,7 +141,7 @@ def train_labeller(seed: int = 0) -> dict[str, np.ndarray]:
 
 def _gradient(model: dict, inputs: tuple, lengths: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
     """The slope of the mean log loss by each part of the model."""
-    rows, path_of, word_rows, word_of, _ = inputs
+    on_path, words, _ = inputs
     x, mask, step, page = _padded(_vectors(model, inputs), lengths)
     ahead, memory_ahead = _lstm(x, mask, model["ahead"])
     back, memory_back = _lstm(x[::-1], mask[::-1], model["back"])
@@ -156,10 +153,10 @@ def _gradient(model: dict, inputs: tuple, lengths: np.ndarray, label: np.ndarray
     input_back, by_back = _lstm_gradient(by_state[::-1, :, HIDDEN : 2 * HIDDEN], memory_back, model["back"])
     by_vector = (input_ahead + input_back[::-1] + by_state[:, :, 2 * HIDDEN :])[step, page]
     out = {"ahead": by_ahead, "back": by_back, "out": states[step, page].T @ error}
-    for name, used, of, low, scale in (("path", rows, path_of, 0, 4), ("word", word_rows, word_of, WIDTH, 1)):
-        share = scale * by_vector[:, low : low + WIDTH] / np.maximum(np.bincount(of, minlength=len(label)), 1)[:, None]
+    for name, (used, of, times), low, scale in (("path", on_path, 0, 4), ("word", words, WIDTH, 1)):
+        share = scale * by_vector[:, low : low + WIDTH] / np.maximum(np.bincount(of, times, minlength=len(label)), 1)[:, None]
         out[name] = np.stack(
-            [np.bincount(used, share[of, k], minlength=len(model[name])) for k in range(WIDTH)], axis=1
+            [np.bincount(used, share[of, k] * times, minlength=len(model[name])) for k in range(WIDTH)], axis=1
         )
     return out
 
@@ -181,7 +178,10 @@ def page_texts(pages: list[str], model: dict) -> list[str]:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) of every row of ``pages``; null or textless html gives an empty text."""
+    """(page_id, url, text) of every row of ``pages``; null or textless html gives an empty text.
+
+    Repeated rows each give a row, an empty table gives none, and other columns are ignored.
+    """
     model = train_labeller()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,9 +40,11 @@ def _attributes(random: random.Random, names: list[str]) -> tuple[str, ...]:
 def _other(random: random.Random, part: str, around: tuple[str, ...]) -> list[tuple]:
     tags, names, typical = PARTS[part]
     tag = random.choice(tags.split())
+    if random.random() < 0.2:
+        around, tag = (*around, "table", "tr"), "td"
     telling = tag in ("nav", "header", "footer", "aside", "form") and random.random() < 0.6
     path = (*around, tag, *(() if telling else _attributes(random, names.split())))
-    inner = {"menu": [("ul", "li"), ("li",), ("a",)], "comments": [("div", "p"), ("li", "p"), ("p",), ()]}
+    inner = {"menu": [("ul", "li"), ("li",), ()], "comments": [("div", "p"), ("li", "p"), ("p",), ()]}
     rows = []
     for _ in range(random.choice([1, 1, 2, 4, 6]) if part != "menu" else random.randint(2, 9)):
         words = random.randint(1, 3) if part == "menu" else random.randint(2, 40)
@@ -53,7 +55,7 @@ def _other(random: random.Random, part: str, around: tuple[str, ...]) -> list[tu
 
 def training_page(random: random.Random) -> list[tuple[str, tuple[str, ...], float, int]]:
     """Blocks of one page: text, path, share of linked characters, and 1 for main text."""
-    body = ("html", "body", *random.choice([(), (), ("div",), ("div", ".wrapper"), ("div", ".container")]))
+    body = ("html", "body", *random.choice([(), (), ("div",), ("div", ".wrapper"), ("div", ".container"), ("table", "tr", "td")]))
     tag = random.choice(ARTICLES)
     inside = body if tag == "body" else (*body, tag)
     if tag in ("div", "section") or random.random() < 0.2:
