@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dayloom.plans import late_records
+from dayloom.plans import late_records, source_audits
 from dayloom.plans.ingest_jobs import incoming_files, ingest_incoming
 from dayloom.schemas import API_RESPONSES, CUSTOMER_TRANSACTIONS, INCOMING_FILES, RAW_CUSTOMERS
 from dayloom.sources.store import SnapshotTable
@@ -53,3 +53,8 @@ def test_misnamed_file_is_set_aside_with_its_text(spark, data):
 def test_late_records_are_applied_beside_a_misnamed_file(spark, data):
     changed = late_records.apply_late_records_job(spark, data).collect()
     assert [(r.customer_id, r.change) for r in changed] == [(7, "insert")]
+
+
+def test_golden_customers_beside_a_misnamed_file(spark, data):
+    golden = source_audits.build_golden_customers_job(spark, data).collect()
+    assert sorted((r.person_id, r.transactions) for r in golden) == [(2, 0), (7, 1)]
