@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dayloom.plans import late_records, source_audits
+from dayloom.plans import late_records, pipeline, source_audits
 from dayloom.plans.ingest_jobs import incoming_files, ingest_incoming
-from dayloom.schemas import API_RESPONSES, CUSTOMER_TRANSACTIONS, INCOMING_FILES, RAW_CUSTOMERS
+from dayloom.schemas import API_RESPONSES, CUSTOMER_METRICS, CUSTOMER_TRANSACTIONS, INCOMING_FILES, RAW_CUSTOMERS, WAREHOUSE_CUSTOMERS
 from dayloom.sources.store import SnapshotTable
 
 UPDATED = dt.datetime(2026, 3, 14, 12, tzinfo=dt.timezone.utc)
@@ -37,6 +37,9 @@ def data(spark, scratch_dir) -> str:
         "raw_customers": ([(2, "Another Person", None, None, UPDATED, UPDATED, "active", 1.0)], RAW_CUSTOMERS),
         "api_responses": ([("http://api.example/1", LANDED, 200, page)], API_RESPONSES),
         "customer_transactions": ([(7, 5.0, UPDATED, "books")], CUSTOMER_TRANSACTIONS),
+        "warehouse_customers": ([], WAREHOUSE_CUSTOMERS),
+        "customers_backup": ([], WAREHOUSE_CUSTOMERS),
+        "customer_metrics": ([], CUSTOMER_METRICS),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
@@ -58,3 +61,7 @@ def test_late_records_are_applied_beside_a_misnamed_file(spark, data):
 def test_golden_customers_beside_a_misnamed_file(spark, data):
     golden = source_audits.build_golden_customers_job(spark, data).collect()
     assert sorted((r.person_id, r.transactions) for r in golden) == [(2, 0), (7, 1)]
+
+
+def test_daily_load_beside_a_misnamed_file(spark, data):
+    assert sorted(r.customer_id for r in pipeline.daily_load_job(spark, data).collect()) == [2, 7]
