@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dayloom.plans import late_records, pipeline, source_audits
+from dayloom.plans import ingest_jobs, late_records, pipeline, source_audits
 from dayloom.plans.ingest_jobs import incoming_files, ingest_incoming
 from dayloom.schemas import API_RESPONSES, CUSTOMER_METRICS, CUSTOMER_TRANSACTIONS, INCOMING_FILES, RAW_CUSTOMERS, WAREHOUSE_CUSTOMERS
 from dayloom.sources.store import SnapshotTable
@@ -65,3 +65,9 @@ def test_golden_customers_beside_a_misnamed_file(spark, data):
 
 def test_daily_load_beside_a_misnamed_file(spark, data):
     assert sorted(r.customer_id for r in pipeline.daily_load_job(spark, data).collect()) == [2, 7]
+
+
+def test_audit_counts_a_misnamed_file_but_no_lines_of_it(spark, data):
+    audit = [r.asDict() for r in ingest_jobs.file_ingest_audit_job(spark, data).collect()]
+    assert audit == [{"source_name": "shop", "versions": 2, "picked_up": 2, "ignored": 0, "replaced": 0,
+                      "landed_files": 2, "records": 1, "rejected_lines": 0}]
