@@ -71,3 +71,8 @@ def test_audit_counts_a_misnamed_file_but_no_lines_of_it(spark, data):
     audit = [r.asDict() for r in ingest_jobs.file_ingest_audit_job(spark, data).collect()]
     assert audit == [{"source_name": "shop", "versions": 2, "picked_up": 2, "ignored": 0, "replaced": 0,
                       "landed_files": 2, "records": 1, "rejected_lines": 0}]
+
+
+def test_ingest_beside_a_misnamed_file(spark, data):
+    records = ingest_jobs.ingest_incoming_files_job(spark, data).collect()
+    assert [(r.source_name, r.route, r.id) for r in records] == [("shop", "customer", 7)]
