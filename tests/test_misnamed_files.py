@@ -76,3 +76,8 @@ def test_audit_counts_a_misnamed_file_but_no_lines_of_it(spark, data):
 def test_ingest_beside_a_misnamed_file(spark, data):
     records = ingest_jobs.ingest_incoming_files_job(spark, data).collect()
     assert [(r.source_name, r.route, r.id) for r in records] == [("shop", "customer", 7)]
+
+
+def test_identities_beside_a_misnamed_file(spark, data):
+    linked = source_audits.link_customer_identities_job(spark, data).collect()
+    assert sorted((r.id, r.person_id, r.ids_of_person) for r in linked) == [(2, 2, 1), (7, 7, 1)]
