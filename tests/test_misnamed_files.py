@@ -81,3 +81,8 @@ def test_ingest_beside_a_misnamed_file(spark, data):
 def test_identities_beside_a_misnamed_file(spark, data):
     linked = source_audits.link_customer_identities_job(spark, data).collect()
     assert sorted((r.id, r.person_id, r.ids_of_person) for r in linked) == [(2, 2, 1), (7, 7, 1)]
+
+
+def test_loads_to_rerun_beside_a_misnamed_file(spark, data):
+    missed = source_audits.loads_to_rerun_job(spark, data).collect()
+    assert [(r.run_date, r.missed_changes, r.customers) for r in missed] == [(dt.date(2026, 3, 15), 1, 1)]
