@@ -86,3 +86,8 @@ def test_identities_beside_a_misnamed_file(spark, data):
 def test_loads_to_rerun_beside_a_misnamed_file(spark, data):
     missed = source_audits.loads_to_rerun_job(spark, data).collect()
     assert [(r.run_date, r.missed_changes, r.customers) for r in missed] == [(dt.date(2026, 3, 15), 1, 1)]
+
+
+def test_merged_sources_beside_a_misnamed_file(spark, data):
+    merged = ingest_jobs.merge_sources_job(spark, data).collect()
+    assert sorted((r.source_name, r.id) for r in merged) == [("database", 2), ("files", 7)]
