@@ -91,3 +91,8 @@ def test_loads_to_rerun_beside_a_misnamed_file(spark, data):
 def test_merged_sources_beside_a_misnamed_file(spark, data):
     merged = ingest_jobs.merge_sources_job(spark, data).collect()
     assert sorted((r.source_name, r.id) for r in merged) == [("database", 2), ("files", 7)]
+
+
+def test_reconciled_sources_beside_a_misnamed_file(spark, data):
+    found = source_audits.reconcile_sources_job(spark, data).collect()
+    assert sorted((r.id, r.sources) for r in found) == [(2, ["database"]), (7, ["files"])]
