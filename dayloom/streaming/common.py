@@ -12,13 +12,15 @@ from dayloom.sources.store import SnapshotTable
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Files of table ``name`` arriving in ``folder``: ``<name>.parquet`` or ``<name>-*.parquet``."""
+    """Files of table ``name`` arriving in ``folder``: ``<name>.parquet`` or ``<name>-*.parquet``.
+
+    Each of these may also be a folder of Parquet files, as Spark writes tables.
+    """
     use_utc(spark)
-    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

@@ -60,8 +60,11 @@ def stream_error_counts(lines: DataFrame, results: SnapshotTable, checkpoint: st
 
 def stream_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "stream-logs")
-    stream_logs(table_stream(spark, data_dir, "log_lines", LOG_LINES), f"{root}/etl_logs", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/etl_logs").select(*INDEXED_COLUMNS)
+    lines = table_stream(spark, data_dir, "log_lines", LOG_LINES)
+    stream_logs(lines, f"{root}/etl_logs", f"{root}/checkpoint")
+    # Without any line there is no file to take the schema from.
+    schema = logs.index_logs(logs.parse_logs(lines)).schema
+    return spark.read.schema(schema).parquet(f"{root}/etl_logs").select(*INDEXED_COLUMNS)
 
 
 def stream_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

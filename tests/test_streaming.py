@@ -121,3 +121,14 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001, arrivals):
 ])
 def test_stream_jobs_over_whole_tables(spark, sf001, job, batch):
     assert spark_rows(job(spark, sf001)) == spark_rows(batch(spark, sf001))
+
+
+@pytest.mark.parametrize("rows", [12, 0])
+def test_streams_read_tables_that_are_folders(spark, scratch_dir, rows):
+    # The log lines are made up.
+    text = F.format_string("2026-03-0%d 10:00:00 ERROR - made up", F.col("id") % 3 + 1)
+    lines = spark.range(rows).select(F.lit("/logs/a.log").alias("path"), text.alias("line"), F.current_timestamp().alias("ingested_at"))
+    lines.repartition(3).write.parquet(f"{scratch_dir}/log_lines.parquet")
+    streamed = slogs.stream_logs_job(spark, scratch_dir)
+    assert streamed.count() == rows
+    assert spark_rows(streamed) == spark_rows(log_jobs.indexed(spark, scratch_dir).select(*streamed.columns))
