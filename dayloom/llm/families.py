@@ -53,6 +53,7 @@ def pairs_apart(rows: DataFrame, on: str, label: str, values: list[str], scratch
     counts = rows.groupBy(on, label).agg(F.count("*").alias("n"))
     main = counts.groupBy(on).agg(F.max(F.struct("n", label))[label].alias("main"), F.count("*").alias("labels"))
     mixed = scratch.save(rows.join(main.filter("labels > 1").drop("labels"), on), name)
+    scratch.free_shuffles()
     row = F.struct("node", *values)
     x = mixed.filter(F.col(label) != F.col("main")).select(on, row.alias("p"), F.col("root").alias("p_root"), F.col(label).alias("p_label"))
     y = mixed.select(on, row.alias("q"), F.col("root").alias("q_root"), F.col(label).alias("q_label"), "main")

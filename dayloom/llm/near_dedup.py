@@ -233,6 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("signature", "node", "size", "beyond"),
         "shared",
     )
+    scratch.free_shuffles()
     links = _all_links(keyed, nodes, shared, scratch)
     roots = connected_components(links, scratch, "all")
     found = nodes.join(roots, "node", "left").select("node", "lowest", F.coalesce("root", "node").alias("component"))
@@ -270,6 +271,7 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
         ends = labelled.groupBy("signature").agg(low, F.max("root").alias("high")).filter("low.root < high")
         ends = scratch.save(ends.select("signature", "low"), f"ends-{turn}")
         apart = scratch.save(labelled.join(ends, "signature").distinct(), f"apart-{turn}")
+        scratch.drop(f"ends-{turn}")
         proposed = (
             apart.filter("root <> low.root")
             .groupBy(
@@ -290,7 +292,7 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
         tried = partners if tried is None else tried.union(partners)
         if not grown:
             break
-        scratch.drop(f"apart-{turn}", f"ends-{turn}")
+        scratch.drop(f"apart-{turn}")
 
     return links.union(_remaining_links(apart, tried, keyed, nodes, scratch))
 

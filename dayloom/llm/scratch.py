@@ -35,8 +35,14 @@ class Scratch:
                 path, fs = _jvm_fs(self.spark, self.path(name))
                 fs.delete(path, True)
                 self._written.discard(name)
-        # Spark removes the shuffle files of finished steps when their plans are collected as
-        # garbage, which may otherwise be long after the disks have filled up.
+        self.free_shuffles()
+
+    def free_shuffles(self) -> None:
+        """Have Spark remove the shuffle files of finished steps now.
+
+        It does so when their plans are collected as garbage, which may otherwise be long after
+        the disks have filled up.
+        """
         self.spark.sparkContext._jvm.System.gc()
 
     def drop_others(self, *keep: str) -> None:
