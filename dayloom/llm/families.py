@@ -4,12 +4,17 @@ Members of a family share most of their shingles, so an index of shingles propos
 pairs of them. Here each member is described by its differences from the family's centre, the
 shingles that more than half of the members have. With c shingles in the centre, L lacking and
 A added ones, and o differences in common, two sets share c - L1 - L2 + o shingles. Similarity
-is therefore a question of o alone, and few members have any one difference in common.
+is therefore a question of o alone.
+
+The further two members are from the centre, the more differences they must have in common.
+So members only meet at the rarest difference they share, and only if enough of their more
+frequent ones are left there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from dayloom.llm.scratch import Scratch
@@ -22,6 +27,8 @@ FAMILY_NODES = 64
 SHINGLES_AN_ENTRY = 16
 #: Rows with one hot key are dealt to so many shares of it.
 SHARES = 64
+#: Both members have enough differences left for what they must have in common.
+CAN_MEET = "q_far <= p_reach AND p_far <= q_reach"
 
 
 def join_few(rows: DataFrame, few: DataFrame, on: str, by: str) -> DataFrame:
@@ -44,21 +51,31 @@ def find_families(apart: DataFrame) -> DataFrame:
     return join_few(open_to, popular, "family", "node").groupBy("node", "root").agg(choice)
 
 
-def pairs_apart(rows: DataFrame, on: str, label: str, values: list[str], scratch: Scratch, name: str) -> DataFrame:
+def pairs_apart(
+    rows: DataFrame, on: str, label: str, values: list[str], where: str, scratch: Scratch, name: str
+) -> DataFrame:
     """(x, y, entries) for nodes of different ``label`` and root that share ``entries`` values of ``on``.
 
     x and y are structs of node and ``values``. Rows with the most frequent label of a value
     are only met by the others there, so that a large component is never paired with itself.
+    Two rows count if ``where`` holds for their structs p and q; other columns are p_far, q_far and so on.
     """
     counts = rows.groupBy(on, label).agg(F.count("*").alias("n"))
     main = counts.groupBy(on).agg(F.max(F.struct("n", label))[label].alias("main"), F.count("*").alias("labels"))
     mixed = scratch.save(rows.join(main.filter("labels > 1").drop("labels"), on), name)
     scratch.free_shuffles()
     row = F.struct("node", *values)
-    x = mixed.filter(F.col(label) != F.col("main")).select(on, row.alias("p"), F.col("root").alias("p_root"), F.col(label).alias("p_label"))
-    y = mixed.select(on, row.alias("q"), F.col("root").alias("q_root"), F.col(label).alias("q_label"), "main")
+    other = [c for c in rows.columns if c not in (on, label, "root", "node", *values)]
+    x, y = (
+        mixed.select(
+            on, row.alias(end), F.col("root").alias(f"{end}_root"), F.col(label).alias(f"{end}_label"), "main",
+            *(F.col(c).alias(f"{end}_{c}") for c in other),
+        )
+        for end in "pq"
+    )
     once = (F.col("q_label") == F.col("main")) | (F.col("p.node") < F.col("q.node"))
-    met = x.join(y, on).filter((F.col("p_label") != F.col("q_label")) & (F.col("p_root") != F.col("q_root")) & once)
+    apart = (F.col("p_label") != F.col("q_label")) & (F.col("p_root") != F.col("q_root")) & once
+    met = x.filter("p_label <> main").drop("main").join(y, on).filter(apart & F.expr(where))
     return met.groupBy(F.least("p", "q").alias("x"), F.greatest("p", "q").alias("y")).agg(F.count("*").alias("entries"))
 
 
@@ -101,9 +118,32 @@ def family_links(members: DataFrame, percent: int, scratch: Scratch) -> tuple[Da
         differing.withColumn("label", F.when(F.col("linked"), F.col("nearest.root")).otherwise(F.col("root"))), "placed"
     )
     to_nearest = differing.filter(F.col("linked") & (F.col("node") != F.col("nearest.node")))
+    rows = scratch.save(_meeting_rows(differing, percent), "meeting")
+    pairs = pairs_apart(rows, "difference", "label", [], CAN_MEET, scratch, "shared-differences")
+    described = differing.select("node", "far", "room", "differences")
+    both = (
+        pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .join(described.toDF("a", "far_a", "room", "differences_a"), "a")
+        .join(described.drop("room").toDF("b", "far_b", "differences_b"), "b")
+    )
+    common = F.size(F.array_intersect("differences_a", "differences_b"))
+    close = both.filter(similar(F.col("far_a"), F.col("far_b"), F.col("room"), common))
+    links = to_nearest.select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+    return scratch.save(links.union(close.select("a", "b")), "family-links"), differing.select("node", "family")
+
+
+def _meeting_rows(differing: DataFrame, percent: int) -> DataFrame:
+    """(node, root, label, difference, far, reach) where a member can meet a similar one.
+
+    Members of different labels are similar if they have (far_a + far_b - room) / (100 + percent)
+    differences in common, which is more than none. At the rarest of these, both must have as
+    many left, that one included; ``reach`` is how far the other may be for that.
+    """
     rows = differing.select("node", "root", "label", "far", "room", "family", F.explode("differences").alias("shingle"))
     rows = rows.withColumn("difference", F.xxhash64("family", "shingle")).drop("family", "shingle")
-    pairs = pairs_apart(rows, "difference", "label", ["far", "room"], scratch, "shared-differences")
-    close = pairs.filter(similar(F.col("x.far"), F.col("y.far"), F.col("x.room"), F.col("entries")))
-    links = to_nearest.select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
-    return scratch.save(links.union(close.select("x.node", "y.node")), "family-links"), differing.select("node", "family")
+    shared = rows.groupBy("difference").agg(F.count("*").alias("n")).filter("n > 1")
+    left = F.row_number().over(W.partitionBy("node").orderBy(F.desc("n"), "difference"))
+    reach = (100 + percent) * left - F.col("far") + F.col("room")
+    rows = rows.join(shared, "difference").withColumn("reach", reach).drop("n", "room")
+    bounds = rows.groupBy("difference").agg(F.min("far").alias("nearest"), F.max("reach").alias("furthest"))
+    return rows.join(bounds, "difference").filter("nearest <= reach AND far <= furthest").drop("nearest", "furthest")

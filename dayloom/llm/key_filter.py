@@ -6,7 +6,7 @@ number of keys: the more there are, the fewer rows it spares, and never a row to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,18 +44,28 @@ class KeyFilter:
         return ((table[bucket, position // 8] >> (position % 8).astype(np.uint8)) & 1).astype(bool)
 
 
-def likely_rows(rows: DataFrame, key: str, keys: KeyFilter, inside: bool = True) -> DataFrame:
-    """The ``rows`` whose ``key`` may be in ``keys``, or else all the others."""
+def likely_rows(
+    rows: DataFrame, key: str, keys: KeyFilter, inside: bool = True, then: Callable = iter, schema: str | None = None
+) -> DataFrame:
+    """The ``rows`` whose ``key`` may be in ``keys``, or else all the others.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    With ``then`` and its ``schema``: what it makes of their batches.
+    """
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = keys.table()
         for batch in batches:
             hit = KeyFilter.hits(table, batch.column(batch.num_columns - 1).to_numpy())
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(hit == inside))
 
-    return rows.select("*", spot(key)).mapInArrow(run, rows.schema)
+    return rows.select("*", spot(key)).mapInArrow(lambda batches: then(kept(batches)), schema or rows.schema)
 
 
 def likely_texts(keyed: DataFrame, keys: KeyFilter) -> DataFrame:
     """(key, text) of the rows of ``keyed`` whose key may be in ``keys``."""
     return likely_rows(keyed.select("key", "text"), "key", keys)
+
+
+def from_likely_texts(keyed: DataFrame, keys: KeyFilter, make: Callable, schema: str) -> DataFrame:
+    """What ``make`` yields for the batches of ``likely_texts``, in the same Python worker."""
+    return likely_rows(keyed.select("key", "text"), "key", keys, then=make, schema=schema)

@@ -18,13 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from dayloom.llm.components import connected_components
 from dayloom.llm.families import family_links, find_families, pairs_apart
-from dayloom.llm.key_filter import KeyFilter, likely_texts
+from dayloom.llm.key_filter import KeyFilter, from_likely_texts, likely_texts
 from dayloom.llm.scratch import Scratch
 from dayloom.llm.words import LOWER, chunks, hash_windows, hash_words, mix, split_words
 from dayloom.sources.tables import read_table
@@ -105,7 +105,8 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np
 def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
     """Index rows of each text but those whose set ``copies`` assigns to another key.
 
-    ``beyond`` is how many shingles a set may share with another besides indexed ones.
+    ``beyond`` is how many shingles are not indexed by themselves, and ``complete`` tells that
+    these are just the frequent ones.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
         frequent[frequent_cells] = True
         for batch in batches:
             for part in chunks(batch):
-                found, slices, nodes, sizes, beyond, count = [], [], [], [], [], []
+                found, slices, nodes, sizes, beyond, complete, count = [], [], [], [], [], [], []
                 for key, tokens in zip(part.column("key").to_pylist(), shingle_sets(part.column("text"))):
                     if len(tokens) < 3:
                         continue
@@ -125,7 +126,8 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
                     slices += [np.zeros(len(single), np.int32), np.full(len(pairs), 1 + int(node) % SLICES, np.int32)]
                     nodes.append(node)
                     sizes.append(len(tokens))
-                    beyond.append(len(tokens) if len(pairs) else len(tokens) - len(single))
+                    beyond.append(len(tokens) - len(single))
+                    complete.append(len(pairs) > 0)
                     count.append(len(single) + len(pairs))
                 if nodes:
                     arrays = [
@@ -134,9 +136,10 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
                         np.repeat(np.array(nodes, np.int64), count),
                         np.repeat(np.array(sizes, np.int32), count),
                         np.repeat(np.array(beyond, np.int32), count),
+                        np.repeat(np.array(complete, bool), count),
                     ]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(a) for a in arrays], names=["signature", "slice", "node", "size", "beyond"]
+                        [pa.array(a) for a in arrays], names=["signature", "slice", "node", "size", "beyond", "complete"]
                     )
 
     return run
@@ -157,11 +160,22 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 #: Sets of so many shingles and with so many shared index entries can still be similar: the
-#: entries and the shingles beyond them must make up 3 / 7 of both sets.
+#: entries and the shingles beyond them must make up 3 / 7 of both sets. If all rare shingles of
+#: both are indexed, what else they share is frequent, and neither shares more than it has.
 CAN_BE_SIMILAR = f"""
     100 * least(size_a, size_b) >= {SIMILAR_PERCENT} * greatest(size_a, size_b)
-    AND {100 + SIMILAR_PERCENT} * (entries + greatest(beyond_a, beyond_b)) >= {SIMILAR_PERCENT} * (size_a + size_b)
+    AND {100 + SIMILAR_PERCENT} * (
+        entries + if(complete_a AND complete_b, least(beyond_a, beyond_b), greatest(beyond_a, beyond_b))
+    ) >= {SIMILAR_PERCENT} * (size_a + size_b)
 """
+#: What an index entry tells about its node.
+ABOUT = ["size", "beyond", "complete"]
+
+
+def _ends(a: str, b: str) -> list[Column]:
+    """The nodes of a pair and what is known about them, from structs or columns named so."""
+    return [F.col(f"{at}{c}").alias(name) for at, end in ((a, "a"), (b, "b")) for c, name in
+            (("node", end), *((c, f"{c}_{end}") for c in ABOUT))]
 
 
 def _node_texts(keyed: DataFrame, active: DataFrame) -> DataFrame:
@@ -186,6 +200,50 @@ def _members(keyed: DataFrame, nodes: DataFrame, families: DataFrame, scratch: S
     return scratch.save(texts.mapInArrow(_shingle_lists, "node long, shingles array<long>").join(families, "node"), "members")
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """For each of 2 to 4 bits a shingle: whether an odd number of shingles falls on it."""
+    bits = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """At most as many shingles as lie in only one of the two sets. The longer sketch is folded."""
+    long, short = (np.frombuffer(x, np.uint8) for x in ((a, b) if len(a) > len(b) else (b, a)))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch):
+            sets = shingle_sets(part.column("text"))
+            arrays = [part.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["key", "size", "sketch"])
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch.column("sizes").to_pylist()
+        sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+        near = [(100 + SIMILAR_PERCENT) * differing_bits(*two) <= (100 - SIMILAR_PERCENT) * n for n, two in zip(sizes, sketches)]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def _near_by_sketch(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``pairs`` (a, b) without most of those that aren't similar, and with all that are.
+
+    Only short sketches of the sets are moved for it, no texts.
+    """
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    active = scratch.save(nodes.join(used, "node", "left_semi").select("node", "key"), "sketched-nodes")
+    drawn = from_likely_texts(keyed, KeyFilter(active), _sketches, "key long, size long, sketch binary")
+    # Rows repeated in the corpus have one key and text.
+    drawn = scratch.save(drawn.join(active, "key").dropDuplicates(["node"]).select("node", "size", "sketch"), "sketches")
+    both = pairs.join(drawn.toDF("a", "size_a", "sketch_a"), "a").join(drawn.toDF("b", "size_b", "sketch_b"), "b")
+    both = both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "sketch_a", "sketch_b")
+    return scratch.save(both.mapInArrow(_near, "a long, b long"), "near-by-sketch")
+
+
 def _verified(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar. Only their texts are moved."""
     used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -226,11 +284,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group = W.partitionBy("signature", "slice")
     shared = scratch.save(
         keyed.select("key", "text")
-        .mapInArrow(_index(frequent, copies), "signature long, slice int, node long, size int, beyond int")
+        .mapInArrow(_index(frequent, copies), "signature long, slice int, node long, size int, beyond int, complete boolean")
         .withColumn("first", F.min("node").over(group))
         .withColumn("last", F.max("node").over(group))
         .filter("slice > 0 OR first < last")
-        .select("signature", "node", "size", "beyond"),
+        # Copies have the same entries. These lie together here, so nothing moves for it.
+        .distinct()
+        .select("signature", "node", *ABOUT),
         "shared",
     )
     scratch.free_shuffles()
@@ -259,25 +319,24 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
     any more, all pairs that still lie in different components and can be similar are decided:
     within large families by their differences, all others by comparing the texts.
     """
-    links, tried, turn = None, None, 0
+    links, tried, turn, entries = None, None, 0, shared
     while True:
         turn += 1
         if links is None:
-            labelled = shared.withColumn("root", F.col("node"))
+            labelled = entries.withColumn("root", F.col("node"))
         else:
             roots = scratch.save(connected_components(links, scratch, f"components-{turn}"), f"roots-{turn}")
-            labelled = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        low = F.min(F.struct("root", "node", "size", "beyond")).alias("low")
+            labelled = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            labelled = scratch.save(labelled, f"labelled-{turn}")
+            scratch.drop(f"apart-{turn - 1}", "shared")
+        low = F.min(F.struct("root", "node", *ABOUT)).alias("low")
         ends = labelled.groupBy("signature").agg(low, F.max("root").alias("high")).filter("low.root < high")
         ends = scratch.save(ends.select("signature", "low"), f"ends-{turn}")
-        apart = scratch.save(labelled.join(ends, "signature").distinct(), f"apart-{turn}")
-        scratch.drop(f"ends-{turn}")
+        apart = scratch.save(labelled.join(ends, "signature"), f"apart-{turn}")
+        scratch.drop(f"ends-{turn}", f"labelled-{turn}")
         proposed = (
             apart.filter("root <> low.root")
-            .groupBy(
-                F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("beyond").alias("beyond_a"),
-                F.col("low.node").alias("b"), F.col("low.size").alias("size_b"), F.col("low.beyond").alias("beyond_b"),
-            )
+            .groupBy(*_ends("", "low."))
             .agg(F.count("*").alias("entries"))
             .filter(CAN_BE_SIMILAR)
         )
@@ -292,7 +351,8 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
         tried = partners if tried is None else tried.union(partners)
         if not grown:
             break
-        scratch.drop(f"apart-{turn}")
+        # Components only grow, so signatures that lie in a single one are done with.
+        entries = apart.drop("root", "low")
 
     return links.union(_remaining_links(apart, tried, keyed, nodes, scratch))
 
@@ -302,16 +362,14 @@ def _remaining_links(apart: DataFrame, tried: DataFrame, keyed: DataFrame, nodes
     families = scratch.save(find_families(apart), "families")
     in_families, members = family_links(_members(keyed, nodes, families, scratch), SIMILAR_PERCENT, scratch)
     labels = scratch.save(members.select("node", F.xxhash64("family").alias("label")), "labels")
-    scratch.drop("member-nodes", "members", "centres", "differences", "placed", "shared-differences")
+    scratch.drop("member-nodes", "members", "centres", "differences", "placed", "meeting", "shared-differences")
     rest = apart.drop("low").join(labels, "node", "left").withColumn("label", F.coalesce("label", "root"))
-    pairs = pairs_apart(rest, "signature", "label", ["size", "beyond"], scratch, "rest")
-    pairs = pairs.select(
-        F.col("x.node").alias("a"), F.col("x.size").alias("size_a"), F.col("x.beyond").alias("beyond_a"),
-        F.col("y.node").alias("b"), F.col("y.size").alias("size_b"), F.col("y.beyond").alias("beyond_b"),
-        "entries",
-    ).filter(CAN_BE_SIMILAR)
-    untried = pairs.select("a", "b").join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
-    return in_families.union(_verified(scratch.save(untried, "pairs"), keyed, nodes, scratch, "more-links"))
+    alike = f"100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)"
+    pairs = pairs_apart(rest, "signature", "label", ABOUT, alike, scratch, "rest")
+    pairs = scratch.save(pairs.select(*_ends("x.", "y."), "entries").filter(CAN_BE_SIMILAR).select("a", "b"), "pairs")
+    likely = _near_by_sketch(pairs, keyed, nodes, scratch)
+    untried = likely.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    return in_families.union(_verified(scratch.save(untried, "untried"), keyed, nodes, scratch, "more-links"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
