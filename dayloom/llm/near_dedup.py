@@ -1,8 +1,8 @@
 """Near duplicates: an exact Jaccard join over word shingles with token-combination prefixes.
 
-Shingles are ordered, rare ones first, frequent ones last, each by hash. Two sets as similar
-as asked must share something among their first shingles in that order, so only those are
-indexed. A rare shingle is indexed by itself. Where a document runs out of rare shingles its
+Shingles are ordered by how often they occur, rare ones first. Two sets as similar as asked must
+share something among their first shingles in that order, so only those are indexed, and what
+many unlike texts quote is hardly ever among them. A rare shingle is indexed by itself. Where a document runs out of rare shingles its
 prefix is extended into the frequent ones, which are indexed in pairs of neighbours: few
 documents share such a pair, and a longer prefix makes up for the pairs that a difference
 breaks. Candidates are then verified on their whole shingle sets.
@@ -31,12 +31,18 @@ from dayloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-#: Shingles are counted in so many cells; the number doesn't depend on the corpus, since a
-#: cell is frequent only if it holds this share of all documents.
+#: Shingles are counted in so many cells, whatever the size of the corpus. The larger it is, the
+#: more evenly single shingles fill them, and the smaller the share of documents that stands out.
 CELL_BITS = 20
+#: Counts are stored in blocks of so many cells.
+BLOCK_CELLS = 1 << 12
+#: A cell is frequent if it holds this share of all documents.
 FREQUENT_SHARE = 0.01
+FREQUENT = 255
+#: Steps by which other cells are ordered, for each doubling of their count.
+STEPS = 4
 SLICES = 64
-#: Rounds of likely partners end once no more than this share of them is similar.
+#: Rounds of likely partners end once one links no more than this share of them, or of all nodes.
 LIKELY_SHARE = 0.002
 
 
@@ -59,25 +65,51 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text: a hash of its set, and the set's size; then cells full here, with counts."""
-    names = ["key", "doc_id", "node", "size", "cell"]
-    counts, texts = np.zeros(1 << CELL_BITS, np.int64), 0
+    """A row for each text: a hash of its set, and the set's size; then how full the cells are, by block."""
+    names = ["key", "doc_id", "node", "size", "block", "counts"]
+    counts = np.zeros(1 << CELL_BITS, np.int64)
     for batch in batches:
         for part in chunks(batch):
             sets = shingle_sets(part.column("text"))
             np.add.at(counts, (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
-            texts += part.num_rows
             arrays = [
                 part.column("key"),
                 part.column("doc_id"),
                 pa.array(np.array([_node(tokens) for tokens in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([len(tokens) for tokens in sets], np.int64)),
                 pa.nulls(part.num_rows, pa.int64()),
+                pa.nulls(part.num_rows, pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
-    found = np.flatnonzero(counts >= max(3, FREQUENT_SHARE * texts))
+    blocks = np.minimum(counts, 0xFFFF).astype(np.uint16).reshape(-1, BLOCK_CELLS)
+    found = np.flatnonzero(blocks.any(axis=1))
     none = pa.nulls(len(found), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, none, pa.array(counts[found]), pa.array(found)], names=names)
+    held = pa.array([blocks[i].tobytes() for i in found], pa.binary())
+    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(found), held], names=names)
+
+
+def _full_cells(described: DataFrame, shingles: int) -> pa.Table:
+    """(cell, count) of the cells that hold clearly more than their share of all ``shingles``."""
+    usual = shingles / (1 << CELL_BITS)
+    least = usual + 6 * usual**0.5 + 16
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK_CELLS, np.int64)
+        for counts in blocks.column("counts").to_pylist():
+            total += np.frombuffer(counts, np.uint16)
+        full = np.flatnonzero(total >= least)
+        return pa.table({"cell": full + blocks.column("block")[0].as_py() * BLOCK_CELLS, "count": total[full]})
+
+    blocks = described.filter("block IS NOT NULL").select("block", "counts")
+    return blocks.groupBy("block").applyInArrow(add_up, "cell long, count long").toArrow()
+
+
+def order_cells(cells: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """The place of every cell in the order of shingles: 0 for those not given, ``FREQUENT`` at most."""
+    places = np.zeros(1 << CELL_BITS, np.uint8)
+    places[cells] = np.minimum(1 + STEPS * np.log2(np.maximum(counts, 1)), FREQUENT - 1)
+    places[cells[counts >= max(32, FREQUENT_SHARE * texts)]] = FREQUENT
+    return places
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -85,7 +117,7 @@ def _node(tokens: np.ndarray) -> int:
     return int(mix(tokens).sum()) ^ len(tokens)
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Single rare shingles and pairs of frequent ones that index one set.
 
     Of n shingles a similar set lacks at most a quarter, so one of the first n / 4 + 1 is
@@ -93,8 +125,11 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np
     n / 2 - 2 r neighbouring pairs of frequent ones, so that one more pair must be shared.
     """
     n = len(tokens)
-    often = frequent[(tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+    place = places[(tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+    often = place == FREQUENT
     rare = tokens[~often]
+    if place.any():
+        rare = rare[np.argsort(place[~often], kind="stable")]
     lacking = n - -(-n * SIMILAR_PERCENT // 100)
     if len(rare) > lacking:
         return rare[: lacking + 1], rare[:0]
@@ -102,7 +137,7 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np
     return rare, mix(common[:-1] * np.uint64(0x9E3779B97F4A7C15) + common[1:])
 
 
-def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
+def _index(cells: np.ndarray, counts: np.ndarray, texts: int, copies: dict[int, int]):
     """Index rows of each text but those whose set ``copies`` assigns to another key.
 
     ``beyond`` is how many shingles are not indexed by themselves, and ``complete`` tells that
@@ -110,8 +145,7 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.zeros(1 << CELL_BITS, bool)
-        frequent[frequent_cells] = True
+        places = order_cells(cells, counts, texts)
         for batch in batches:
             for part in chunks(batch):
                 found, slices, nodes, sizes, beyond, complete, count = [], [], [], [], [], [], []
@@ -121,7 +155,7 @@ def _index(frequent_cells: np.ndarray, copies: dict[int, int]):
                     node = np.array(_node(tokens), np.uint64).view(np.int64)
                     if copies.get(int(node), key) != key:
                         continue
-                    single, pairs = signatures(tokens, frequent)
+                    single, pairs = signatures(tokens, places)
                     found += [single, pairs]
                     slices += [np.zeros(len(single), np.int32), np.full(len(pairs), 1 + int(node) % SLICES, np.int32)]
                     nodes.append(node)
@@ -266,13 +300,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near-dedup")
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = scratch.save(
-        keyed.mapInArrow(_describe, "key long, doc_id long, node long, size long, cell long"), "sets"
+        keyed.mapInArrow(_describe, "key long, doc_id long, node long, size long, block long, counts binary"), "sets"
     )
-    rows = described.filter("cell IS NULL").drop("cell")
-    total = rows.count()
-    cells = described.filter("cell IS NOT NULL").groupBy("cell").agg(F.sum("size").alias("size"))
-    often = cells.filter(F.col("size") >= max(32, FREQUENT_SHARE / 2 * total)).select("cell")
-    frequent = np.array([r["cell"] for r in often.collect()], np.int64)
+    rows = described.filter("block IS NULL").drop("block", "counts")
+    total, shingles = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    full = _full_cells(described, shingles)
+    cells, counts = (full.column(c).to_numpy() for c in ("cell", "count"))
     nodes = scratch.save(
         rows.filter("size > 0")
         .groupBy("node")
@@ -284,13 +317,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group = W.partitionBy("signature", "slice")
     shared = scratch.save(
         keyed.select("key", "text")
-        .mapInArrow(_index(frequent, copies), "signature long, slice int, node long, size int, beyond int, complete boolean")
+        .mapInArrow(_index(cells, counts, total, copies), "signature long, slice int, node long, size int, beyond int, complete boolean")
         .withColumn("first", F.min("node").over(group))
         .withColumn("last", F.max("node").over(group))
         .filter("slice > 0 OR first < last")
         # Copies have the same entries. These lie together here, so nothing moves for it.
         .distinct()
-        .select("signature", "node", *ABOUT),
+        .withColumn("root", F.col("node"))
+        .withColumn("low", F.min(F.struct("root", "node", *ABOUT)).over(group))
+        .select("signature", "node", "root", "low", *ABOUT),
         "shared",
     )
     scratch.free_shuffles()
@@ -312,6 +347,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: Scratch) -> DataFrame:
     """Verified pairs of nodes that connect all that similar pairs connect.
 
+    ``shared`` has the index entries and, for the first round, the lowest node beside each. That
+    of a pair of frequent shingles is the lowest of a slice only, so a second round always follows.
     In each round every index entry proposes the first node of its lowest component to the
     nodes of other components, and each node tries the new partners that most entries
     propose: one at first, then 4, 16, and so on. Large groups of near copies grow together this
@@ -319,21 +356,20 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
     any more, all pairs that still lie in different components and can be similar are decided:
     within large families by their differences, all others by comparing the texts.
     """
-    links, tried, turn, entries = None, None, 0, shared
+    links, tried, turn, apart, total = None, None, 0, shared, nodes.count()
     while True:
         turn += 1
-        if links is None:
-            labelled = entries.withColumn("root", F.col("node"))
-        else:
+        if links is not None:
+            # Components only grow, so signatures that lie in a single one are done with.
             roots = scratch.save(connected_components(links, scratch, f"components-{turn}"), f"roots-{turn}")
-            labelled = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            labelled = apart.drop("root", "low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             labelled = scratch.save(labelled, f"labelled-{turn}")
             scratch.drop(f"apart-{turn - 1}", "shared")
-        low = F.min(F.struct("root", "node", *ABOUT)).alias("low")
-        ends = labelled.groupBy("signature").agg(low, F.max("root").alias("high")).filter("low.root < high")
-        ends = scratch.save(ends.select("signature", "low"), f"ends-{turn}")
-        apart = scratch.save(labelled.join(ends, "signature"), f"apart-{turn}")
-        scratch.drop(f"ends-{turn}", f"labelled-{turn}")
+            low = F.min(F.struct("root", "node", *ABOUT)).alias("low")
+            ends = labelled.groupBy("signature").agg(low, F.max("root").alias("high")).filter("low.root < high")
+            ends = scratch.save(ends.select("signature", "low"), f"ends-{turn}")
+            apart = scratch.save(labelled.join(ends, "signature"), f"apart-{turn}")
+            scratch.drop(f"ends-{turn}", f"labelled-{turn}")
         proposed = (
             apart.filter("root <> low.root")
             .groupBy(*_ends("", "low."))
@@ -346,13 +382,11 @@ def _all_links(keyed: DataFrame, nodes: DataFrame, shared: DataFrame, scratch: S
         partners = proposed.withColumn("nth", likeliest).filter(F.col("nth") <= 4 ** (turn - 1)).select("a", "b")
         partners = scratch.save(partners, f"partners-{turn}")
         found = _verified(partners, keyed, nodes, scratch, f"links-{turn}")
-        grown = LIKELY_SHARE * partners.count() < found.count()
+        grown = LIKELY_SHARE * max(partners.count(), total) < found.count()
         links = found if links is None else links.union(found)
         tried = partners if tried is None else tried.union(partners)
-        if not grown:
+        if turn > 1 and not grown:
             break
-        # Components only grow, so signatures that lie in a single one are done with.
-        entries = apart.drop("root", "low")
 
     return links.union(_remaining_links(apart, tried, keyed, nodes, scratch))
 

@@ -3,7 +3,7 @@
 import numpy as np
 
 from dayloom.llm.families import family_links
-from dayloom.llm.near_dedup import differing_bits, sketch
+from dayloom.llm.near_dedup import CELL_BITS, differing_bits, order_cells, signatures, sketch
 from dayloom.llm.scratch import Scratch
 
 
@@ -34,3 +34,16 @@ def test_members_far_from_the_centre_meet_only_those_they_can_resemble(spark, sc
     assert found.count() == 400
     # All pairs together share about 500,000 differences.
     assert spark.read.parquet(scratch.path("shared-differences")).count() < 400
+
+
+def test_a_passage_that_unlike_texts_quote_is_not_indexed():
+    r = np.random.default_rng(11)
+    passage, *own = (r.integers(0, 1 << 63, n, np.int64).view(np.uint64) for n in (60, *[200] * 30))
+    texts = [np.sort(np.concatenate([passage, tokens])) for tokens in own]
+    counts = np.bincount((np.concatenate(texts) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=1 << CELL_BITS)
+    full = np.flatnonzero(counts > 16)
+    places = order_cells(full, counts[full], 10_000)
+    for tokens in texts:
+        single, pairs = signatures(tokens, places)
+        assert len(single) == 66 and not len(pairs)
+        assert not np.isin(single, passage).any()
