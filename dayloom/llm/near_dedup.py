@@ -398,7 +398,13 @@ def _remaining_links(apart: DataFrame, tried: DataFrame, keyed: DataFrame, nodes
     labels = scratch.save(members.select("node", F.xxhash64("family").alias("label")), "labels")
     scratch.drop("member-nodes", "members", "centres", "differences", "placed", "meeting", "shared-differences")
     rest = apart.drop("low").join(labels, "node", "left").withColumn("label", F.coalesce("label", "root"))
-    alike = f"100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)"
+    # Where ``beyond`` counts the frequent shingles of both, they share no more rare and frequent ones than each has.
+    alike = f"""
+        100 * least(p.size, q.size) >= {SIMILAR_PERCENT} * greatest(p.size, q.size)
+        AND (NOT p.complete OR NOT q.complete OR {100 + SIMILAR_PERCENT} * (
+            least(p.size - p.beyond, q.size - q.beyond) + least(p.beyond, q.beyond)
+        ) >= {SIMILAR_PERCENT} * (p.size + q.size))
+    """
     pairs = pairs_apart(rest, "signature", "label", ABOUT, alike, scratch, "rest")
     pairs = scratch.save(pairs.select(*_ends("x.", "y."), "entries").filter(CAN_BE_SIMILAR).select("a", "b"), "pairs")
     likely = _near_by_sketch(pairs, keyed, nodes, scratch)
